@@ -285,7 +285,7 @@ def prior_decile_cuts_approx(spark: SparkSession, folder: str, level: str = DEFA
 
 def report_prior_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """The nine inner cuts of every level, highest first."""
-    return R.report_prior_cuts({prof: _cuts(spark, folder, prof) for prof in PROFILES.values()})
+    return R.report_prior_cuts([(prof, _cuts(spark, folder, prof)) for prof in PROFILES.values()])
 
 
 def prediction_matrix(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
@@ -552,7 +552,7 @@ def publish_reports(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL
     prof = profile_for(level)
     feeds, run = _run(spark, folder, prof)
     reports = {
-        "D24": R.report_prior_cuts({prof: run.prepared.cuts}),
+        "D24": R.report_prior_cuts([(prof, run.prepared.cuts)]),
         "D25": R.report_matrix(run),
         "D4": R.report_centre_history(run),
         "D6": R.report_centre_prediction(run, feeds.entries),
@@ -591,8 +591,8 @@ def cag_national_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streams -----------------------------------------------------------------------------
 
-def _stream_source(folder: str) -> str:
-    return f"{folder.rstrip('/')}/centre_grades.parquet"
+def _stream_source(folder: str) -> tuple[str, str]:
+    return folder.rstrip("/"), "centre_grades.parquet"
 
 
 def stream_latest_assessment(spark: SparkSession, folder: str) -> DataFrame:

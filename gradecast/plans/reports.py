@@ -40,10 +40,10 @@ def qual_types(run: Run) -> DataFrame:
     return run.prepared.current.groupBy("subject").agg(F.min("qual_type").alias("Type"))
 
 
-def report_prior_cuts(cuts_by_level: dict[Profile, DataFrame]) -> DataFrame:
+def report_prior_cuts(cuts_by_level: list[tuple[Profile, DataFrame]]) -> DataFrame:
     """One row per level: PriorCut1 is the 90th percentile cut, down to PriorCut9, the 10th."""
     out = None
-    for prof, cuts in cuts_by_level.items():
+    for prof, cuts in cuts_by_level:
         row = cuts.groupBy().agg(*[
             F.max(F.when(F.col("cut_no") == F.lit(10 - i), F.col("cut"))).alias(f"PriorCut{i}") for i in range(1, 10)
         ]).select(F.lit(prof.report_label).alias("QualificationLevel"), *[f"PriorCut{i}" for i in range(1, 10)])

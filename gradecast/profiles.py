@@ -7,7 +7,7 @@ holds, for every grade, the share of a group at or above that grade.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class Profile:
     large_centre_grades: tuple[str, ...] = ()
     block_size: int = 10
     excluded_subjects: tuple[str, ...] = ("Combined Science",)
-    history_grade_aliases: dict = field(default_factory=dict)
+    history_grade_aliases: tuple[tuple[str, str], ...] = ()  # (feed label, scale label)
     min_subject_size: int = 100
     min_target_matched: int = 500
     small_full_weight: float = 5.0  # harmonic size at or below which CAGs are used in full
@@ -93,7 +93,7 @@ A_LEVEL = Profile(
     mark_digits=10,
     co_entry_exclusion=("Mathematics", "Further Mathematics"),
     # Older A level series record A* as "*".
-    history_grade_aliases={"*": "A*"},
+    history_grade_aliases=(("*", "A*"),),
 )
 
 AS_LEVEL = Profile(

@@ -20,13 +20,17 @@ from gradecast.sources.feeds import SCHEMAS
 from gradecast.sources.store import AssessmentTable, read_once_written, write_once
 
 
-def submission_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Teacher-grade submissions as a stream of Parquet files at ``source`` (a folder or glob)."""
-    return (
-        spark.readStream.schema(SCHEMAS["centre_grades"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+def submission_stream(spark: SparkSession, source: str | tuple[str, str], max_files_per_trigger: int = 1) -> DataFrame:
+    """Teacher-grade submissions as a stream of Parquet files.
+
+    ``source`` is a folder that receives submission files, or a pair
+    (folder, file-name pattern) to pick some files of a shared folder.
+    """
+    reader = spark.readStream.schema(SCHEMAS["centre_grades"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if isinstance(source, tuple):
+        folder, pattern = source
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    return reader.parquet(source)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -34,7 +38,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def stream_latest_assessments(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> DataFrame:
+def stream_latest_assessments(spark: SparkSession, source: str | tuple[str, str], table_path: str, checkpoint: str) -> DataFrame:
     """Upsert every micro-batch into the assessment table; returns the table."""
     table = AssessmentTable(spark, table_path)
 
@@ -60,7 +64,7 @@ def cohort_cag_counts(latest: DataFrame) -> DataFrame:
     return valid.groupBy("qualification_level", "centre_no", "spec_code", "cag").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def stream_cohort_cag_counts(spark: SparkSession, source: str, table_path: str, counts_path: str, checkpoint: str) -> DataFrame:
+def stream_cohort_cag_counts(spark: SparkSession, source: str | tuple[str, str], table_path: str, counts_path: str, checkpoint: str) -> DataFrame:
     """Keep cohort-grade counts of the latest grades current as batches arrive.
 
     After each batch is upserted, the counts of that table version are
@@ -85,7 +89,7 @@ SUBMISSION_DAY_SCHEMA = T.StructType([
 ])
 
 
-def stream_submission_counts(spark: SparkSession, source: str, partials_path: str, checkpoint: str) -> DataFrame:
+def stream_submission_counts(spark: SparkSession, source: str | tuple[str, str], partials_path: str, checkpoint: str) -> DataFrame:
     """Submissions and distinct candidates per level and UTC day, late rows included.
 
     Each batch writes its partial counts per (level, day, candidate) once,
