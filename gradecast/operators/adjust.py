@@ -61,7 +61,7 @@ def slot_private_candidates(graded: DataFrame, private_rows: DataFrame, profile:
     allrows = graded.unionByName(private_rows.withColumn("is_private", F.lit(True)), allowMissingColumns=True)
     allrows = allrows.withColumn("is_private", F.coalesce(F.col("is_private"), F.lit(False)))
     cohort = Window.partitionBy(*COHORT)
-    order = teacher_order("entry_id", "matched_on")
+    order = teacher_order("entry_id", "matched_on", "link_no")
     allrows = allrows.withColumn("full_rank", F.row_number().over(cohort.orderBy(*order)))
     fwd = cohort.orderBy("full_rank").rowsBetween(Window.unboundedPreceding, -1)
     bwd = cohort.orderBy(F.col("full_rank").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -80,7 +80,7 @@ def impute_marks(model_rows: DataFrame, predictions: DataFrame, profile: Profile
     pred = predictions.select("subject", "centre_no", "h", *[F.col(f"pred{p}") for p in pts])
     j = model_rows.join(pred, ["subject", "centre_no"], "left")
     cohort = Window.partitionBy("subject", "centre_no")
-    j = j.withColumn("rank", F.row_number().over(cohort.orderBy(*teacher_order("entry_id", "matched_on"))).cast("bigint"))
+    j = j.withColumn("rank", F.row_number().over(cohort.orderBy(*teacher_order("entry_id", "matched_on", "link_no"))).cast("bigint"))
     j = j.withColumn("cohort_size", F.count(F.lit(1)).over(cohort).cast("bigint"))
     j = j.withColumn("rho", (F.col("rank") - F.lit(0.5)) / F.col("cohort_size"))
     return place_in_cdf(j, "rho", "pred", profile.scale, profile.mark_digits)

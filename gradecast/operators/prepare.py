@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gradecast.functions.columns import grade_points, is_matched, normalise_centre_no, series_year
 from gradecast.operators.centres import entry_role, remap_centres, with_dlp_flag
-from gradecast.operators.linking import link_assessments, grades_for_link, map_subjects
+from gradecast.operators.linking import ENTRY_COLUMNS, grades_for_link, link_assessments, map_subjects
 from gradecast.profiles import Profile
 
 PREPARED_HISTORY_COLUMNS = (
@@ -88,6 +89,12 @@ def current_rows(
     graded = linked.withColumn("points", grade_points("cag", profile.scale)).where(F.col("points").isNotNull())
     mapped = map_subjects(graded, subject_codes, level=profile.level, map_cols=("subject", "qual_type"))
     mapped = mapped.where(~F.coalesce(F.col("subject").isin(*profile.excluded_subjects), F.lit(False)))
+    # A grade linked to repeated entry rows, or mapped to several subjects, gives several
+    # rows; number them in a fixed order so (entry_id, matched_on, link_no) is a unique key.
+    per_grade = Window.partitionBy("entry_id", "matched_on").orderBy(
+        "subject", *[F.col(c).asc_nulls_first() for c in ENTRY_COLUMNS]
+    )
+    mapped = mapped.withColumn("link_no", F.row_number().over(per_grade))
     flagged = with_dlp_flag(mapped, dlp)
     return flagged.withColumn("role", entry_role())
 
@@ -161,9 +168,7 @@ def set_aside(current: DataFrame, sizes: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("kept")
 
 
-def row_key() -> F.Column:
-    """Unique key of a current row: the grade's entry id and how its subject matched."""
-    return F.concat_ws("|", F.col("entry_id").cast("string"), F.col("matched_on"))
+ROW_KEY = ("entry_id", "matched_on", "link_no")
 
 
 def normalised_grades(grades_raw: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def report_centre_prediction(run: Run, entries: DataFrame) -> DataFrame:
 
 
 ENTRY_REPORT_COLUMNS = (
-    "entry_id", "matched_on", "candidate_id", "centre_no", "subject", "qual_type", "cert_code", "spec_code",
+    "entry_id", "matched_on", "link_no", "candidate_id", "centre_no", "subject", "qual_type", "cert_code", "spec_code",
     "cag", "centre_rank", "private_flag", "centre_type", "age", "n_gcses", "country",
 )
 

@@ -1,6 +1,7 @@
 WITH g AS (SELECT * REPLACE (regexp_replace(centre_no, '(^|[^0-9])0+', '', 'g') AS centre_no) FROM centre_grades),
 latest AS (
-  SELECT arg_max(cag, (submitted_at, entry_id)) AS cag, candidate_id, centre_no, cert_code, spec_code, qualification_level
+  SELECT arg_max({'cag': cag}, (submitted_at, entry_id)).cag AS cag, candidate_id, centre_no, cert_code, spec_code,
+         qualification_level
   FROM g GROUP BY candidate_id, centre_no, cert_code, spec_code, qualification_level
 )
 SELECT qualification_level, centre_no, spec_code, cag, count(*) AS n FROM latest

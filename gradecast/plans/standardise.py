@@ -167,7 +167,7 @@ def standardise(feeds: Feeds, profile: Profile | str, min_subject_size: int | No
 
 
 FINAL_COLUMNS = (
-    "entry_id", "matched_on", "candidate_id", "centre_no", "subject", "qual_type", "cert_code", "spec_code",
+    "entry_id", "matched_on", "link_no", "candidate_id", "centre_no", "subject", "qual_type", "cert_code", "spec_code",
     "cag", "centre_rank", "private_flag", "centre_type", "mark", "unadjusted_grade", "final_grade", "status",
 )
 
