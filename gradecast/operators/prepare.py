@@ -161,9 +161,9 @@ def kept_current(current: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def set_aside(current: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Current rows that are not graded, with the reason."""
+    """Current rows that are not graded, with the reason; dropped rows are not listed."""
     flags = sizes.select("subject", "kept")
-    joined = current.join(F.broadcast(flags), "subject", "left")
+    joined = current.where(F.col("role") != "dropped").join(F.broadcast(flags), "subject", "left")
     reason = F.when(F.col("kept").isNull(), F.lit("no history")).when(~F.col("kept"), F.lit("small subject"))
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("kept")
 

@@ -172,6 +172,15 @@ FINAL_COLUMNS = (
 )
 
 
-def final_grades(run: Run) -> DataFrame:
-    """Each graded entry with its mark, unadjusted grade and final grade."""
-    return run.final.select(*FINAL_COLUMNS)
+def final_grades(run: Run, include_set_aside: bool = True) -> DataFrame:
+    """Each entry with its mark, unadjusted grade, final grade and status.
+
+    Entries set aside (subjects without history or below the minimum size)
+    are included with null grades and the reason as their status, so every
+    current entry of the level is accounted for.
+    """
+    graded = run.final.select(*FINAL_COLUMNS)
+    if not include_set_aside:
+        return graded
+    aside = run.set_aside.withColumn("status", F.col("reason"))
+    return graded.unionByName(aside.select(*[c for c in FINAL_COLUMNS if c in aside.columns]), allowMissingColumns=True)
