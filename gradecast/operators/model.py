@@ -158,11 +158,86 @@ def expected_shares(rows: DataFrame, matrix: DataFrame, cuts: list[float | None]
     cells = F.broadcast(matrix.select("subject", F.col("decile").alias("_d"), *[f"m{p}" for p in pts]))
     joined = counts.join(cells, ["subject", "_d"], "inner")
     aggs = [F.sum("_k").alias("n_with_cell")] + [
-        (F.sum(F.col("_k") * F.col(f"m{p}")) / F.sum("_k")).alias(f"{prefix}{p}") for p in pts
+        (ordered_sum(F.col("_k") * F.col(f"m{p}"), F.col("_d")) / F.sum("_k")).alias(f"{prefix}{p}") for p in pts
     ]
     return joined.groupBy(*COHORT).agg(*aggs)
 
 
+def cohort_decile_counts(rows: DataFrame, cuts: list[float | None], profile: Profile, grade_col: str | None = "grade") -> DataFrame:
+    """One pass over entry rows: counts per (cohort, decile of the masked score).
+
+    Holds rows ``n``, matched rows ``n_matched`` and, when ``grade_col`` is
+    given, rows at or above each grade ``a<points>``. The decile is null for
+    rows without a usable score. Cohort CDFs and expected shares are both
+    derived from this table, which has at most eleven rows per cohort, so
+    the entries are scanned and shuffled once.
+    """
+    ms = masked_score(profile, profile.model_score)
+    x = rows.withColumn("_ms", ms).withColumn("_d", prior_decile("_ms", cuts))
+    aggs = [F.count(F.lit(1)).alias("n"), F.count("_ms").alias("n_matched")]
+    if grade_col is not None:
+        pts = grade_points(grade_col, profile.scale)
+        aggs += [F.count_if(pts >= F.lit(p)).alias(f"a{p}") for p in profile.scale.points_best_first()]
+    return x.groupBy(*COHORT, "_d").agg(*aggs)
+
+
+def history_from_counts(counts: DataFrame, profile: Profile) -> DataFrame:
+    """``centre_history`` from cohort-decile counts."""
+    pts = profile.scale.points_best_first()
+    n = F.sum("n")
+    out = counts.groupBy(*COHORT).agg(
+        n.alias("n_hist"), F.sum("n_matched").alias("n_matched"), *[(F.sum(f"a{p}") / n).alias(f"c{p}") for p in pts]
+    )
+    return out.withColumn("match_rate", F.col("n_matched") / F.col("n_hist"))
+
+
+def ordered_sum(values: F.Column, order: F.Column) -> F.Column:
+    """Sum of a group's doubles added in ``order``, so the result never depends on partitioning.
+
+    Only for small groups (here at most ten deciles per cohort): the values
+    are collected per group, sorted and folded left.
+    """
+    items = F.array_sort(F.collect_list(F.struct(order.alias("k"), values.alias("v"))))
+    return F.aggregate(items, F.lit(0.0), lambda acc, x: acc + x["v"])
+
+
+def expected_from_counts(counts: DataFrame, matrix: DataFrame, profile: Profile, prefix: str) -> DataFrame:
+    """Mean matrix CDF per cohort from cohort-decile counts; cohorts without a cell get nulls.
+
+    The mean is ``sum(n_d * share_d) / sum(n_d)`` over the cohort's deciles
+    with a cell, added in decile order.
+    """
+    pts = profile.scale.points_best_first()
+    cells = F.broadcast(matrix.select("subject", F.col("decile").alias("_d"), *[f"m{p}" for p in pts]))
+    j = counts.where(F.col("_d").isNotNull()).join(cells, ["subject", "_d"], "inner")
+    exp = j.groupBy(*COHORT).agg(
+        F.sum("n").alias("n_with_cell"),
+        *[(ordered_sum(F.col("n") * F.col(f"m{p}"), F.col("_d")) / F.sum("n")).alias(f"{prefix}{p}") for p in pts],
+    )
+    cohorts = counts.select(*COHORT).distinct()
+    return cohorts.join(exp, COHORT, "left").withColumn("n_with_cell", F.coalesce(F.col("n_with_cell"), F.lit(0)).cast("bigint"))
+
+
+def current_from_counts(counts: DataFrame, matrix: DataFrame, profile: Profile) -> DataFrame:
+    """``centre_current_expected`` from cohort-decile counts of the modelled rows."""
+    tot = counts.groupBy(*COHORT).agg(F.sum("n").alias("n_current"), F.sum("n_matched").alias("n_matched"))
+    tot = tot.withColumn("match_rate", F.col("n_matched") / F.col("n_current"))
+    exp = expected_from_counts(counts, matrix, profile, "q").drop("n_with_cell")
+    return tot.join(exp, COHORT, "left")
+
+
+def weights_from_counts(current: DataFrame, history: DataFrame, profile: Profile) -> DataFrame:
+    """``cohort_weights`` from current cohort totals and the centre history."""
+    hist = history.select(*COHORT, F.col("n_hist").alias("n_history"))
+    out = current.select(*COHORT, "n_current").join(hist, COHORT, "left").withColumn(
+        "n_history", F.coalesce(F.col("n_history"), F.lit(0))
+    )
+    return out.select(
+        *COHORT, F.col("n_current").cast("bigint"), F.col("n_history").cast("bigint"),
+        harmonic_size("n_current", "n_history").alias("h"),
+    ).withColumn("w", taper_weight("h", profile.small_full_weight, profile.small_no_weight))
+
+
 def centre_history_expected(prepared_history: DataFrame, matrix: DataFrame, cuts, profile: Profile, history: DataFrame | None = None) -> DataFrame:
     """Expected CDF ``p`` of every historical cohort (null where no row has a cell)."""
     cohorts = (history if history is not None else centre_history(prepared_history, profile)).select(*COHORT)

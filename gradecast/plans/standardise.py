@@ -99,15 +99,17 @@ def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None =
     cuts = M.hazen_cuts(scores, profile.level)
     inner = M.inner_cuts(cuts)
     matrix = materialise(M.matrix_wide(graded, inner, profile), "matrix")
-    hist = M.centre_history(graded, profile)
-    hist_exp = M.centre_history_expected(graded, matrix, inner, profile, history=hist)
+    hist_counts = materialise(M.cohort_decile_counts(graded, inner, profile), "history_counts")
+    hist = M.history_from_counts(hist_counts, profile)
+    hist_exp = M.expected_from_counts(hist_counts, matrix, profile, "p")
     current = materialise(current_rows(feeds.grades, feeds.entries, feeds.subject_codes, feeds.dlp, profile), "current")
     sizes = subject_sizes(current, graded, profile, min_subject_size)
     kept = kept_current(current, sizes)
     model_rows = kept.where(F.col("role") == "modelled")
     private_rows = kept.where(F.col("role") == "private")
-    cur_exp = M.centre_current_expected(model_rows, matrix, inner, profile)
-    weights = M.cohort_weights(model_rows, hist, profile)
+    cur_counts = M.cohort_decile_counts(model_rows, inner, profile, grade_col=None)
+    cur_exp = M.current_from_counts(cur_counts, matrix, profile)
+    weights = M.weights_from_counts(cur_exp, hist, profile)
     pred = materialise(M.predict_centres(weights, hist, hist_exp, cur_exp, profile), "predictions")
     return Prepared(
         profile, graded, cut_rows, scores, cuts, inner, matrix, hist, hist_exp, current, sizes, model_rows,
