@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gradecast.functions.columns import blend, clamp_between_neighbours, grade_from_cdf, grade_label, normalise_centre_no, taper_weight
-from gradecast.operators.allocate import teacher_order
+from gradecast.operators.allocate import rank_cohorts
+from gradecast.operators.ranking import cohort_totals, nearest_graded_neighbours
 from gradecast.profiles import Profile
 
 COHORT = ["subject", "centre_no"]
@@ -18,18 +18,18 @@ def small_cohort_cdfs(graded: DataFrame, profile: Profile, grade_col: str = "imp
     CAG CDF ``cag<p>``, model-grade CDF ``mod<p>`` and weight ``w``.
 
     ``grade_col`` holds model grade points; a null grade counts only in the
-    denominator. Window aggregates over the cohort reuse the partitioning
-    that ranking already set up.
+    denominator. Cohort totals are aggregated and joined back, so a very
+    large cohort is combined map-side rather than in one task.
     """
-    cohort = Window.partitionBy(*COHORT)
     pts = profile.scale.points_best_first()
-    n = F.count(F.lit(1)).over(cohort)
-    cols = {"_n": n}
+    n = F.count(F.lit(1))
+    aggs = [n.alias("_n")]
     for p in pts:
-        cols[f"cag{p}"] = F.count_if(F.col("points") >= F.lit(p)).over(cohort) / n
-        cols[f"mod{p}"] = F.count_if(F.col(grade_col) >= F.lit(p)).over(cohort) / n
+        aggs.append((F.count_if(F.col("points") >= F.lit(p)) / n).alias(f"cag{p}"))
+        aggs.append((F.count_if(F.col(grade_col) >= F.lit(p)) / n).alias(f"mod{p}"))
     small = F.col("h") <= F.lit(profile.small_no_weight)
-    out = graded.withColumns({k: F.when(small, v) for k, v in cols.items()})
+    out = cohort_totals(graded, COHORT, aggs)
+    out = out.withColumns({c: F.when(small, F.col(c)) for c in ["_n", *[f"{k}{p}" for k in ("cag", "mod") for p in pts]]})
     return out.withColumn("w", F.when(small, taper_weight("h", profile.small_full_weight, profile.small_no_weight)))
 
 
@@ -55,18 +55,13 @@ def slot_private_candidates(graded: DataFrame, private_rows: DataFrame, profile:
 
     Private rows join their cohort's graded rows; ranks are redone with them.
     A private entry takes its CAG limited to the range between the nearest
-    graded entries above and below. Two running ``last(ignorenulls)``
-    windows - one in reversed order - find those neighbours in linear time.
+    graded entries above and below, found chunk by chunk with running
+    windows (see ``nearest_graded_neighbours``).
     """
     allrows = graded.unionByName(private_rows.withColumn("is_private", F.lit(True)), allowMissingColumns=True)
     allrows = allrows.withColumn("is_private", F.coalesce(F.col("is_private"), F.lit(False)))
-    cohort = Window.partitionBy(*COHORT)
-    order = teacher_order("entry_id", "matched_on", "link_no")
-    allrows = allrows.withColumn("full_rank", F.row_number().over(cohort.orderBy(*order)))
-    fwd = cohort.orderBy("full_rank").rowsBetween(Window.unboundedPreceding, -1)
-    bwd = cohort.orderBy(F.col("full_rank").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    allrows = allrows.withColumn("above", F.last(grade_col, ignorenulls=True).over(fwd))
-    allrows = allrows.withColumn("below", F.last(grade_col, ignorenulls=True).over(bwd))
+    allrows = rank_cohorts(allrows, COHORT, ("entry_id", "matched_on", "link_no"), "full_rank", None)
+    allrows = nearest_graded_neighbours(allrows, COHORT, "full_rank", grade_col)
     slotted = clamp_between_neighbours("points", "above", "below")
     return allrows.withColumn(grade_col, F.when(F.col("is_private"), slotted).otherwise(F.col(grade_col)))
 
@@ -86,9 +81,8 @@ def tie_block_best(rows: DataFrame, grade_col: str, block_size: int = 10) -> Dat
     """
     block = F.ceil(F.col("centre_rank") / F.lit(float(block_size))).cast("bigint")
     x = rows.withColumn("block", block)
-    w = Window.partitionBy("subject", "centre_no", "cag", "block")
-    any_null = F.max(F.col(grade_col).isNull().cast("int")).over(w)
-    return x.withColumn("best", F.when(any_null == 1, F.lit(None).cast("int")).otherwise(F.max(grade_col).over(w)))
+    best = F.when(F.max(F.col(grade_col).isNull().cast("int")) == 1, F.lit(None).cast("int")).otherwise(F.max(grade_col))
+    return cohort_totals(x, ["subject", "centre_no", "cag", "block"], [best.alias("best")])
 
 
 def adjust_large_centres(final: DataFrame, large_cohorts: DataFrame, profile: Profile, grade_col: str = "imputed") -> DataFrame:
@@ -97,11 +91,10 @@ def adjust_large_centres(final: DataFrame, large_cohorts: DataFrame, profile: Pr
     x = final.join(F.broadcast(listed), COHORT, "left")
     in_scope = F.coalesce(F.col("_listed"), F.lit(False)) & F.col("cag").isin(*profile.large_centre_grades)
     x = x.withColumn("_scope", in_scope)
-    block = F.ceil(F.col("centre_rank") / F.lit(float(profile.block_size))).cast("bigint")
-    w = Window.partitionBy("_scope", "subject", "centre_no", "cag", block)
-    any_null = F.max(F.col(grade_col).isNull().cast("int")).over(w)
-    best = F.when(any_null == 1, F.lit(None).cast("int")).otherwise(F.max(grade_col).over(w))
-    return x.withColumn(grade_col, F.when(F.col("_scope"), best).otherwise(F.col(grade_col))).drop("_listed", "_scope")
+    levelled = tie_block_best(x.where("_scope"), grade_col, profile.block_size)
+    levelled = levelled.withColumn(grade_col, F.col("best")).drop("best", "block")
+    rest = x.where(~F.col("_scope"))
+    return levelled.unionByName(rest).drop("_listed", "_scope")
 
 
 def label(df: DataFrame, points_col: str, out: str, profile: Profile) -> DataFrame:

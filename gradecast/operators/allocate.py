@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gradecast.functions.columns import (
     grade_from_cdf,
@@ -21,7 +20,7 @@ from gradecast.functions.columns import (
     normalise_centre_no,
     round_half_away,
 )
-from gradecast.operators.ranking import group_sizes, values_at_ranks
+from gradecast.operators.ranking import group_sizes, rank_in_groups, values_at_ranks
 from gradecast.profiles import PROFILES, GradeScale, Profile
 
 # A boundary that no mark reaches: used when a grade's target share is 0.
@@ -43,6 +42,27 @@ def teacher_order(*tiebreak: str) -> list[F.Column]:
     return [F.col("points").desc(), F.col("centre_rank").asc_nulls_last(), *[F.col(c).asc() for c in tiebreak]]
 
 
+# Teacher ranks per bucket when ranking a cohort: a bucket holds one CAG and this many ranks.
+RANK_BUCKET = 64
+# Rows without a teacher rank are bucketed by entry id in ranges of this width.
+UNRANKED_BUCKET = 1 << 12
+
+
+def teacher_buckets() -> list[F.Column]:
+    """Coarse, non-null keys that order like ``teacher_order``: CAG, rank range, then entry-id range for unranked rows."""
+    unranked = F.col("centre_rank").isNull()
+    return [
+        (-F.col("points")).cast("int"),
+        F.when(unranked, F.lit(1 << 30)).otherwise(F.floor(F.col("centre_rank") / F.lit(RANK_BUCKET))).cast("bigint"),
+        F.when(unranked, F.floor(F.col("entry_id") / F.lit(UNRANKED_BUCKET))).otherwise(F.lit(0)).cast("bigint"),
+    ]
+
+
+def rank_cohorts(df: DataFrame, cohort: list[str], tiebreak: tuple[str, ...], rank_col: str, size_col: str | None) -> DataFrame:
+    """Teacher rank order within each cohort, ranked bucket by bucket (see ``rank_in_groups``)."""
+    return rank_in_groups(df, cohort, teacher_order(*tiebreak), teacher_buckets(), rank_col=rank_col, size_col=size_col)
+
+
 def centre_rank_order(grades_raw: DataFrame) -> DataFrame:
     """One rank order per cohort (level, centre, spec code) across teacher grades.
 
@@ -54,9 +74,7 @@ def centre_rank_order(grades_raw: DataFrame) -> DataFrame:
         "entry_id", "qualification_level", normalise_centre_no("centre_no").alias("centre_no"), "spec_code", "cag",
         points_by_level("qualification_level", "cag").alias("points"), "centre_rank",
     ).where(F.col("points").isNotNull())
-    cohort = Window.partitionBy("qualification_level", "centre_no", "spec_code")
-    ranked = rows.withColumn("cohort_rank", F.row_number().over(cohort.orderBy(*teacher_order("entry_id"))).cast("bigint"))
-    ranked = ranked.withColumn("cohort_size", F.count(F.lit(1)).over(cohort).cast("bigint"))
+    ranked = rank_cohorts(rows, ["qualification_level", "centre_no", "spec_code"], ("entry_id",), "cohort_rank", "cohort_size")
     return ranked.withColumn("rho", (F.col("cohort_rank") - F.lit(0.5)) / F.col("cohort_size"))
 
 
@@ -79,9 +97,7 @@ def impute_marks(model_rows: DataFrame, predictions: DataFrame, profile: Profile
     pts = profile.scale.points_best_first()
     pred = predictions.select("subject", "centre_no", "h", *[F.col(f"pred{p}") for p in pts])
     j = model_rows.join(pred, ["subject", "centre_no"], "left")
-    cohort = Window.partitionBy("subject", "centre_no")
-    j = j.withColumn("rank", F.row_number().over(cohort.orderBy(*teacher_order("entry_id", "matched_on", "link_no"))).cast("bigint"))
-    j = j.withColumn("cohort_size", F.count(F.lit(1)).over(cohort).cast("bigint"))
+    j = rank_cohorts(j, ["subject", "centre_no"], ("entry_id", "matched_on", "link_no"), "rank", "cohort_size")
     j = j.withColumn("rho", (F.col("rank") - F.lit(0.5)) / F.col("cohort_size"))
     return place_in_cdf(j, "rho", "pred", profile.scale, profile.mark_digits)
 

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gradecast.functions.columns import grade_label, grade_points, is_matched, normalise_centre_no
 from gradecast.operators.allocate import points_by_level
@@ -188,12 +187,9 @@ def neighbour_slots(ranked: DataFrame, is_private: F.Column, grade: F.Column) ->
     """
     from gradecast.functions.columns import clamp_between_neighbours
 
+    from gradecast.operators.ranking import nearest_graded_neighbours
+
     x = ranked.withColumn("_priv", is_private).withColumn("_grade", F.when(~F.col("_priv"), grade))
-    cohort = Window.partitionBy("qualification_level", "centre_no", "spec_code")
-    fwd = cohort.orderBy("cohort_rank").rowsBetween(Window.unboundedPreceding, -1)
-    bwd = cohort.orderBy(F.col("cohort_rank").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    x = x.withColumn("above", F.last("_grade", ignorenulls=True).over(fwd)).withColumn(
-        "below", F.last("_grade", ignorenulls=True).over(bwd)
-    )
+    x = nearest_graded_neighbours(x, ["qualification_level", "centre_no", "spec_code"], "cohort_rank", "_grade")
     x = x.where("_priv").withColumn("slotted", clamp_between_neighbours("points", "above", "below"))
     return x.select("entry_id", "cohort_rank", F.col("points").cast("int"), F.col("above").cast("int"), F.col("below").cast("int"), F.col("slotted").cast("int"))

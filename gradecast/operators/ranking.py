@@ -128,3 +128,92 @@ def values_at_ranks(
     )
     keep = [c for c in wanted.columns]
     return hit.select(*keep, F.col(value).cast("double").alias(out_col))
+
+
+def join_back(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a per-key table derived from ``rows`` back onto ``rows``; keys compare nulls as equal."""
+    keys = list(keys)
+    renamed = table.select(*[F.col(c).alias(f"_k_{c}") for c in keys], *[c for c in table.columns if c not in keys])
+    cond = None
+    for c in keys:
+        term = rows[c].eqNullSafe(renamed[f"_k_{c}"])
+        cond = term if cond is None else cond & term
+    return rows.join(renamed, cond).drop(*[f"_k_{c}" for c in keys])
+
+
+def rank_in_groups(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    bucket_exprs: Sequence[Column],
+    rank_col: str = "rank",
+    size_col: str | None = None,
+) -> DataFrame:
+    """Number rows 1..n within each group in ``order_cols`` order.
+
+    ``bucket_exprs`` are coarse, non-null keys that order like a prefix of
+    ``order_cols``. Rows are counted per bucket, a running sum over each
+    group's bucket counts gives every bucket its offset, and only inside a
+    bucket are rows sorted. A group holding a third of all rows is thus
+    ranked by many tasks, one per bucket, instead of one.
+    """
+    group = list(group_cols)
+    names = [f"_rb{i}" for i in range(len(bucket_exprs))]
+    x = df.withColumns(dict(zip(names, bucket_exprs)))
+    counts = x.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("_bc"))
+    upto = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sel = [*group, *names, (F.sum("_bc").over(upto) - F.col("_bc")).alias("_bstart")]
+    if size_col:
+        sel.append(F.sum("_bc").over(Window.partitionBy(*group)).cast("bigint").alias(size_col))
+    joined = join_back(x, counts.select(*sel), [*group, *names])
+    pos = F.row_number().over(Window.partitionBy(*group, *names).orderBy(*order_cols))
+    return joined.withColumn(rank_col, (F.col("_bstart") + pos).cast("bigint")).drop("_bstart", *names)
+
+
+def nearest_graded_neighbours(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    rank_col: str,
+    grade_col: str,
+    chunk: int = 1024,
+    above_col: str = "above",
+    below_col: str = "below",
+) -> DataFrame:
+    """For every row, the grade of the nearest row with a grade ranked above it and below it.
+
+    Ranks are cut into chunks of ``chunk`` consecutive ranks. Inside a chunk
+    two running ``last(ignorenulls)`` windows - one in reversed order - find
+    local neighbours; per chunk the first and last graded rows are carried
+    across chunks through a running window over the small chunk table. No
+    window spans more than one chunk of a group's rows.
+    """
+    group = list(group_cols)
+    x = df.withColumn("_chunk", F.floor((F.col(rank_col) - 1) / F.lit(chunk)).cast("bigint"))
+    part = Window.partitionBy(*group, "_chunk")
+    x = x.withColumn(
+        "_la", F.last(grade_col, ignorenulls=True).over(part.orderBy(rank_col).rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn(
+        "_lb", F.last(grade_col, ignorenulls=True).over(part.orderBy(F.col(rank_col).desc()).rowsBetween(Window.unboundedPreceding, -1))
+    )
+    graded_rank = F.when(F.col(grade_col).isNotNull(), F.col(rank_col))
+    summary = x.groupBy(*group, "_chunk").agg(
+        F.max_by(grade_col, graded_rank).alias("_last"), F.min_by(grade_col, graded_rank).alias("_first")
+    )
+    per_group = Window.partitionBy(*group)
+    summary = summary.select(
+        *group, "_chunk",
+        F.last("_last", ignorenulls=True).over(per_group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_ca"),
+        F.last("_first", ignorenulls=True).over(per_group.orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)).alias("_cb"),
+    )
+    j = join_back(x, summary, [*group, "_chunk"])
+    j = j.withColumn(above_col, F.coalesce("_la", "_ca")).withColumn(below_col, F.coalesce("_lb", "_cb"))
+    return j.drop("_chunk", "_la", "_lb", "_ca", "_cb")
+
+
+def cohort_totals(df: DataFrame, group_cols: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """Aggregate per group and join the totals back onto every row (null-safe keys).
+
+    Unlike a window over the group, the aggregate is combined map-side, so a
+    hot group never lands in one task.
+    """
+    return join_back(df, df.groupBy(*group_cols).agg(*aggs), group_cols)

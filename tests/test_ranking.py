@@ -68,3 +68,43 @@ def test_hazen_cuts_match_numpy(spark):
         got = [r["cut"] for r in hazen_cuts(df, "AS").where(F.col("cut_no").between(1, 9)).orderBy("cut_no").collect()]
         want = np.quantile(xs, [k / 10 for k in range(1, 10)], method="hazen")
         assert np.allclose(got, want, atol=0.0051)
+
+
+def test_rank_in_groups_matches_window(spark):
+    from pyspark.sql.window import Window
+
+    from gradecast.operators.ranking import rank_in_groups
+
+    rnd = random.Random(5)
+    rows = [(i, "hot" if i % 4 else "cold", rnd.randint(0, 6), rnd.choice([None, 1, 2, 2, 3, 5, 8, 13])) for i in range(400)]
+    df = spark.createDataFrame(rows, "entry_id long, g string, points int, centre_rank int")
+    order = [F.col("points").desc(), F.col("centre_rank").asc_nulls_last(), F.col("entry_id")]
+    buckets = [
+        (-F.col("points")).cast("int"),
+        F.when(F.col("centre_rank").isNull(), F.lit(1 << 30)).otherwise(F.floor(F.col("centre_rank") / 2)).cast("bigint"),
+        F.when(F.col("centre_rank").isNull(), F.floor(F.col("entry_id") / 16)).otherwise(F.lit(0)).cast("bigint"),
+    ]
+    got = {r["entry_id"]: (r["rank"], r["n"]) for r in rank_in_groups(df, ["g"], order, buckets, size_col="n").collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {r["entry_id"]: (r["rank"], r["n"]) for r in df.select(
+        "entry_id", F.row_number().over(w).alias("rank"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n")
+    ).collect()}
+    assert got == want
+
+
+def test_neighbours_across_chunks(spark):
+    from gradecast.operators.ranking import nearest_graded_neighbours
+
+    rnd = random.Random(9)
+    rows = []
+    for g in ("a", "b"):
+        for r in range(1, 60):
+            rows.append((g, r, None if rnd.random() < 0.6 else rnd.randint(0, 9)))
+    df = spark.createDataFrame(rows, "g string, rank long, grade int")
+    got = {(r["g"], r["rank"]): (r["above"], r["below"]) for r in nearest_graded_neighbours(df, ["g"], "rank", "grade", chunk=4).collect()}
+    for g in ("a", "b"):
+        seq = [(r, v) for gg, r, v in rows if gg == g]
+        for i, (r, _) in enumerate(seq):
+            above = next((v for _, v in reversed(seq[:i]) if v is not None), None)
+            below = next((v for _, v in seq[i + 1:] if v is not None), None)
+            assert got[(g, r)] == (above, below)
