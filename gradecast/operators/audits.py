@@ -193,3 +193,45 @@ def neighbour_slots(ranked: DataFrame, is_private: F.Column, grade: F.Column) ->
     x = nearest_graded_neighbours(x, ["qualification_level", "centre_no", "spec_code"], "cohort_rank", "_grade")
     x = x.where("_priv").withColumn("slotted", clamp_between_neighbours("points", "above", "below"))
     return x.select("entry_id", "cohort_rank", F.col("points").cast("int"), F.col("above").cast("int"), F.col("below").cast("int"), F.col("slotted").cast("int"))
+
+
+def final_grade_distribution(final: DataFrame, target_shares_df: DataFrame, profile: Profile) -> DataFrame:
+    """National CDF of final grades per subject, beside the teacher grades' CDF and the target shares.
+
+    Only entries with a final grade count, so the three shares describe the
+    same entries; boundaries are not reset after adjustments, so the final
+    shares can drift off the targets.
+    """
+    graded = final.where(F.col("imputed").isNotNull())
+    pts = profile.scale.points_best_first()
+    n = F.count(F.lit(1))
+    agg = graded.groupBy("subject").agg(
+        n.alias("n_entries"),
+        *[(F.count_if(F.col("points") >= F.lit(p)) / n).alias(f"_c{p}") for p in pts],
+        *[(F.count_if(F.col("imputed") >= F.lit(p)) / n).alias(f"_f{p}") for p in pts],
+    )
+    arr = F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"_c{p}").alias("c"), F.col(f"_f{p}").alias("f")) for p in pts])
+    x = agg.select("subject", "n_entries", F.explode(arr).alias("_x")).select(
+        "subject", grade_label(F.col("_x.p"), profile.scale).alias("grade"), F.col("n_entries").cast("bigint"),
+        F.col("_x.c").alias("cag_share"), F.col("_x.f").alias("final_share"),
+    )
+    t = target_shares_df.where(F.col("level") == F.lit(profile.target_label)).groupBy("subject", "grade").agg(
+        F.first("share").alias("target_share")
+    )
+    out = x.join(F.broadcast(t), ["subject", "grade"], "left")
+    return out.select(F.lit(profile.level).alias("level"), "subject", "grade", "n_entries", "cag_share", "final_share", "target_share")
+
+
+def centre_grade_shift(final: DataFrame, profile: Profile) -> DataFrame:
+    """Per centre: graded entries, mean teacher and final points, their difference, and moves down and up."""
+    graded = final.where(F.col("imputed").isNotNull())
+    out = graded.groupBy("centre_no").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_entries"),
+        F.avg("points").alias("mean_cag_points"),
+        F.avg("imputed").alias("mean_final_points"),
+        F.count_if(F.col("imputed") < F.col("points")).cast("bigint").alias("n_down"),
+        F.count_if(F.col("imputed") > F.col("points")).cast("bigint").alias("n_up"),
+    )
+    return out.withColumn("shift", F.col("mean_final_points") - F.col("mean_cag_points")).select(
+        F.lit(profile.level).alias("level"), "centre_no", "n_entries", "mean_cag_points", "mean_final_points", "shift", "n_down", "n_up"
+    )

@@ -245,10 +245,7 @@ def min_subject_size(spark: SparkSession, folder: str, level: str = DEFAULT_LEVE
 def exclude_co_entered(spark: SparkSession, folder: str) -> DataFrame:
     """A level candidates entered for both Mathematics and Further Mathematics."""
     linked = assessment_link(spark, folder, A_LEVEL.level)
-    m = F.broadcast(_t(spark, folder, "subject_codes").where(F.col("level") == F.lit(A_LEVEL.level)).select(
-        F.col("spec_code").alias("_s"), F.col("cert_code").alias("_c"), "subject"
-    ))
-    rows = linked.join(m, (linked["spec_code"] == m["_s"]) | (linked["cert_code"] == m["_c"]), "inner")
+    rows = attach_subjects(linked, _t(spark, folder, "subject_codes"), level=A_LEVEL.level, map_cols=("subject",))
     main, co = A_LEVEL.co_entry_exclusion
     out = co_entered_candidates(rows, main, co)
     return out.select("candidate_id", F.col("n_main").cast("bigint").alias("n_maths"), F.col("n_co").cast("bigint").alias("n_further_maths"))
@@ -615,3 +612,19 @@ def stream_cohort_cag_counts(spark: SparkSession, folder: str) -> DataFrame:
         spark, _stream_source(folder), table_path(spark, folder, "stream/cohort_latest"),
         table_path(spark, folder, "stream/cohort_counts"), table_path(spark, folder, "stream/cohort_progress"),
     )
+
+
+# --- run reviews -------------------------------------------------------------------------
+
+def final_grade_distribution(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
+    """National CDF of final grades per subject beside teacher grades and targets."""
+    prof = profile_for(level)
+    feeds, run = _run(spark, folder, prof)
+    return AU.final_grade_distribution(run.final, shares_of_targets(feeds.targets), prof)
+
+
+def centre_grade_shift(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
+    """Per centre: how far final grades moved from teacher grades on average."""
+    prof = profile_for(level)
+    _, run = _run(spark, folder, prof)
+    return AU.centre_grade_shift(run.final, prof)

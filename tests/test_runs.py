@@ -78,3 +78,23 @@ def test_plan_has_no_python_udf_or_cartesian_product(run):
     plan = r.final._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_run_reviews(run):
+    from gradecast.operators.allocate import target_shares
+    from gradecast.operators.audits import centre_grade_shift, final_grade_distribution
+
+    prof, feeds, r = run
+    dist = final_grade_distribution(r.final, target_shares(feeds.targets), prof).collect()
+    assert dist
+    by_subject = {}
+    for row in dist:
+        by_subject.setdefault(row["subject"], []).append(row)
+    for rows in by_subject.values():
+        rows.sort(key=lambda x: -prof.scale.points(x["grade"]))
+        finals = [x["final_share"] for x in rows]
+        assert finals == sorted(finals) and abs(finals[-1] - 1.0) < 1e-12
+        assert rows[-1]["target_share"] is None
+    shift = centre_grade_shift(r.final, prof).collect()
+    assert all(x["n_down"] + x["n_up"] <= x["n_entries"] for x in shift)
+    assert sum(x["n_entries"] for x in shift) == r.final.where("imputed IS NOT NULL").count()
