@@ -93,13 +93,21 @@ def read_csv_feed(spark: SparkSession, paths: str | Iterable[str], name: str, he
 
 
 def conform_history(raw: DataFrame) -> DataFrame:
-    """Conformed past results: normalised centres, A* alias, KS2 sentinel as null.
+    """Conformed past results: normalised centres, grade aliases, KS2 sentinel as null.
 
-    "*" becomes "A*" only on rows whose level is exactly "A level". The
+    A profile's history aliases apply only to rows whose level is exactly
+    that profile's level (older A level series record A* as "*"). The
     feed's own subject labels are dropped; the subject map supplies them.
     """
+    from gradecast.profiles import PROFILES
+
     level = F.col("qualification_level")
-    grade = F.when((level == F.lit("A level")) & (F.col("grade") == F.lit("*")), F.lit("A*")).otherwise(F.col("grade"))
+    grade = None
+    for prof in PROFILES.values():
+        for alias, label in prof.history_grade_aliases:
+            cond = (level == F.lit(prof.level)) & (F.col("grade") == F.lit(alias))
+            grade = F.when(cond, F.lit(label)) if grade is None else grade.when(cond, F.lit(label))
+    grade = F.col("grade") if grade is None else grade.otherwise(F.col("grade"))
     return raw.select(
         "entry_id",
         "candidate_id",
