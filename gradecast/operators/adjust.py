@@ -86,9 +86,13 @@ def tie_block_best(rows: DataFrame, grade_col: str, block_size: int = 10) -> Dat
 
 
 def adjust_large_centres(final: DataFrame, large_cohorts: DataFrame, profile: Profile, grade_col: str = "imputed") -> DataFrame:
-    """Level up tie blocks in listed large cohorts; other rows are unchanged."""
+    """Level up tie blocks in listed large cohorts; other rows are unchanged.
+
+    The list grows with centres, so its join is left to the planner's size
+    checks rather than forced to broadcast.
+    """
     listed = large_cohort_list(large_cohorts, profile.large_centre_subjects).withColumn("_listed", F.lit(True))
-    x = final.join(F.broadcast(listed), COHORT, "left")
+    x = final.join(listed, COHORT, "left")
     in_scope = F.coalesce(F.col("_listed"), F.lit(False)) & F.col("cag").isin(*profile.large_centre_grades)
     x = x.withColumn("_scope", in_scope)
     levelled = tie_block_best(x.where("_scope"), grade_col, profile.block_size)

@@ -476,7 +476,7 @@ def adjust_large_centres(spark: SparkSession, folder: str) -> DataFrame:
     """GCSE entries in listed large cohorts after tie blocks are levelled."""
     feeds, run = _run(spark, folder, GCSE)
     listed = large_cohort_list(feeds.large_cohorts, GCSE.large_centre_subjects)
-    x = run.final.join(F.broadcast(listed), ["subject", "centre_no"], "left_semi").where(F.col("cag").isin(*GCSE.large_centre_grades))
+    x = run.final.join(listed, ["subject", "centre_no"], "left_semi").where(F.col("cag").isin(*GCSE.large_centre_grades))
     return x.select(*R.ENTRY_REPORT_COLUMNS, "mark", "unadjusted_grade", "final_grade")
 
 
@@ -489,7 +489,7 @@ def tie_block_best_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Tie blocks of listed large GCSE cohorts levelled to their best stand-in grade."""
     g = AU.large_centre_grades(_t(spark, folder, "centre_grades"), _t(spark, folder, "subject_codes"), GCSE)
     listed = large_cohort_list(_t(spark, folder, "large_cohorts"), GCSE.large_centre_subjects)
-    g = g.join(F.broadcast(listed), ["subject", "centre_no"], "left_semi")
+    g = g.join(listed, ["subject", "centre_no"], "left_semi")
     pts = grade_points("cag", GCSE.scale)
     m = F.when(F.col("centre_rank").isNull(), F.lit(None).cast("int")).when(F.col("centre_rank") % 2 == 0, pts - 1).otherwise(pts)
     x = tie_block_best(g.withColumn("m", m.cast("int")), "m", GCSE.block_size)
