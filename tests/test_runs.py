@@ -98,3 +98,21 @@ def test_run_reviews(run):
     shift = centre_grade_shift(r.final, prof).collect()
     assert all(x["n_down"] + x["n_up"] <= x["n_entries"] for x in shift)
     assert sum(x["n_entries"] for x in shift) == r.final.where("imputed IS NOT NULL").count()
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from gradecast.plans.standardise import final_grades
+
+    folder = os.path.join(data_dir, "sf0.001")
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            feeds = load_feeds(spark, folder)
+            shuffled = feeds.__class__(**{**feeds.__dict__, "grades": feeds.grades.repartition(int(parts))})
+            out = final_grades(standardise(shuffled, GCSE, min_subject_size=10))
+            results.append(sorted(tuple(r) for r in out.select("entry_id", "matched_on", "link_no", "mark", "final_grade", "status").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
