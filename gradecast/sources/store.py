@@ -126,6 +126,8 @@ class AssessmentTable:
         seen = self._seen()
         if seen is not None:
             new = new.join(seen, "entry_id", "left_anti")
+            if new.isEmpty():
+                return self.version()
         current = self.read()
         merged = latest_per_key(current.unionByName(new.select(*LATEST_COLUMNS)))
         ids = new.select("entry_id") if seen is None else seen.unionByName(new.select("entry_id"))
