@@ -227,7 +227,7 @@ def calibration_population(marks: DataFrame, targets: DataFrame, profile: Profil
         cond = cond & (F.col("n_gcses") >= F.lit(profile.min_gcses))
     if profile.excluded_calibration_centre_types:
         cond = cond & ~F.coalesce(F.col("centre_type").isin(*profile.excluded_calibration_centre_types), F.lit(False))
-    return rows.where(F.coalesce(cond, F.lit(False)))
+    return rows.where(cond)
 
 
 def co_entered_candidates(rows: DataFrame, main: str, co: str) -> DataFrame:

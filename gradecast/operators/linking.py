@@ -33,16 +33,23 @@ def map_subjects(
 
     Each match is its own row with ``matched_on`` "spec" or "cert"; a row
     that matches on both gives both, repeated map rows multiply, and a row
-    matching neither is dropped. Null codes never match. Both joins use the
-    broadcast map, so the fact table is never shuffled.
+    matching neither is dropped. Null codes never match. Both codes of a row
+    are unpivoted to (kind, code) and joined once to the unpivoted,
+    broadcast map, so the fact table is scanned once and never shuffled.
     """
     m = subject_map(subject_codes, level)
-    out = None
-    for kind, fact_col, map_col in (("spec", spec_col, "spec_code"), ("cert", cert_col, "cert_code")):
-        side = F.broadcast(m.select(F.col(map_col).alias("_code"), *map_cols).where(F.col("_code").isNotNull()))
-        j = df.join(side, df[fact_col] == side["_code"], "inner").drop("_code").withColumn("matched_on", F.lit(kind))
-        out = j if out is None else out.unionByName(j)
-    return out
+    side = None
+    for kind, map_col in (("spec", "spec_code"), ("cert", "cert_code")):
+        part = m.select(F.lit(kind).alias("_kind"), F.col(map_col).alias("_code"), *map_cols).where(F.col("_code").isNotNull())
+        side = part if side is None else side.unionByName(part)
+    codes = F.array(
+        F.struct(F.lit("spec").alias("kind"), F.col(spec_col).alias("code")),
+        F.struct(F.lit("cert").alias("kind"), F.col(cert_col).alias("code")),
+    )
+    fact = df.withColumn("_c", F.explode(codes)).withColumn("_kind", F.col("_c.kind")).withColumn("_fcode", F.col("_c.code")).drop("_c")
+    fact = fact.where(F.col("_fcode").isNotNull())
+    j = fact.join(F.broadcast(side), (fact["_kind"] == side["_kind"]) & (fact["_fcode"] == side["_code"]), "inner")
+    return j.withColumn("matched_on", fact["_kind"]).drop("_kind", "_fcode", "_code")
 
 
 def distinct_subjects_by_code(subject_codes: DataFrame, level: str, code_col: str = "spec_code") -> DataFrame:

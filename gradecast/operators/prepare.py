@@ -41,16 +41,18 @@ def prepare_history(
         map_cols=("subject", "qual_type", "reform_phase"),
     )
     flagged = with_dlp_flag(mapped, dlp)
-    cond = (
-        F.col("series").isin(*profile.history_series)
-        & (F.col("partial_absence") == F.lit(0))
-        & F.col("reform_phase").isin(*profile.reform_phases)
-        & ((F.col("private_flag") == F.lit(0)) | F.col("is_dlp"))
+    # Separate conjuncts (a filter treats null as false) let Catalyst push the
+    # history-only ones below the joins into the Parquet scan.
+    kept = (
+        flagged.where(F.col("series").isin(*profile.history_series))
+        .where(F.col("partial_absence") == F.lit(0))
+        .where(F.col("reform_phase").isin(*profile.reform_phases))
+        .where((F.col("private_flag") == F.lit(0)) | F.col("is_dlp"))
     )
     if apply_grade_rules:
-        cond = cond & grade_points("grade", profile.scale).isNotNull()
-        cond = cond & ~F.coalesce(F.col("subject").isin(*profile.excluded_subjects), F.lit(False))
-    return flagged.where(F.coalesce(cond, F.lit(False))).select(*PREPARED_HISTORY_COLUMNS)
+        kept = kept.where(grade_points("grade", profile.scale).isNotNull())
+        kept = kept.where(~F.coalesce(F.col("subject").isin(*profile.excluded_subjects), F.lit(False)))
+    return kept.select(*PREPARED_HISTORY_COLUMNS)
 
 
 def model_score_column(profile: Profile) -> str:
