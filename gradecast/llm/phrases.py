@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -13,90 +13,116 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.recurrence import covered, identity, marked, mixed, repeated_spans
+from gradecast.llm.recurrence import covered, id_of, identity, marked, mixed, repeated_spans
 from gradecast.llm.texts import map_batches, slices
 
 WINDOW = 13
-ANCHOR = 4
+ANCHOR = 6
 SHARD = 20_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
+class WordWindows:
+    """The words of some texts, and for each ``window`` of them the run of ``ANCHOR`` words whose hash is least."""
+
+    def __init__(self, texts: list[bytes], window: int):
+        split = [t.split() for t in texts]  # bytes split at space and \x09-\x0D only
+        self.words = [w for own in split for w in own]
+        counts = np.array([len(w) for w in split], np.int64)
+        self.text = np.repeat(np.arange(len(texts)), counts)
+        self.begins = np.cumsum(counts) - counts
+        if len(self.words) < window:
+            self.starts = self.least = np.zeros(0, np.int64)
+            self.grams = np.zeros(0, np.uint64)
+            return
+        coded = pa.array(self.words, pa.binary()).dictionary_encode()
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+        self.grams = mixed(hashes[coded.indices.to_numpy()], ANCHOR)
+        width = window - ANCHOR + 1
+        least = np.lib.stride_tricks.sliding_window_view(self.grams, width).argmin(axis=1) + np.arange(len(self.grams) - width + 1)
+        self.starts = np.flatnonzero(self.text[: len(least)] == self.text[window - 1 :])
+        self.least = least[self.starts]
+
+
 def word_anchors(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of ``ANCHOR`` words, at least one in every ``window`` words of a text."""
-    split = [t.split() for t in texts]  # bytes split at space and \x09-\x0D only
-    counts = np.array([len(w) for w in split], np.int64)
-    words = pa.array([w for own in split for w in own], pa.binary()).dictionary_encode()
-    if len(words) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)[words.indices.to_numpy()]
-    text = np.repeat(np.arange(len(texts)), counts)
-    begins = np.cumsum(counts) - counts
-    grams = mixed(hashes, ANCHOR)
-    width = window - ANCHOR + 1
-    low = np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1) + np.arange(len(grams) - width + 1)
-    whole = text[: len(low)] == text[window - 1 : window - 1 + len(low)]
-    at = np.unique(low[whole])
-    return text[at], at - begins[text[at]], grams[at]
+    found = WordWindows(texts, window)
+    at = np.unique(found.least)
+    return found.text[at], at - found.begins[found.text[at]], found.grams[at]
 
 
 def _surroundings(window: int):
+    """For each recurring anchor the words of all windows that picked it."""
+
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, seen = [], {}
-            for place, mark, text, anchors in sorted(zip(*(batch.column(c).to_pylist() for c in ("place", "mark", "text", "anchors")))):
-                words = text.split()
-                for at in anchors:
-                    begin, until = max(0, at - window + ANCHOR), min(len(words), at + window)
-                    body = b" ".join(words[begin:until])
-                    if seen.setdefault(body, place) < place:  # an earlier document of this slice has it all
-                        rows.append((mark, place, mark, begin, until, None))
-                    else:
-                        slot = xxhash.xxh64_intdigest(b" ".join(words[at : at + ANCHOR])) >> 1
-                        rows.append((slot, place, mark, begin, until, body))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["slot", "place", "mark", "begin", "until", "body"])
+            found = WordWindows(batch.column("text").to_pylist(), window)
+            if not len(found.starts):
+                continue
+            anchors = batch.column("anchors")
+            recurs = np.zeros(len(found.words), bool)
+            recurs[anchors.flatten().to_numpy() + np.repeat(found.begins, anchors.value_lengths().to_numpy())] = True
+            near = recurs[found.least]
+            starts, least = found.starts[near], found.least[near]
+            first = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (starts[1:] != starts[:-1] + 1)))) if len(starts) else np.zeros(0, np.int64)
+            begin, until, slot = starts[first], starts[np.append(first[1:], len(starts)) - 1] + window if len(starts) else first, found.grams[least[first]] >> np.uint64(1)
+            joined = b" ".join(found.words)
+            edges = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found.words), np.int64, len(found.words)) + 1)))
+            text = found.text[begin]
+            place, mark = (batch.column(c).to_numpy()[text] for c in ("place", "mark"))
+            order = np.argsort(place, kind="stable")
+            seen: dict[bytes, int] = {}
+            bodies = [None] * len(begin)
+            for i, at, to, own in zip(order.tolist(), edges[begin[order]].tolist(), (edges[until[order]] - 1).tolist(), place[order].tolist()):
+                body = joined[at:to]
+                if seen.setdefault(body, own) == own:  # else an earlier document of this slice has it all
+                    bodies[i] = body
+            shift = found.begins[text]
+            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(place), pa.array(mark), pa.array((begin - shift).astype(np.int32)), pa.array((until - shift).astype(np.int32)), pa.array(bodies, pa.binary())], ["slot", "place", "mark", "begin", "until", "body"])
 
     return surround
 
 
 def locate(rows: list[tuple], window: int) -> Iterator[tuple[int, int, int, int]]:
-    """Spans of ``rows`` (place, mark, begin, body) whose phrase also lies in a row with a smaller place.
+    """Spans of ``rows`` (place, mark, begin, until, body) whose phrase also lies in a row with a smaller place.
 
-    Phrases of ``window`` words that two places hold are confirmed first; an
+    Equal bodies belong to the least place that has them. Among the others,
+    phrases of ``window`` words that two places hold are confirmed; an
     automaton of them then reads every body and reports each occurrence.
     """
+    earliest: dict[bytes, int] = {}
+    for place, _, _, _, body in rows:
+        earliest[body] = min(place, earliest.get(body, place))
     first: dict[str, int] = {}
     shared: set[str] = set()
-    bodies = []
-    for place, mark, begin, body in rows:
+    for body, place in earliest.items():
         words = body.decode("latin-1").split(" ")  # one character a byte: the automaton reads text
-        bodies.append((place, mark, begin, f" {' '.join(words)} "))
         for i in range(len(words) - window + 1):
             phrase = " ".join(words[i : i + window])
             known = first.setdefault(phrase, place)
             if known != place:
                 shared.add(phrase)
                 first[phrase] = min(known, place)
-    if not shared:
-        return
     automaton = ahocorasick.Automaton()
     for phrase in shared:
         automaton.add_word(f" {phrase} ", (first[phrase], len(phrase) + 2))
-    automaton.make_automaton()
-    for place, mark, begin, body in bodies:
-        counted, word = 0, begin
-        for end, (earliest, length) in automaton.iter(body):
-            if earliest < place:
-                start = end + 1 - length
-                word += body.count(" ", counted, start)
-                counted = start
-                yield place, mark, word, word + window
+    if shared:
+        automaton.make_automaton()
+    for place, mark, begin, until, body in rows:
+        if earliest[body] < place:
+            yield place, mark, begin, until
+        elif shared:
+            text, counted, word = f" {body.decode('latin-1')} ", 0, begin
+            for end, (before, length) in automaton.iter(text):
+                if before < place:
+                    word += text.count(" ", counted, end + 1 - length)
+                    counted = end + 1 - length
+                    yield place, mark, word, word + window
 
 
 def _matcher(window: int):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def table(spans: list[tuple]) -> pa.RecordBatch:
+        def table(spans: Iterable[tuple]) -> pa.RecordBatch:
             joined: list[list[int]] = []
             for place, mark, begin, until in spans:
                 if joined and joined[-1][:2] == [place, mark] and joined[-1][2] <= begin <= joined[-1][3]:
@@ -116,12 +142,12 @@ def _matcher(window: int):
                 if len(held) >= SHARD and slot != last:
                     settled += locate(held, window)
                     held = []
-                held.append((place, mark, begin, body))
+                held.append((place, mark, begin, until, body))
                 last = slot
             if settled:
                 yield table(settled)
         if held:
-            yield table(list(locate(held, window)))
+            yield table(locate(held, window))
 
     return match
 
@@ -170,7 +196,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows))], names)
 
     names = ["doc_id", "n_words", "n_removed", "kept_sha256"]
-    joined = texts.join(spans, ["place", "mark"], "left").select("doc_id", "text", "spans")
+    joined = texts.join(spans, ["place", "mark"], "left").select(id_of(F.col("place")), "text", "spans")
     return map_batches(joined, remove, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 

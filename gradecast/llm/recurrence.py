@@ -32,13 +32,13 @@ SHORT = np.uint64((1 << 48) - 1)
 
 def identity(doc_id: Column, text: Column) -> tuple[Column, Column]:
     """The two numbers that identify a text."""
-    return F.coalesce(doc_id.cast("long"), F.lit(LAST)), F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
+    return F.coalesce(doc_id.cast("long"), F.lit(LAST)), F.crc32(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
 
 
 def marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, text as bytes (null: empty), and the two numbers that identify a text."""
+    """Text as bytes (null: empty), and the two numbers that identify it. Both joins read this table, so its shuffle is shared."""
     place, mark = identity(F.col("doc_id"), F.col("text"))
-    return pick(docs, id_col, text_col).select("doc_id", place.alias("place"), mark.alias("mark"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return pick(docs, id_col, text_col).select(place.alias("place"), mark.alias("mark"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
 def mixed(values: np.ndarray, count: int) -> np.ndarray:
@@ -132,12 +132,16 @@ def repeated_spans(docs: DataFrame, anchors: Callable, across: bool, surround: C
     place, mark, begin, until, body); rows without a body are settled spans.
     ``match`` gets rows ordered by slot and returns spans.
     """
-    near = docs.join(recurring_anchors(docs, anchors, across), ["place", "mark"]).select("place", "mark", "text", "anchors")
+    near = docs.join(recurring_anchors(docs, anchors, across), ["place", "mark"])
     bodies = map_batches(near, surround, f"slot long, {ID}, begin int, until int, body binary")
     spans = map_batches(bodies.repartition("slot").sortWithinPartitions("slot"), match, f"{ID}, begin int, until int")
     return spans.groupBy("place", "mark").agg(F.collect_set(F.struct("begin", "until")).alias("spans"))
 
 
+def id_of(place: Column) -> Column:
+    return F.nullif(place, F.lit(LAST)).alias("doc_id")
+
+
 def covered(spans: list[dict] | None) -> list[tuple[int, int]]:
     """Spans as maximal runs in order."""
     out: list[tuple[int, int]] = []

@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradecast.llm.recurrence import LAST, MIX, covered, least_of_some, marked, repeated_spans
+from gradecast.llm.recurrence import LAST, MIX, covered, id_of, least_of_some, marked, repeated_spans
 from gradecast.llm.texts import map_batches, slices
 
 WINDOW = 200
@@ -276,5 +277,5 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_i
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows))], names)
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-    joined = texts.join(spans, ["place", "mark"], "left").select("doc_id", "text", "spans")
+    joined = texts.join(spans, ["place", "mark"], "left").select(id_of(F.col("place")), "text", "spans")
     return map_batches(joined, remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
