@@ -13,6 +13,7 @@ import hashlib
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.recurrence import LAST, MIX, covered, id_of, least_of_some, marked, repeated_spans
+from gradecast.llm.recurrence import MIX, covered, id_of, least_of_some, marked, repeated_spans
 from gradecast.llm.texts import map_batches, slices
 
 WINDOW = 200
@@ -28,22 +29,35 @@ ANCHOR = 16
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 
 
+def blocks(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """Number of the first text, and texts of about ``size`` bytes together."""
+    first, held = 0, 0
+    for i, text in enumerate(texts):
+        held += len(text)
+        if held >= size:
+            yield first, texts[first : i + 1]
+            first, held = i + 1, 0
+    yield first, texts[first:]
+
+
 def byte_anchors(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of ``ANCHOR`` bytes, at least one in every ``window`` bytes of a text."""
-    joined = b"".join(texts)
-    if len(joined) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-    eight = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
-    grams = eight[:-8] * MIX
-    grams = (grams ^ (grams >> np.uint64(31)) ^ eight[8:]) * MIX
-    grams ^= grams >> np.uint64(32)
-    at = least_of_some(grams, window - ANCHOR + 1)
-    text = np.searchsorted(ends, at, "right")
-    inside = at + ANCHOR <= ends[text]
-    text, at = text[inside], at[inside]
-    begins = np.concatenate(([0], ends[:-1]))
-    return text, at - begins[text], grams[at]
+    found = []
+    for first, block in blocks(texts):
+        joined = b"".join(block)
+        if len(joined) < window:
+            continue
+        ends = np.cumsum(np.fromiter(map(len, block), np.int64, len(block)))
+        eight = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
+        grams = eight[:-8] * MIX
+        grams = (grams ^ (grams >> np.uint64(31)) ^ eight[8:]) * MIX
+        grams ^= grams >> np.uint64(32)
+        at = least_of_some(grams, window - ANCHOR + 1)
+        text = np.searchsorted(ends, at, "right")
+        inside = at + ANCHOR <= ends[text]
+        text, at = text[inside], at[inside]
+        found.append((text + first, at - np.concatenate(([0], ends[:-1]))[text], grams[at]))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
 def shared_length(a: bytes, b: bytes, known: int = 0) -> int:
@@ -126,13 +140,17 @@ def merge_runs(runs: list[Iterator[tuple[int, Suffix]]]) -> Iterator[tuple[int,
             node //= 2
 
 
+@cache
+def powers(count: int) -> np.ndarray:
+    out = np.full(count, MIX)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
 def window_hashes(text: bytes, window: int) -> np.ndarray:
-    """Hash of each run of ``window`` bytes."""
-    codes = BYTE_CODES[np.frombuffer(text, np.uint8)]
-    power = np.full(len(codes), MIX)
-    power[0] = 1
-    power = np.multiply.accumulate(power)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power)))
+    """Hash of each run of ``window`` bytes; ``text`` is at most two windows long."""
+    codes, power = BYTE_CODES[np.frombuffer(text, np.uint8)], powers(2 * window)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power[: len(codes)])))
     hashes = (sums[window:] - sums[:-window]) * power[::-1][: len(codes) - window + 1]
     return hashes ^ (hashes >> np.uint64(29))
 
@@ -159,31 +177,34 @@ def spans_of(group: list[tuple[int, Suffix]], window: int) -> Iterator[tuple[int
             yield s.place, s.mark, s.at - len(s.left), s.at + len(s.right)
     if all(settled):
         return
-    whole = [(s, s.left[::-1] + s.right) for _, s in group if len(s.left) + len(s.right) >= window]
-    if not whole:
+    numbers: dict[tuple[int, int], int] = {}
+    members, hashes, starts = [], [], []
+    for i, (_, s) in enumerate(group):
+        text = s.left[::-1] + s.right
+        same_as_last = i and settled[i] and group[i - 1][1].right == s.right and group[i - 1][1].left == s.left
+        if len(text) >= window and not same_as_last:
+            members.append(s)
+            hashes.append(window_hashes(text, window))
+            starts.append((numbers.setdefault((s.place, s.mark), len(numbers)) << 40) + s.at - len(s.left))
+    if not members:
         return
-    joined = b"".join(text for _, text in whole)
-    ends = np.cumsum([len(text) for _, text in whole])
-    hashes = window_hashes(joined, window)
-    own = np.searchsorted(ends, np.arange(len(hashes)), "right")
-    inside = np.flatnonzero(np.arange(len(hashes)) + window <= ends[own])
     # surroundings of one text overlap: a window repeats only if it starts at two places
-    texts = {t: i for i, t in enumerate({(s.place, s.mark) for s, _ in whole})}
-    number = np.array([texts[s.place, s.mark] for s, _ in whole])
-    shift = np.array([s.at - len(s.left) + len(text) for s, text in whole]) - ends  # from the joined surroundings to the text
-    start = (number[own[inside]] << 40) + shift[own[inside]] + inside
-    _, code = np.unique(hashes[inside], return_inverse=True)
-    low, high = np.full(code.max() + 1, LAST), np.full(code.max() + 1, -LAST)
-    np.minimum.at(low, code, start)
-    np.maximum.at(high, code, start)
-    twice = inside[(low != high)[code]]
+    sizes = np.array([len(h) for h in hashes])
+    owner = np.repeat(np.arange(len(members), dtype=np.int32), sizes)
+    offset = np.arange(len(owner), dtype=np.int64) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    key, start = np.concatenate(hashes), np.array(starts)[owner] + offset
+    order = np.argsort(key)
+    first = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
+    differs = np.minimum.reduceat(start[order], first) != np.maximum.reduceat(start[order], first)
+    twice = np.sort(order[np.repeat(differs, np.diff(np.append(first, len(order))))])
     if not len(twice):
         return
-    members, first = np.unique(own[twice], return_index=True)
+    found, first = np.unique(owner[twice], return_index=True)
     last = np.append(first[1:], len(twice)) - 1
-    for k, low, high in zip(members.tolist(), twice[first].tolist(), twice[last].tolist()):
-        s, by = whole[k][0], int(shift[k])
-        yield s.place, s.mark, by + low, by + high + window
+    for k, low, high in zip(found.tolist(), offset[twice[first]].tolist(), offset[twice[last]].tolist()):
+        s = members[k]
+        begin = s.at - len(s.left)
+        yield s.place, s.mark, begin + low, begin + high + window
 
 
 KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
