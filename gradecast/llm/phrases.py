@@ -78,7 +78,16 @@ def _surroundings(window: int):
                 if seen.setdefault(body, own) == own:  # else an earlier document of this slice has it all
                     bodies[i] = body
             shift = found.begins[text]
-            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(place), pa.array(mark), pa.array((begin - shift).astype(np.int32)), pa.array((until - shift).astype(np.int32)), pa.array(bodies, pa.binary())], ["slot", "place", "mark", "begin", "until", "body"])
+            settled = np.array([b is None for b in bodies], bool)
+            rows = [(slot[~settled].astype(np.int64), place[~settled], mark[~settled], (begin - shift)[~settled], (until - shift)[~settled])]
+            own = np.flatnonzero(settled)
+            if len(own):  # neighbouring settled spans travel as one, each text's to a slot of its own
+                first = np.flatnonzero(np.concatenate(([True], (text[own][1:] != text[own][:-1]) | (begin[own][1:] > until[own][:-1]))))
+                low, high = own[first], own[np.append(first[1:], len(own)) - 1]
+                rows.append(((place[low] ^ mark[low]), place[low], mark[low], (begin - shift)[low], (until - shift)[high]))
+            columns = [pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*rows), (np.int64, np.int64, np.int64, np.int32, np.int32))]
+            sent = [b for b in bodies if b is not None]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sent + [None] * (len(columns[0]) - len(sent)), pa.binary())], ["slot", "place", "mark", "begin", "until", "body"])
 
     return surround
 

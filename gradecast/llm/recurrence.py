@@ -88,6 +88,8 @@ def recurring_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], tuple[np
             spread = (place[known].astype(np.uint64) * MIX) & SHORT
             parts = [(slot[lone], np.zeros(lone.sum(), bool), place[lone], mark[lone], at[lone]), (spread, np.ones(known.sum(), bool), place[known], mark[known], at[known])]
             columns = [np.concatenate(x) for x in zip(*parts)]
+            by_text = np.argsort(np.concatenate((order[lone], order[known])), kind="stable")  # rows of one text together pack better
+            columns = [x[by_text] for x in columns]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0].astype(np.int64)), *map(pa.array, columns[1:4]), pa.array(columns[4].astype(np.int32))], names)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
