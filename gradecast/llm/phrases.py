@@ -13,12 +13,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.recurrence import covered, id_of, identity, marked, mixed, repeated_spans
+from gradecast.llm.recurrence import SHORT, covered, id_of, identity, marked, mixed, repeated_spans
 from gradecast.llm.texts import map_batches, slices
 
 WINDOW = 13
-ANCHOR = 6
+ANCHOR = 5
 SHARD = 20_000
+KEPT_BODIES = 100_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -55,7 +56,10 @@ def _surroundings(window: int):
     """For each recurring anchor the words of all windows that picked it."""
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, int] = {}
         for batch in slices(batches):
+            if len(seen) > KEPT_BODIES:
+                seen.clear()
             found = WordWindows(batch.column("text").to_pylist(), window)
             if not len(found.starts):
                 continue
@@ -65,18 +69,17 @@ def _surroundings(window: int):
             near = recurs[found.least]
             starts, least = found.starts[near], found.least[near]
             first = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (starts[1:] != starts[:-1] + 1)))) if len(starts) else np.zeros(0, np.int64)
-            begin, until, slot = starts[first], starts[np.append(first[1:], len(starts)) - 1] + window if len(starts) else first, found.grams[least[first]] >> np.uint64(1)
+            begin, until, slot = starts[first], starts[np.append(first[1:], len(starts)) - 1] + window if len(starts) else first, found.grams[least[first]] & SHORT
             joined = b" ".join(found.words)
             edges = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found.words), np.int64, len(found.words)) + 1)))
             text = found.text[begin]
             place, mark = (batch.column(c).to_numpy()[text] for c in ("place", "mark"))
             order = np.argsort(place, kind="stable")
-            seen: dict[bytes, int] = {}
             bodies = [None] * len(begin)
             for i, at, to, own in zip(order.tolist(), edges[begin[order]].tolist(), (edges[until[order]] - 1).tolist(), place[order].tolist()):
                 body = joined[at:to]
-                if seen.setdefault(body, own) == own:  # else an earlier document of this slice has it all
-                    bodies[i] = body
+                if seen.setdefault(body, own) >= own:  # else an earlier document of this task has it all
+                    bodies[i], seen[body] = body, own
             shift = found.begins[text]
             settled = np.array([b is None for b in bodies], bool)
             rows = [(slot[~settled].astype(np.int64), place[~settled], mark[~settled], (begin - shift)[~settled], (until - shift)[~settled])]

@@ -9,7 +9,7 @@ anchors. The steps, each linear in the text:
    meet in one task, where a matcher finds which passages repeat;
 3. the places found go back to their texts.
 
-Copies that lie in one slice of the input settle there: only one of them
+Copies that lie in one part of the input settle there: only one of them
 travels, so a passage held by much of the corpus does not flood a task.
 """
 
