@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.texts import ascii_lower
+from gradecast.llm.texts import ascii_lower, materialise
 
 BUCKETS = 1024
 GRAM = 4
@@ -62,9 +62,10 @@ def grams(host: Column, path: Column) -> Column:
 
 def fit_urls(labelled: DataFrame, strength: float = 0.002) -> tuple[list[float], float]:
     """Weights and intercept of P(block) from a small table of (url, block 0 or 1)."""
-    buckets = grams(host_of(F.col("url")), path_of(F.col("url")))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda i: F.array_contains(buckets, i).cast("double"))
-    rows = labelled.where("url is not null and block is not null").select(array_to_vector(dense).alias("features"), F.col("block").cast("double").alias("label"))
+    known = labelled.where("url is not null and block is not null")
+    found = materialise(known.select(grams(host_of(F.col("url")), path_of(F.col("url"))).alias("buckets"), F.col("block").cast("double").alias("label")), "labelled")
+    dense = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda i: F.array_contains("buckets", i).cast("double"))
+    rows = found.select(array_to_vector(dense).alias("features"), "label")
     model = LogisticRegression(regParam=strength, standardization=False).fit(rows)
     return model.coefficients.toArray().tolist(), model.intercept
 
