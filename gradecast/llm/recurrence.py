@@ -76,10 +76,12 @@ def recurring_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], tuple[np
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=8 << 20):
             text, at, slot = anchors(batch.column("text").to_pylist())
+            if not len(text):
+                continue
             place, mark = (batch.column(c).to_numpy()[text] for c in ("place", "mark"))
             order = np.lexsort((place, slot))
             slot, place, mark, at = slot[order] & SHORT, place[order], mark[order], at[order]
-            first = np.flatnonzero(np.concatenate(([True], slot[1:] != slot[:-1]))) if len(slot) else np.zeros(0, np.int64)
+            first = np.flatnonzero(np.concatenate(([True], slot[1:] != slot[:-1])))
             last = np.append(first[1:], len(slot)) - 1
             repeats = place[first] != place[last] if across else last > first
             known = np.repeat(repeats, last - first + 1)
