@@ -42,13 +42,14 @@ from gradecast.operators.prepare import (
     subject_sizes,
     subjects_without_history as history_presence,
 )
+from gradecast.operators import reviews as RV
 from gradecast.operators.ranking import rank_rows
 from gradecast.plans import reports as R
 from gradecast.plans.standardise import Feeds, Run, final_grades, load_feeds, prepare, standardise
 from gradecast.profiles import A_LEVEL, GCSE, PROFILES, Profile, profile_for
 from gradecast.session import table_path
 from gradecast.sources import feeds as FD
-from gradecast.sources.store import AssessmentTable, conform_submissions, latest_per_key, LATEST_COLUMNS
+from gradecast.sources.store import LATEST_COLUMNS, AssessmentTable, conform_submissions, is_folder, latest_per_key
 from gradecast.streaming import assessments as ST
 
 DEFAULT_LEVEL = A_LEVEL.level
@@ -88,7 +89,8 @@ def _matrix(spark, folder, prof: Profile, hist: DataFrame | None = None):
 
 
 def _run(spark, folder, level) -> tuple[Feeds, Run]:
-    feeds = load_feeds(spark, folder)
+    """A full run on the latest submission of each grade."""
+    feeds = load_feeds(spark, folder, _latest_grades(spark, folder))
     return feeds, standardise(feeds, level)
 
 
@@ -100,7 +102,7 @@ def _latest_grades(spark, folder) -> DataFrame:
 # --- feeds and tables -----------------------------------------------------------------
 
 def ingest_results_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Conformed past results, written partitioned by series and read back."""
+    """Conformed past results, written and read back."""
     out = FD.ingest_results_history(spark, folder, table_path(spark, folder, "results_history"))
     return out.select(
         "entry_id", "candidate_id", "centre_no", "spec_code", "cert_code", "level", "grade", "series", "private_flag",
@@ -145,13 +147,10 @@ def map_subjects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_history(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
-    """Usable history of every level, written per level; returns the asked level's table."""
-    out = None
-    for prof in PROFILES.values():
-        written = FD.write_table(_prepared(spark, folder, prof), table_path(spark, folder, f"prepared_history/level={prof.level}"))
-        if prof.level == level:
-            out = written
-    return out.select(*PREPARED_HISTORY_COLUMNS)
+    """Usable history of one level, written and read back."""
+    prof = profile_for(level)
+    written = FD.write_table(_prepared(spark, folder, prof), table_path(spark, folder, f"prepared_history/level={prof.level}"))
+    return written.select(*PREPARED_HISTORY_COLUMNS)
 
 
 def prepare_current_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -588,28 +587,31 @@ def cag_national_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streams -----------------------------------------------------------------------------
 
-def _stream_source(folder: str) -> tuple[str, str]:
-    return folder.rstrip("/"), "centre_grades.parquet"
+def _stream_source(spark: SparkSession, folder: str) -> str | tuple[str, str]:
+    """The submission table: its own folder of part files, or one file of the feed folder."""
+    name = "centre_grades.parquet"
+    path = f"{folder.rstrip('/')}/{name}"
+    return path if is_folder(spark, path) else (folder.rstrip("/"), name)
 
 
 def stream_latest_assessment(spark: SparkSession, folder: str) -> DataFrame:
     """Latest teacher grade per entry, upserted batch by batch from a stream."""
     return ST.stream_latest_assessments(
-        spark, _stream_source(folder), table_path(spark, folder, "stream/latest"), table_path(spark, folder, "stream/latest_progress")
+        spark, _stream_source(spark, folder), table_path(spark, folder, "stream/latest"), table_path(spark, folder, "stream/latest_progress")
     )
 
 
 def stream_submission_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Submissions and distinct candidates per level and day, from a stream."""
     return ST.stream_submission_counts(
-        spark, _stream_source(folder), table_path(spark, folder, "stream/day_partials"), table_path(spark, folder, "stream/day_progress")
+        spark, _stream_source(spark, folder), table_path(spark, folder, "stream/day_partials"), table_path(spark, folder, "stream/day_progress")
     )
 
 
 def stream_cohort_cag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Live counts of latest valid teacher grades per cohort and grade."""
     return ST.stream_cohort_cag_counts(
-        spark, _stream_source(folder), table_path(spark, folder, "stream/cohort_latest"),
+        spark, _stream_source(spark, folder), table_path(spark, folder, "stream/cohort_latest"),
         table_path(spark, folder, "stream/cohort_counts"), table_path(spark, folder, "stream/cohort_progress"),
     )
 
@@ -628,3 +630,39 @@ def centre_grade_shift(spark: SparkSession, folder: str, level: str = DEFAULT_LE
     prof = profile_for(level)
     _, run = _run(spark, folder, prof)
     return AU.centre_grade_shift(run.final, prof)
+
+
+def rank_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Teacher rank orders with missing, tied or skipped ranks."""
+    return RV.rank_order_audit(_latest_grades(spark, folder))
+
+
+def entry_status_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every latest teacher grade once: modelled, private, dropped or set aside, and why."""
+    latest, codes, dlp = _latest_grades(spark, folder), _t(spark, folder, "subject_codes"), _t(spark, folder, "dlp_centres")
+    out = None
+    for prof in PROFILES.values():
+        linked = assessment_link(spark, folder, prof.level)
+        presence, sizes = subjects_without_history(spark, folder, prof.level), min_subject_size(spark, folder, prof.level)
+        part = RV.entry_statuses(latest, linked, codes, presence, sizes, dlp, prof)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def boundary_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark width of each grade band between the national boundaries of every level."""
+    out = None
+    for prof in PROFILES.values():
+        part = RV.boundary_gaps(_run(spark, folder, prof)[1].boundaries, prof)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def grade_stage_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the grades of every level after each stage of a full run; returns what was written."""
+    out = None
+    for prof in PROFILES.values():
+        _, run = _run(spark, folder, prof)
+        part = R.publish_stages(run, table_path(spark, folder, f"reports/level={prof.level}"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -143,8 +143,20 @@ def publish(reports: dict[str, DataFrame], folder: str, profile: Profile) -> Dat
     out = None
     for code, df in reports.items():
         path = f"{folder.rstrip('/')}/{report_file_name(profile.organisation, profile.report_label, code)}"
-        df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(path)
+        df.write.mode("overwrite").option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
         back = df.sparkSession.read.option("header", True).csv(path).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
         row = back.select(F.lit(code).alias("report"), F.lit(path).alias("path"), "n_rows")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def publish_stages(run: Run, folder: str) -> DataFrame:
+    """Write each entry's grade after every stage of a run; returns (report, path, n_rows)."""
+    prof = run.prepared.profile
+    private = run.slotted.where("is_private")
+    stages = {"initial": run.initial, "small": run.small, "independent": private, "final": run.final}
+    graded = {
+        name: rows.select("entry_id", "subject", "centre_no", "cag", "mark", grade_label("imputed", prof.scale).alias("grade"), "status")
+        for name, rows in stages.items()
+    }
+    return publish(graded, folder, prof)

@@ -18,8 +18,9 @@ predictions, marks and boundaries.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.columns import grade_label, grade_points
@@ -32,36 +33,53 @@ from gradecast.session import materialise
 from gradecast.sources.feeds import conform_entries, conform_history, read_table
 
 
-@dataclass(frozen=True)
 class Feeds:
-    """Input tables of a run: conformed history and entries, raw teacher grades and lookups."""
+    """Input tables of a run, opened on first use: conformed history and entries, teacher grades and lookups.
 
-    history: DataFrame
-    entries: DataFrame
-    grades: DataFrame
-    subject_codes: DataFrame
-    renumbers: DataFrame
-    targets: DataFrame
-    dlp: DataFrame
-    large_cohorts: DataFrame
+    A job needs only the tables that it uses to be there. ``grades`` replaces
+    the raw teacher-grade feed, for instance with the latest submissions.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, grades: DataFrame | None = None):
+        self._read = lambda name: read_table(spark, folder, name)
+        self._grades = grades
 
-def load_feeds(spark: SparkSession, folder: str, grades: DataFrame | None = None) -> Feeds:
-    """Read every feed of a run from Parquet files in ``folder``.
+    @cached_property
+    def history(self) -> DataFrame:
+        return conform_history(self._read("results_history"))
 
-    ``grades`` replaces the raw teacher-grade feed, for instance with the
-    latest submission per entry from the assessment table.
-    """
-    return Feeds(
-        history=conform_history(read_table(spark, folder, "results_history")),
-        entries=conform_entries(read_table(spark, folder, "exam_entries")),
-        grades=grades if grades is not None else read_table(spark, folder, "centre_grades"),
-        subject_codes=read_table(spark, folder, "subject_codes"),
-        renumbers=read_table(spark, folder, "centre_renumbers"),
-        targets=read_table(spark, folder, "grade_targets"),
-        dlp=read_table(spark, folder, "dlp_centres"),
-        large_cohorts=read_table(spark, folder, "large_cohorts"),
-    )
+    @cached_property
+    def entries(self) -> DataFrame:
+        return conform_entries(self._read("exam_entries"))
+
+    @cached_property
+    def grades(self) -> DataFrame:
+        return self._grades if self._grades is not None else self._read("centre_grades")
+
+    @cached_property
+    def subject_codes(self) -> DataFrame:
+        return self._read("subject_codes")
+
+    @cached_property
+    def renumbers(self) -> DataFrame:
+        return self._read("centre_renumbers")
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        return self._read("grade_targets")
+
+    @cached_property
+    def dlp(self) -> DataFrame:
+        return self._read("dlp_centres")
+
+    @cached_property
+    def large_cohorts(self) -> DataFrame:
+        return self._read("large_cohorts")
+
+
+def load_feeds(spark: SparkSession, folder: str, grades: DataFrame | None = None) -> Feeds:
+    """Feeds of a run in the Parquet files of ``folder``."""
+    return Feeds(spark, folder, grades)
 
 
 @dataclass
@@ -127,18 +145,26 @@ class Run:
     boundaries: DataFrame
     initial: DataFrame  # grades from boundaries, before adjustments
     small: DataFrame  # after the small-cohort adjustment
+    slotted: DataFrame  # with private candidates slotted in
     final: DataFrame  # after private slotting and, where the profile asks, large cohorts
     set_aside: DataFrame
 
 
-STATUS_ORDER = ("calibrated", "uncalibrated subject", "no boundaries", "no prediction")
+def one_row_per_entry(rows: DataFrame) -> DataFrame:
+    """One row for each entry and subject, however many codes or repeated entry rows link them.
+
+    A match by certification code goes before one by specification code, and
+    among equals the first link counts.
+    """
+    order = Window.partitionBy("entry_id", "subject").orderBy("matched_on", "link_no")
+    return rows.withColumn("_nth", F.row_number().over(order)).where("_nth = 1").drop("_nth")
 
 
 def standardise(feeds: Feeds, profile: Profile | str, min_subject_size: int | None = None) -> Run:
     """Run every stage for one profile and return the named results."""
     profile = profile_for(profile)
     prep = prepare(feeds, profile, min_subject_size)
-    marks = materialise(impute_marks(prep.model_rows, prep.predictions, profile), "marks")
+    marks = materialise(impute_marks(one_row_per_entry(prep.model_rows), prep.predictions, profile), "marks")
     calibration = calibration_population(marks, feeds.targets, profile)
     boundaries = materialise(set_boundaries(calibration, feeds.targets, profile), "boundaries")
     cal = calibrated_subjects(feeds.targets, profile.min_target_matched, (profile.target_label,)).select(
@@ -157,15 +183,18 @@ def standardise(feeds: Feeds, profile: Profile | str, min_subject_size: int | No
     initial = graded.drop("_bpoints", "_bgrade", "_cal")
     small = adjust_small_centres(initial, profile)
     small = small.withColumn("status", F.when(F.col("h") <= F.lit(profile.small_no_weight), F.lit("small cohort")).otherwise(F.col("status")))
-    private = prep.private_rows.withColumn("status", F.lit("private"))
-    final = slot_private_candidates(small, private, profile)
+    # Each adjustment reads its input several times: written once, the plan of the next one stays small.
+    small = materialise(small, "small")
+    private = one_row_per_entry(prep.private_rows).join(small.select("entry_id", "subject"), ["entry_id", "subject"], "left_anti")
+    private = private.withColumn("status", F.lit("private"))
+    final = slotted = materialise(slot_private_candidates(small, private, profile), "slotted")
     if profile.large_centre_step:
         final = adjust_large_centres(final, feeds.large_cohorts, profile)
     final = final.withColumn("final_grade", grade_label("imputed", profile.scale)).withColumn(
         "unadjusted_grade", grade_label("g", profile.scale)
     )
-    aside = set_aside(prep.current, prep.sizes)
-    return Run(prep, marks, calibration, boundaries, initial, small, final, aside)
+    aside = one_row_per_entry(set_aside(prep.current, prep.sizes))
+    return Run(prep, marks, calibration, boundaries, initial, small, slotted, final, aside)
 
 
 FINAL_COLUMNS = (

@@ -8,6 +8,7 @@ selecting by name.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,7 @@ def read_csv_feed(spark: SparkSession, paths: str | Iterable[str], name: str, he
     schema = SCHEMAS[name]
     out = None
     for p in paths:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(p)
+        raw = spark.read.options(header=True, escape='"', multiLine=True).csv(p)
         if header_map:
             raw = raw.withColumnsRenamed({k: v for k, v in header_map.items() if k in raw.columns})
         cols = []
@@ -144,24 +145,21 @@ def conform_entries(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing what a previous run left.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under ``path`` and read it back with its own schema.
 
-    Overwriting makes a rerun after a stop leave the same table and never
-    write a row twice. Returns the table read back from storage.
+    Each call has its own folder, so results of earlier calls stay readable,
+    and a rerun after a stop never adds to what the stopped one left.
     """
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*df.columns)
+    target = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def ingest_results_history(spark: SparkSession, source_folder: str, target_path: str) -> DataFrame:
-    """Read the past-results feed and write the conformed history, partitioned by series."""
+    """Read the past-results feed and write the conformed history."""
     conformed = conform_history(read_table(spark, source_folder, "results_history"))
-    return write_table(conformed, target_path, partition_by=["series"])
+    return write_table(conformed, target_path)
 
 
 def ingest_exam_entries(spark: SparkSession, source_folder: str, target_path: str) -> DataFrame:

@@ -44,6 +44,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, as tables written by Spark are."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def _children(spark: SparkSession, path: str) -> list[str]:
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):

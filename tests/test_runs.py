@@ -28,12 +28,13 @@ def test_predictions_are_ordered_cdfs(run):
 
 def test_no_entry_lost_and_private_only_changes_private(run):
     prof, _, r = run
-    modelled = r.prepared.model_rows.count()
-    private = r.prepared.private_rows.count()
+    key = ["entry_id", "subject"]
+    modelled = r.prepared.model_rows.select(*key).distinct()
+    private = r.prepared.private_rows.select(*key).distinct().join(modelled, key, "left_anti").count()
+    modelled = modelled.count()
     assert r.marks.count() == modelled
     assert r.small.count() == modelled
     assert r.final.count() == modelled + private
-    key = ["entry_id", "matched_on", "link_no"]
     assert r.final.groupBy(*key).count().where("count > 1").count() == 0
     joined = r.small.select(*key, F.col("imputed").alias("before")).join(
         r.final.where(~F.col("is_private")).select(*key, "imputed"), key
@@ -109,8 +110,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     try:
         for parts in ("3", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            feeds = load_feeds(spark, folder)
-            shuffled = feeds.__class__(**{**feeds.__dict__, "grades": feeds.grades.repartition(int(parts))})
+            shuffled = load_feeds(spark, folder, load_feeds(spark, folder).grades.repartition(int(parts)))
             out = final_grades(standardise(shuffled, GCSE, min_subject_size=10))
             results.append(sorted(tuple(r) for r in out.select("entry_id", "matched_on", "link_no", "mark", "final_grade", "status").collect()))
     finally:
