@@ -8,6 +8,7 @@ selecting by name.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 
@@ -17,6 +18,9 @@ from pyspark.sql import types as T
 
 from gradecast.functions.columns import normalise_centre_no
 
+log = logging.getLogger(__name__)
+REPORTED_CELLS = 1000
+
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 
 
@@ -93,6 +97,25 @@ def read_csv_feed(spark: SparkSession, paths: str | Iterable[str], name: str, he
     return out
 
 
+def unreadable_numbers(spark: SparkSession, paths: Iterable[str], name: str) -> DataFrame:
+    """Cells of headed CSV files that should be numbers and are not: (column_name, text, n).
+
+    ``read_csv_feed`` gives null for them, as it does for NA and blank cells.
+    """
+    out = None
+    for path in paths:
+        raw = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
+        numbers = [f for f in SCHEMAS[name].fields if f.name in raw.columns and not isinstance(f.dataType, T.StringType)]
+        cells = []
+        for f in numbers:
+            text = F.nullif(F.nullif(F.trim(f.name), F.lit("NA")), F.lit(""))
+            bad = text.isNotNull() & text.try_cast(f.dataType).isNull()
+            cells.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("text"))))
+        part = raw.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.*")
+        out = part if out is None else out.unionByName(part)
+    return out.groupBy("column_name", "text").agg(F.count(F.lit(1)).alias("n"))
+
+
 def conform_history(raw: DataFrame) -> DataFrame:
     """Conformed past results: normalised centres, grade aliases, KS2 sentinel as null.
 
@@ -166,3 +189,15 @@ def ingest_exam_entries(spark: SparkSession, source_folder: str, target_path: st
     """Read this year's entry feed and write the conformed entries table."""
     conformed = conform_entries(read_table(spark, source_folder, "exam_entries"))
     return write_table(conformed, target_path)
+
+
+def ingest_history_files(spark: SparkSession, paths: Iterable[str], target_path: str) -> DataFrame:
+    """Stack past results from headed CSV files into the conformed history table.
+
+    Columns are bound by name, so files may order them differently. Number
+    cells that cannot be read are logged with their column and text.
+    """
+    paths = list(paths)
+    for cell in unreadable_numbers(spark, paths, "results_history").orderBy(F.desc("n"), "column_name", "text").limit(REPORTED_CELLS).collect():
+        log.warning("%s: %r is not a number (%s cells)", cell["column_name"], cell["text"], cell["n"])
+    return write_table(conform_history(read_csv_feed(spark, paths, "results_history")), target_path)

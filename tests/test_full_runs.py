@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradecast.plans import catalogue as C
 from gradecast.plans.standardise import final_grades
-from gradecast.sources.feeds import read_csv_feed, write_table
+from gradecast.sources.feeds import read_csv_feed, unreadable_numbers, write_table
 
 
 @pytest.fixture(scope="module", params=["A level", "AS", "GCSE"])
@@ -54,3 +54,9 @@ def test_quoted_cells_stay_whole(spark, tmp_path):
     path.write_text('entry_id,candidate_id,centre_no,age,grade\n1,"K ""x"", y",0012,17,NA\n2,"two\nlines",,NA,\n')
     rows = read_csv_feed(spark, str(path), "results_history").orderBy("entry_id").select("candidate_id", "centre_no", "age", "grade").collect()
     assert [tuple(r) for r in rows] == [('K "x", y', "0012", 17, None), ("two\nlines", "", None, "")]
+
+
+def test_unreadable_numbers_are_reported(spark, tmp_path):
+    path = tmp_path / "history.csv"
+    path.write_text("entry_id,age,grade\n1,seventeen,A\n2,NA,B\n3,,C\n4,17,seventeen\n")
+    assert [tuple(r) for r in unreadable_numbers(spark, [str(path)], "results_history").collect()] == [("age", "seventeen", 1)]
