@@ -35,11 +35,16 @@ def invalid_grade_counts(history_raw: DataFrame, grades_raw: DataFrame) -> DataF
     return both.groupBy("source", "level", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
+def is_late(close: dt.datetime = SUBMISSION_CLOSE) -> F.Column:
+    """True for submissions at or after the close (UTC)."""
+    epoch = int(close.replace(tzinfo=dt.timezone.utc).timestamp())
+    return F.col("submitted_at") >= F.timestamp_seconds(F.lit(epoch))
+
+
 def submission_lateness(grades_raw: DataFrame, close: dt.datetime = SUBMISSION_CLOSE) -> DataFrame:
     """Per centre: submissions, those at or after the close, and the first and last times."""
     g = grades_raw.withColumn("centre_no", normalise_centre_no("centre_no"))
-    epoch = int(close.replace(tzinfo=dt.timezone.utc).timestamp())
-    late = F.col("submitted_at") >= F.timestamp_seconds(F.lit(epoch))
+    late = is_late(close)
     return g.groupBy("centre_no").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(late).cast("bigint").alias("n_late"),

@@ -82,31 +82,22 @@ def link_assessments(grades: DataFrame, entries: DataFrame) -> DataFrame:
     code. A grade matching several entry rows gives one row each; a grade
     with no entry stays once with a null tier and null entry columns.
 
-    One left join on (candidate, centre) carries both codes as a residual
-    condition, so the link is a single shuffle on a fine-grained key; the
-    best tier per grade is then kept by a window over each grade's few rows.
+    Each grade looks up its two codes as two rows of one equi-join on
+    (candidate, centre, code), so an id shared by many candidates does not
+    compare all its grades with all its entries. A window over each grade's
+    few rows then keeps the best tier.
     """
-    g = grades.alias("g")
-    e = entries.select("candidate_id", "centre_no", *ENTRY_COLUMNS).alias("e")
-    cond = (
-        (F.col("g.candidate_id") == F.col("e.candidate_id"))
-        & (F.col("g.centre_no") == F.col("e.centre_no"))
-        & ((F.col("e.entry_code") == F.col("g.cert_code")) | (F.col("e.entry_code") == F.col("g.spec_code")))
-    )
-    joined = g.join(e, cond, "left")
-    tier = (
-        F.when(F.col("e.entry_code") == F.col("g.cert_code"), F.lit(1))
-        .when(F.col("e.entry_code") == F.col("g.spec_code"), F.lit(2))
-        .otherwise(F.lit(None).cast("int"))
-    )
-    grade_cols = [F.col(f"g.{c}").alias(c) for c in grades.columns]
-    entry_cols = [F.col(f"e.{c}").alias(c) for c in ENTRY_COLUMNS]
-    rows = joined.select(*grade_cols, tier.alias("link_tier"), *entry_cols)
-    per_grade = Window.partitionBy("entry_id", "candidate_id", "centre_no", "cert_code", "spec_code")
-    best = F.min("link_tier").over(per_grade)
-    return rows.withColumn("_best", best).where(
-        F.col("_best").isNull() | (F.col("link_tier") == F.col("_best"))
-    ).drop("_best")
+    code = F.posexplode(F.array("cert_code", "spec_code")).alias("_code_no", "_code")
+    g = grades.select("*", code).withColumnsRenamed({"candidate_id": "_cand", "centre_no": "_centre"})
+    e = entries.select("candidate_id", "centre_no", *ENTRY_COLUMNS)
+    same = (g["_cand"] == e["candidate_id"]) & (g["_centre"] == e["centre_no"]) & (g["_code"] == e["entry_code"])
+    rows = g.join(e, same, "left").withColumn("link_tier", F.when(F.col("entry_code").isNotNull(), F.col("_code_no") + 1))
+    per_grade = Window.partitionBy("entry_id", "_cand", "_centre", "cert_code", "spec_code")
+    rows = rows.withColumn("_best", F.min("link_tier").over(per_grade))
+    unlinked = F.col("_best").isNull() & (F.col("_code_no") == 0)
+    rows = rows.where(unlinked | (F.col("link_tier") == F.col("_best"))).drop("candidate_id", "centre_no")
+    rows = rows.withColumnsRenamed({"_cand": "candidate_id", "_centre": "centre_no"})
+    return rows.select(*grades.columns, "link_tier", *ENTRY_COLUMNS)
 
 
 def grades_for_link(grades_raw: DataFrame, level: str | None) -> DataFrame:

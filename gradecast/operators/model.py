@@ -26,8 +26,10 @@ from gradecast.functions.columns import (
     running_max_best_first,
     taper_weight,
 )
+from gradecast.operators.prepare import one_score_per_candidate
 from gradecast.operators.ranking import values_at_ranks
 from gradecast.profiles import Profile
+from gradecast.session import materialise
 
 COHORT = ["subject", "centre_no"]
 CUT_NUMBERS = list(range(11))
@@ -300,6 +302,35 @@ def predict_centres(weights: DataFrame, history: DataFrame, hist_expected: DataF
     )
 
 
+def predict_cohorts(rows: DataFrame, cuts, matrix: DataFrame, history: DataFrame, hist_expected: DataFrame, profile: Profile) -> DataFrame:
+    """``predict_centres`` for the cohorts of ``rows``, from national and centre history."""
+    current = current_from_counts(cohort_decile_counts(rows, cuts, profile, grade_col=None), matrix, profile)
+    return predict_centres(weights_from_counts(current, history, profile), history, hist_expected, current, profile)
+
+
+def backtest(history: DataFrame, cut_rows: DataFrame, series: str, profile: Profile) -> DataFrame:
+    """Predict each cohort's grades in one past series from earlier ones, beside what it got.
+
+    ``history`` is a level's usable history and ``cut_rows`` the rows that
+    train its decile cuts; rows of ``series`` count only as the cohorts to
+    predict. One row per cohort and grade: ``n_test``, ``n_past``, ``actual``
+    and ``pred`` (null without past rows).
+    """
+    earlier = ~F.col("series").eqNullSafe(F.lit(series))
+    cuts = inner_cuts(hazen_cuts(one_score_per_candidate(cut_rows.where(earlier), profile), profile.level))
+    test, past = history.where(F.col("series") == F.lit(series)), history.where(earlier)
+    matrix = materialise(matrix_wide(past, cuts, profile), "matrix")
+    counts = materialise(cohort_decile_counts(past, cuts, profile), "history_counts")
+    pred = predict_cohorts(test, cuts, matrix, history_from_counts(counts, profile), expected_from_counts(counts, matrix, profile, "p"), profile)
+    pred = pred.join(centre_history(test, profile).select(*COHORT, *cdf_names("c", profile.scale)), COHORT)
+    pts = profile.scale.points_best_first()
+    grades = F.inline(F.array(*[
+        F.struct(F.lit(profile.scale.label(p)).alias("grade"), F.col(f"c{p}").alias("actual"), F.col(f"pred{p}").alias("pred")) for p in pts
+    ]))
+    long = pred.select(F.lit(profile.level).alias("level"), *COHORT, F.col("n_current").alias("n_test"), F.col("n_history").alias("n_past"), grades)
+    return long.select("level", *COHORT, "grade", "n_test", "n_past", "actual", "pred")
+
+
 def predictions_long(pred: DataFrame, profile: Profile) -> DataFrame:
     """One row per cohort and grade: r, raw, pred and h."""
     pts = profile.scale.points_best_first()

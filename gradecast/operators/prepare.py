@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gradecast.functions.columns import grade_points, is_matched, normalise_centre_no, series_year
+from gradecast.functions.columns import grade_points, is_matched, series_year
 from gradecast.operators.centres import entry_role, remap_centres, with_dlp_flag
 from gradecast.operators.linking import ENTRY_COLUMNS, grades_for_link, link_assessments, map_subjects
 from gradecast.profiles import Profile
@@ -55,10 +55,6 @@ def prepare_history(
     return kept.select(*PREPARED_HISTORY_COLUMNS)
 
 
-def model_score_column(profile: Profile) -> str:
-    return profile.model_score
-
-
 def one_score_per_candidate(history_for_cuts: DataFrame, profile: Profile) -> DataFrame:
     """Each matched candidate's score from its newest series, then smallest entry id.
 
@@ -168,10 +164,3 @@ def set_aside(current: DataFrame, sizes: DataFrame) -> DataFrame:
     joined = current.where(F.col("role") != "dropped").join(F.broadcast(flags), "subject", "left")
     reason = F.when(F.col("kept").isNull(), F.lit("no history")).when(~F.col("kept"), F.lit("small subject"))
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("kept")
-
-
-ROW_KEY = ("entry_id", "matched_on", "link_no")
-
-
-def normalised_grades(grades_raw: DataFrame) -> DataFrame:
-    return grades_raw.withColumn("centre_no", normalise_centre_no("centre_no"))

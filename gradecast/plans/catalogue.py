@@ -45,11 +45,11 @@ from gradecast.operators.prepare import (
 from gradecast.operators import reviews as RV
 from gradecast.operators.ranking import rank_rows
 from gradecast.plans import reports as R
-from gradecast.plans.standardise import Feeds, Run, final_grades, load_feeds, prepare, standardise
+from gradecast.plans.standardise import Feeds, Prepared, Run, final_grades, history_rows, load_feeds, prepare, regrade, standardise
 from gradecast.profiles import A_LEVEL, GCSE, PROFILES, Profile, profile_for
 from gradecast.session import table_path
 from gradecast.sources import feeds as FD
-from gradecast.sources.store import LATEST_COLUMNS, AssessmentTable, conform_submissions, is_folder, latest_per_key
+from gradecast.sources.store import AssessmentTable, conform_submissions, is_folder, latest_per_key
 from gradecast.streaming import assessments as ST
 
 DEFAULT_LEVEL = A_LEVEL.level
@@ -94,9 +94,15 @@ def _run(spark, folder, level) -> tuple[Feeds, Run]:
     return feeds, standardise(feeds, level)
 
 
+def _prepare(spark, folder, level) -> tuple[Feeds, Prepared]:
+    """The first stages of a full run: history, current rows and predictions."""
+    feeds = load_feeds(spark, folder, _latest_grades(spark, folder))
+    return feeds, prepare(feeds, level)
+
+
 def _latest_grades(spark, folder) -> DataFrame:
     """Latest submission per key, computed directly from the feed."""
-    return latest_per_key(conform_submissions(_t(spark, folder, "centre_grades")).select(*LATEST_COLUMNS))
+    return latest_per_key(conform_submissions(_t(spark, folder, "centre_grades")))
 
 
 # --- feeds and tables -----------------------------------------------------------------
@@ -345,8 +351,7 @@ def predict_centres(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL
 
 def report_matrix(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
     """The matrix report: shares in percent to 4 dp, one column per grade."""
-    _, run = _run(spark, folder, level)
-    return R.report_matrix(run)
+    return R.report_matrix(_prepare(spark, folder, level)[1])
 
 
 # --- ranks, marks, boundaries -------------------------------------------------------
@@ -519,13 +524,14 @@ def standardise_gcse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_centre_history(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
-    _, run = _run(spark, folder, level)
-    return R.report_centre_history(run)
+    """Historical cohorts with labels, counts and actual shares, one column per grade."""
+    return R.report_centre_history(_prepare(spark, folder, level)[1])
 
 
 def report_centre_prediction(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
-    feeds, run = _run(spark, folder, level)
-    return R.report_centre_prediction(run, feeds.entries)
+    """Current cohorts with labels, counts and predicted shares, one column per grade."""
+    feeds, prep = _prepare(spark, folder, level)
+    return R.report_centre_prediction(prep, feeds.entries)
 
 
 def report_marks(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
@@ -549,9 +555,9 @@ def publish_reports(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL
     feeds, run = _run(spark, folder, prof)
     reports = {
         "D24": R.report_prior_cuts([(prof, run.prepared.cuts)]),
-        "D25": R.report_matrix(run),
-        "D4": R.report_centre_history(run),
-        "D6": R.report_centre_prediction(run, feeds.entries),
+        "D25": R.report_matrix(run.prepared),
+        "D4": R.report_centre_history(run.prepared),
+        "D6": R.report_centre_prediction(run.prepared, feeds.entries),
         "D11a": R.report_marks(run),
         "D12a": R.report_boundaries(run),
         "D17": R.report_final_grades(run),
@@ -611,8 +617,15 @@ def stream_submission_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_cohort_cag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Live counts of latest valid teacher grades per cohort and grade."""
     return ST.stream_cohort_cag_counts(
-        spark, _stream_source(spark, folder), table_path(spark, folder, "stream/cohort_latest"),
-        table_path(spark, folder, "stream/cohort_counts"), table_path(spark, folder, "stream/cohort_progress"),
+        spark, _stream_source(spark, folder), table_path(spark, folder, "stream/cohort_latest"), table_path(spark, folder, "stream/cohort_progress")
+    )
+
+
+def stream_missing_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries per level and centre that still lack a teacher grade, from a stream of grades."""
+    return ST.stream_missing_grades(
+        spark, _stream_source(spark, folder), _entries(spark, folder), table_path(spark, folder, "stream/graded_entries"),
+        table_path(spark, folder, "stream/graded_progress"),
     )
 
 
@@ -666,3 +679,22 @@ def grade_stage_snapshots(spark: SparkSession, folder: str) -> DataFrame:
         part = R.publish_stages(run, table_path(spark, folder, f"reports/level={prof.level}"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def regrade_corrected_cohorts(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -> DataFrame:
+    """A full run on the grades in by the close, then late and corrected grades: only their cohorts are graded again."""
+    grades = conform_submissions(_t(spark, folder, "centre_grades"))
+    in_time, latest = latest_per_key(grades.where(~AU.is_late())), latest_per_key(grades)
+    run = standardise(load_feeds(spark, folder, in_time), level)
+    before, now = in_time.select("entry_id"), latest.select("entry_id")
+    corrected = now.join(before, "entry_id", "left_anti").unionByName(before.join(now, "entry_id", "left_anti"))
+    return regrade(run, load_feeds(spark, folder, latest), corrected)
+
+
+def backtest_centre_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each level's newest past series predicted from the earlier ones, beside the actual results."""
+    out = None
+    for prof in PROFILES.values():
+        part = M.backtest(*history_rows(load_feeds(spark, folder), prof), prof.history_series[-1], prof)
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -11,20 +11,9 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.columns import grade_label, round_half_away
 from gradecast.operators.centres import centre_type_lookup
-from gradecast.plans.standardise import Run
+from gradecast.plans.standardise import Prepared, Run
 from gradecast.profiles import Profile
 
-# Report codes and what each holds.
-REPORT_CODES = {
-    "D24": "prior-attainment cuts",
-    "D25": "prediction matrix",
-    "D4": "centre history",
-    "D6": "centre prediction",
-    "D11a": "marks",
-    "D12a": "boundaries",
-    "D17": "final grades",
-}
-
 
 def grade_name(label: str) -> str:
     """Column-safe grade name: "A*" -> "AStar"."""
@@ -35,9 +24,9 @@ def _pct(col: str, digits: int) -> F.Column:
     return round_half_away(F.col(col) * F.lit(100.0), digits)
 
 
-def qual_types(run: Run) -> DataFrame:
+def qual_types(prep: Prepared) -> DataFrame:
     """One qualification type per subject (the first in text order)."""
-    return run.prepared.current.groupBy("subject").agg(F.min("qual_type").alias("Type"))
+    return prep.current.groupBy("subject").agg(F.min("qual_type").alias("Type"))
 
 
 def report_prior_cuts(cuts_by_level: list[tuple[Profile, DataFrame]]) -> DataFrame:
@@ -51,12 +40,12 @@ def report_prior_cuts(cuts_by_level: list[tuple[Profile, DataFrame]]) -> DataFra
     return out
 
 
-def report_matrix(run: Run) -> DataFrame:
+def report_matrix(prep: Prepared) -> DataFrame:
     """The matrix with qualification type, subject-wide matched count and shares in percent to 4 dp."""
-    prof = run.prepared.profile
-    m = run.prepared.matrix
+    prof = prep.profile
+    m = prep.matrix
     total = m.groupBy("subject").agg(F.sum("n").alias("_total"))
-    x = m.join(total, "subject").join(F.broadcast(qual_types(run)), "subject", "left")
+    x = m.join(total, "subject").join(F.broadcast(qual_types(prep)), "subject", "left")
     pts = [p for p in prof.scale.points_best_first() if p > 0]
     return x.select(
         F.lit(prof.report_label).alias("QualificationLevel"), "Type", F.col("subject").alias("SubjectGroup"),
@@ -65,10 +54,10 @@ def report_matrix(run: Run) -> DataFrame:
     )
 
 
-def report_centre_history(run: Run) -> DataFrame:
+def report_centre_history(prep: Prepared) -> DataFrame:
     """Historical cohorts: labels, counts and actual shares in percent to 2 dp."""
-    prof = run.prepared.profile
-    h = run.prepared.centre_history.join(F.broadcast(qual_types(run)), "subject", "left")
+    prof = prep.profile
+    h = prep.centre_history.join(F.broadcast(qual_types(prep)), "subject", "left")
     pts = [p for p in prof.scale.points_best_first() if p > 0]
     return h.select(
         F.lit(prof.report_label).alias("QualificationLevel"), "Type", F.lit(prof.organisation).alias("AwardingOrganisation"),
@@ -79,11 +68,11 @@ def report_centre_history(run: Run) -> DataFrame:
     )
 
 
-def report_centre_prediction(run: Run, entries: DataFrame) -> DataFrame:
+def report_centre_prediction(prep: Prepared, entries: DataFrame) -> DataFrame:
     """Current cohorts: labels, centre type, counts and predicted shares in percent to 2 dp."""
-    prof = run.prepared.profile
+    prof = prep.profile
     ct = centre_type_lookup(entries).select(F.col("centre_no"), F.col("centre_type").alias("CentreType"))
-    p = run.prepared.predictions.join(ct, "centre_no", "left").join(F.broadcast(qual_types(run)), "subject", "left")
+    p = prep.predictions.join(ct, "centre_no", "left").join(F.broadcast(qual_types(prep)), "subject", "left")
     pts = [q for q in prof.scale.points_best_first() if q > 0]
     return p.select(
         F.lit(prof.report_label).alias("QualificationLevel"), "Type", F.lit(prof.organisation).alias("AwardingOrganisation"),

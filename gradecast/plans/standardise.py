@@ -99,20 +99,23 @@ class Prepared:
     sizes: DataFrame
     model_rows: DataFrame
     private_rows: DataFrame
-    current_expected: DataFrame
-    weights: DataFrame
     predictions: DataFrame
 
 
-def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None = None) -> Prepared:
-    """Prepare feeds and predict every current cohort's CDF."""
-    profile = profile_for(profile)
+def history_rows(feeds: Feeds, profile: Profile) -> tuple[DataFrame, DataFrame]:
+    """A level's usable history, and the rows that train its decile cuts; both read one written table."""
     base = prepare_history(feeds.history, feeds.renumbers, feeds.subject_codes, feeds.dlp, profile, apply_grade_rules=False)
     base = materialise(base, "history")
     graded = base.where(grade_points("grade", profile.scale).isNotNull()).where(
         ~F.coalesce(F.col("subject").isin(*profile.excluded_subjects), F.lit(False))
     )
-    cut_rows = base if profile.cuts_before_grade_rules else graded
+    return graded, base if profile.cuts_before_grade_rules else graded
+
+
+def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None = None) -> Prepared:
+    """Prepare feeds and predict every current cohort's CDF."""
+    profile = profile_for(profile)
+    graded, cut_rows = history_rows(feeds, profile)
     scores = one_score_per_candidate(cut_rows, profile)
     cuts = M.hazen_cuts(scores, profile.level)
     inner = M.inner_cuts(cuts)
@@ -125,13 +128,9 @@ def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None =
     kept = kept_current(current, sizes)
     model_rows = kept.where(F.col("role") == "modelled")
     private_rows = kept.where(F.col("role") == "private")
-    cur_counts = M.cohort_decile_counts(model_rows, inner, profile, grade_col=None)
-    cur_exp = M.current_from_counts(cur_counts, matrix, profile)
-    weights = M.weights_from_counts(cur_exp, hist, profile)
-    pred = materialise(M.predict_centres(weights, hist, hist_exp, cur_exp, profile), "predictions")
+    pred = materialise(M.predict_cohorts(model_rows, inner, matrix, hist, hist_exp, profile), "predictions")
     return Prepared(
-        profile, graded, cut_rows, scores, cuts, inner, matrix, hist, hist_exp, current, sizes, model_rows,
-        private_rows, cur_exp, weights, pred,
+        profile, graded, cut_rows, scores, cuts, inner, matrix, hist, hist_exp, current, sizes, model_rows, private_rows, pred
     )
 
 
@@ -167,6 +166,18 @@ def standardise(feeds: Feeds, profile: Profile | str, min_subject_size: int | No
     marks = materialise(impute_marks(one_row_per_entry(prep.model_rows), prep.predictions, profile), "marks")
     calibration = calibration_population(marks, feeds.targets, profile)
     boundaries = materialise(set_boundaries(calibration, feeds.targets, profile), "boundaries")
+    initial, small, slotted, final = grade_stages(marks, prep.private_rows, boundaries, feeds, profile)
+    aside = one_row_per_entry(set_aside(prep.current, prep.sizes))
+    return Run(prep, marks, calibration, boundaries, initial, small, slotted, final, aside)
+
+
+def grade_stages(
+    marks: DataFrame, private_rows: DataFrame, boundaries: DataFrame, feeds: Feeds, profile: Profile
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Grades by the national boundaries, then after small cohorts, private candidates and large cohorts.
+
+    Each cohort's grades depend only on its own rows and the boundaries.
+    """
     cal = calibrated_subjects(feeds.targets, profile.min_target_matched, (profile.target_label,)).select(
         "subject", F.col("calibrated").alias("_cal")
     )
@@ -185,7 +196,7 @@ def standardise(feeds: Feeds, profile: Profile | str, min_subject_size: int | No
     small = small.withColumn("status", F.when(F.col("h") <= F.lit(profile.small_no_weight), F.lit("small cohort")).otherwise(F.col("status")))
     # Each adjustment reads its input several times: written once, the plan of the next one stays small.
     small = materialise(small, "small")
-    private = one_row_per_entry(prep.private_rows).join(small.select("entry_id", "subject"), ["entry_id", "subject"], "left_anti")
+    private = one_row_per_entry(private_rows).join(small.select("entry_id", "subject"), ["entry_id", "subject"], "left_anti")
     private = private.withColumn("status", F.lit("private"))
     final = slotted = materialise(slot_private_candidates(small, private, profile), "slotted")
     if profile.large_centre_step:
@@ -193,8 +204,34 @@ def standardise(feeds: Feeds, profile: Profile | str, min_subject_size: int | No
     final = final.withColumn("final_grade", grade_label("imputed", profile.scale)).withColumn(
         "unadjusted_grade", grade_label("g", profile.scale)
     )
-    aside = one_row_per_entry(set_aside(prep.current, prep.sizes))
-    return Run(prep, marks, calibration, boundaries, initial, small, slotted, final, aside)
+    return initial, small, slotted, final
+
+
+COHORT = ["subject", "centre_no"]
+
+
+def regrade(run: Run, feeds: Feeds, corrected: DataFrame) -> DataFrame:
+    """Grade again the cohorts touched by corrections, against the boundaries of ``run``.
+
+    ``feeds.grades`` holds the latest teacher grades now; ``corrected`` has
+    the ``entry_id`` of every submission that is new since the run or has
+    been replaced. Touched cohorts are predicted, ranked and graded anew from
+    the run's history; subjects set aside then stay aside. Returns the run's
+    final grades with those of touched cohorts replaced, and ``regraded``.
+    """
+    prep, profile = run.prepared, run.prepared.profile
+    current = materialise(current_rows(feeds.grades, feeds.entries, feeds.subject_codes, feeds.dlp, profile), "corrected")
+    rows = current.select("entry_id", *COHORT).unionByName(prep.current.select("entry_id", *COHORT))
+    touched = materialise(rows.join(corrected.select("entry_id"), "entry_id", "left_semi").select(*COHORT).distinct(), "touched")
+    kept = kept_current(current, prep.sizes).join(touched, COHORT, "left_semi")
+    model_rows = kept.where(F.col("role") == "modelled")
+    pred = M.predict_cohorts(model_rows, prep.inner, prep.matrix, prep.centre_history, prep.history_expected, profile)
+    marks = materialise(impute_marks(one_row_per_entry(model_rows), materialise(pred, "predictions"), profile), "marks")
+    final = grade_stages(marks, kept.where(F.col("role") == "private"), run.boundaries, feeds, profile)[-1]
+    unchanged = run.final.join(touched, COHORT, "left_anti")
+    return final.select(*FINAL_COLUMNS, F.lit(True).alias("regraded")).unionByName(
+        unchanged.select(*FINAL_COLUMNS, F.lit(False).alias("regraded"))
+    )
 
 
 FINAL_COLUMNS = (

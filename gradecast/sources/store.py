@@ -1,21 +1,16 @@
-"""Upserted tables on plain Parquet: the latest teacher grade per entry.
-
-An upsert never rewrites a version in place. Each merge writes a complete
-new version into a fresh folder ``v=<N>-<attempt>``; Spark's commit marks a
-finished write with ``_SUCCESS``, and readers take the highest finished
-version. A merge stopped half-way leaves an unfinished folder that nobody
-reads, so re-running it gives the same table and never writes a row twice.
-
-Each version holds ``latest`` (one row per submission key) and ``seen``
-(the submission ids already merged). Merging a batch first drops rows
-already seen, which makes merges idempotent and independent of order and
-batching: the latest row per key is a maximum, and counts only ever add
-rows that were not counted before.
+"""Teacher-grade submissions on plain Parquet, appended batch by batch.
+
+A merge writes only its own batch, into a fresh folder; Spark's commit marks
+a finished write with ``_SUCCESS``, and readers skip folders without it. A
+merge stopped half-way therefore changes nothing, and running it again gives
+the same table. The latest submission of each key is worked out when the
+table is read, from distinct submission ids, so the order and the batching
+of merges never matter. ``compact`` gathers many small batches into one
+folder that readers use in their place.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +25,6 @@ LATEST_COLUMNS = (
     "entry_id", "candidate_id", "centre_no", "cert_code", "spec_code", "qualification_level", "cag",
     "centre_rank", "submitted_at", "n_submissions",
 )
-_VERSION = re.compile(r"^v=(\d+)-([0-9a-f]+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,116 +57,103 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Reduce submissions to one row per key: the latest time, then the larger entry id.
+    """Reduce conformed submissions to one row per key: the latest time, then the larger entry id.
 
-    Keys compare nulls as equal (grouping does). ``n_submissions`` adds up.
-    The reduction is an aggregate, so Spark combines map-side first.
+    Keys compare nulls as equal (grouping does). ``n_submissions`` counts
+    distinct entry ids, so a row that is there twice counts once. Both are
+    aggregates, which Spark combines map-side first.
     """
-    payload = F.struct(*[F.col(c) for c in ("entry_id", "cag", "centre_rank", "submitted_at")])
-    order = F.struct(F.col("submitted_at"), F.col("entry_id"))
-    agg = rows.groupBy(*SUBMISSION_KEY).agg(
-        F.max_by(payload, order).alias("_r"), F.sum("n_submissions").cast("bigint").alias("n_submissions")
-    )
-    return agg.select(
-        "_r.entry_id", *SUBMISSION_KEY, "_r.cag", "_r.centre_rank", "_r.submitted_at", "n_submissions"
-    ).select(*LATEST_COLUMNS)
+    newest = F.max(F.struct("submitted_at", "entry_id", "cag", "centre_rank"))
+    agg = rows.groupBy(*SUBMISSION_KEY).agg(newest.alias("_r"), F.count_distinct("entry_id").cast("bigint").alias("n_submissions"))
+    return agg.select("_r.*", *SUBMISSION_KEY, "n_submissions").select(*LATEST_COLUMNS)
 
 
 def conform_submissions(batch: DataFrame) -> DataFrame:
-    """Teacher-grade rows with normalised centres and a submission count of 1."""
-    cols = [c.name for c in SCHEMAS["centre_grades"].fields]
-    return batch.select(*cols).withColumn("centre_no", normalise_centre_no("centre_no")).withColumn(
-        "n_submissions", F.lit(1).cast("bigint")
-    )
+    """Teacher-grade rows in the feed's columns, with normalised centres."""
+    return batch.select(*SCHEMAS["centre_grades"].names).withColumn("centre_no", normalise_centre_no("centre_no"))
 
 
 class AssessmentTable:
-    """The latest teacher grade per submission key, kept by versioned upserts."""
+    """The latest teacher grade per submission key, kept by appending batches of submissions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[tuple[int, str]]:
-        out = []
-        for name in _children(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m and committed(self.spark, f"{self.path}/{name}/latest") and committed(self.spark, f"{self.path}/{name}/seen"):
-                out.append((int(m.group(1)), name))
-        return sorted(out)
+    def _compacted(self) -> str | None:
+        """The newest finished compaction; its list of batches is written last."""
+        found = [c for c in _children(self.spark, f"{self.path}/compacted") if committed(self.spark, f"{self.path}/compacted/{c}/batches")]
+        return f"{self.path}/compacted/{max(found)}" if found else None
+
+    def _parts(self) -> list[str]:
+        """Folders that together hold every merged submission."""
+        base, covered = self._compacted(), set()
+        if base:
+            covered = {r.name for r in self.spark.read.schema("name string").parquet(f"{base}/batches").collect()}
+        batches = finished_writes(self.spark, f"{self.path}/batches")
+        return ([f"{base}/rows"] if base else []) + [path for name, path in batches.items() if name not in covered]
+
+    def submissions(self) -> DataFrame:
+        """Every merged submission; a row merged again may be there twice."""
+        parts = self._parts()
+        if not parts:
+            return self.spark.createDataFrame([], SCHEMAS["centre_grades"])
+        return self.spark.read.schema(SCHEMAS["centre_grades"]).parquet(*parts)
 
-    def version(self) -> int:
-        """Number of the newest finished version; 0 for an empty table."""
-        v = self._versions()
-        return v[-1][0] if v else 0
+    def read(self) -> DataFrame:
+        """The latest submission of each key."""
+        return latest_per_key(self.submissions())
 
-    def _folder(self) -> str | None:
-        v = self._versions()
-        return f"{self.path}/{v[-1][1]}" if v else None
+    def merge(self, batch: DataFrame, name: str | None = None) -> None:
+        """Append a batch of raw teacher-grade rows.
 
-    def read(self) -> DataFrame:
-        """The newest finished version of the table."""
-        folder = self._folder()
-        if folder is None:
-            schema = T.StructType([f for f in SCHEMAS["centre_grades"].fields] + [T.StructField("n_submissions", T.LongType())])
-            return self.spark.createDataFrame([], schema).select(*LATEST_COLUMNS)
-        return self.spark.read.parquet(f"{folder}/latest").select(*LATEST_COLUMNS)
-
-    def _seen(self) -> DataFrame | None:
-        folder = self._folder()
-        return None if folder is None else self.spark.read.parquet(f"{folder}/seen")
-
-    def merge(self, batch: DataFrame) -> int:
-        """Upsert a batch of raw teacher-grade rows; returns the new version number.
-
-        Rows whose entry id was merged before are ignored, so merging the same
-        rows twice changes nothing.
+        A batch with a ``name`` is written once, however often it is merged.
+        Without one, only rows with an entry id new to the table are written.
         """
-        new = conform_submissions(batch).dropDuplicates(["entry_id"])
-        seen = self._seen()
-        if seen is not None:
-            new = new.join(seen, "entry_id", "left_anti")
-            if new.isEmpty():
-                return self.version()
-        current = self.read()
-        merged = latest_per_key(current.unionByName(new.select(*LATEST_COLUMNS)))
-        ids = new.select("entry_id") if seen is None else seen.unionByName(new.select("entry_id"))
-        number = self.version() + 1
-        folder = f"{self.path}/v={number}-{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(f"{folder}/latest")
-        ids.write.parquet(f"{folder}/seen")
-        return number
-
-
-def merge_assessments(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the assessment table at ``table_path`` and return the table."""
-    table = AssessmentTable(spark, table_path)
-    table.merge(batch)
-    return table.read()
-
-
-def write_once(df: DataFrame, folder: str, name: str) -> str:
-    """Write ``df`` as ``<folder>/<name>-<attempt>`` unless a finished attempt exists.
+        rows = conform_submissions(batch)
+        if name is None:
+            name = uuid.uuid4().hex
+            rows = rows.join(self.submissions().select("entry_id"), "entry_id", "left_anti").select(*rows.columns)
+        write_once(rows, f"{self.path}/batches", name)
 
-    Replaying the same step after a stop finds the finished attempt and
-    writes nothing; an unfinished attempt is ignored, never removed.
-    """
-    spark = df.sparkSession
-    for child in _children(spark, folder):
-        if child.startswith(name + "-") and committed(spark, f"{folder}/{child}"):
-            return f"{folder}/{child}"
-    target = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(target)
-    return target
+    def compact(self) -> None:
+        """Gather all finished batches in one folder, without repeated rows.
 
+        Gives the same table with fewer files. The small batches stay on disk
+        for readers that already opened them.
+        """
+        base = self._compacted()
+        number = int(base.rsplit("/", 1)[1].split("-")[0]) + 1 if base else 1
+        target = f"{self.path}/compacted/{number:012d}-{uuid.uuid4().hex}"
+        names = list(finished_writes(self.spark, f"{self.path}/batches"))
+        self.submissions().distinct().write.parquet(f"{target}/rows")
+        self.spark.createDataFrame([(n,) for n in names], "name string").coalesce(1).write.parquet(f"{target}/batches")
 
-def read_once_written(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Union of one finished attempt per name written by ``write_once``."""
+
+def finished_writes(spark: SparkSession, folder: str) -> dict[str, str]:
+    """One finished attempt per name written by ``write_once``: its path by name."""
     chosen: dict[str, str] = {}
     for child in sorted(_children(spark, folder)):
         name = child.rsplit("-", 1)[0]
         if name not in chosen and committed(spark, f"{folder}/{child}"):
             chosen[name] = f"{folder}/{child}"
+    return chosen
+
+
+def write_once(df: DataFrame, folder: str, name: str) -> None:
+    """Write ``df`` as ``<folder>/<name>-<attempt>`` unless a finished attempt exists.
+
+    Replaying the same step after a stop finds the finished attempt and
+    writes nothing; an unfinished attempt is ignored, never removed.
+    """
+    spark = df.sparkSession
+    if not any(c.rsplit("-", 1)[0] == name and committed(spark, f"{folder}/{c}") for c in _children(spark, folder)):
+        df.write.parquet(f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def read_once_written(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
+    """Union of everything that ``write_once`` finished in ``folder``."""
+    chosen = finished_writes(spark, folder)
     if not chosen:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*chosen.values())

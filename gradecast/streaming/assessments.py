@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradecast.operators.allocate import points_by_level
+from gradecast.operators.linking import grades_for_link, link_assessments
 from gradecast.sources.feeds import SCHEMAS
 from gradecast.sources.store import AssessmentTable, read_once_written, write_once
 
 
-def submission_stream(spark: SparkSession, source: str | tuple[str, str], max_files_per_trigger: int = 1) -> DataFrame:
+def submission_stream(spark: SparkSession, source: str | tuple[str, str], max_files_per_trigger: int = 1000) -> DataFrame:
     """Teacher-grade submissions as a stream of Parquet files.
 
     ``source`` is a folder that receives submission files, or a pair
@@ -33,52 +34,67 @@ def submission_stream(spark: SparkSession, source: str | tuple[str, str], max_fi
     return reader.parquet(source)
 
 
+def batch_name(batch_id: int) -> str:
+    return f"batch={batch_id:012d}"
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
 def stream_latest_assessments(spark: SparkSession, source: str | tuple[str, str], table_path: str, checkpoint: str) -> DataFrame:
-    """Upsert every micro-batch into the assessment table; returns the table."""
+    """Append every micro-batch to the assessment table; returns the latest submission per key."""
     table = AssessmentTable(spark, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        table.merge(batch, batch_name(batch_id))
 
     _run(submission_stream(spark, source), handle, checkpoint)
     return table.read()
 
 
-COHORT_COUNT_SCHEMA = T.StructType([
-    T.StructField("qualification_level", T.StringType()),
-    T.StructField("centre_no", T.StringType()),
-    T.StructField("spec_code", T.StringType()),
-    T.StructField("cag", T.StringType()),
-    T.StructField("n", T.LongType()),
-])
-
-
 def cohort_cag_counts(latest: DataFrame) -> DataFrame:
     """Latest valid teacher grades per (level, centre, spec code, grade)."""
     valid = latest.where(F.col("spec_code").isNotNull() & points_by_level("qualification_level", "cag").isNotNull())
     return valid.groupBy("qualification_level", "centre_no", "spec_code", "cag").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def stream_cohort_cag_counts(spark: SparkSession, source: str | tuple[str, str], table_path: str, counts_path: str, checkpoint: str) -> DataFrame:
-    """Keep cohort-grade counts of the latest grades current as batches arrive.
+def stream_cohort_cag_counts(spark: SparkSession, source: str | tuple[str, str], table_path: str, checkpoint: str) -> DataFrame:
+    """Cohort-grade counts of the latest grades, current with every batch that has arrived.
 
-    After each batch is upserted, the counts of that table version are
-    written once under its version number; a resubmission therefore moves
-    its entry from the old grade to the new one. Returns the newest counts.
+    The counts are taken from the assessment table when they are read, so a
+    resubmission moves its entry from the old grade to the new one.
     """
-    table = AssessmentTable(spark, table_path)
+    return cohort_cag_counts(stream_latest_assessments(spark, source, table_path, checkpoint))
+
 
+ENTRY_KEY = ["candidate_id", "centre_no", "entry_code"]
+
+
+def missing_grade_counts(entries: DataFrame, graded: DataFrame) -> DataFrame:
+    """Per level and centre: distinct entries, and those without a row in ``graded`` (keys may repeat there)."""
+    wanted = entries.select(F.col("level").alias("qualification_level"), *ENTRY_KEY).distinct()
+    found = graded.select(*ENTRY_KEY).distinct().withColumn("_graded", F.lit(True))
+    return wanted.join(found, ENTRY_KEY, "left").groupBy("qualification_level", "centre_no").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.count_if(F.col("_graded").isNull()).alias("n_missing")
+    )
+
+
+def stream_missing_grades(spark: SparkSession, source: str | tuple[str, str], entries: DataFrame, graded_path: str, checkpoint: str) -> DataFrame:
+    """Entries per level and centre that still lack a teacher grade, while grades arrive.
+
+    ``entries`` are this year's conformed entries. Each batch is linked to
+    them and leaves only the keys of the entries that it grades, written once
+    under its batch id; late rows and resubmissions grade an entry once.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = table.merge(batch)
-        write_once(cohort_cag_counts(table.read()), counts_path, f"version={version:012d}")
+        linked = link_assessments(grades_for_link(batch, None), entries)
+        write_once(linked.where("link_tier is not null").select(*ENTRY_KEY).distinct(), graded_path, batch_name(batch_id))
 
     _run(submission_stream(spark, source), handle, checkpoint)
-    return cohort_cag_counts(table.read())
+    graded = read_once_written(spark, graded_path, "candidate_id string, centre_no string, entry_code string")
+    return missing_grade_counts(entries, graded)
 
 
 SUBMISSION_DAY_SCHEMA = T.StructType([
@@ -101,7 +117,7 @@ def stream_submission_counts(spark: SparkSession, source: str | tuple[str, str],
         part = batch.groupBy("qualification_level", day.alias("day"), "candidate_id").agg(
             F.count(F.lit(1)).cast("bigint").alias("n_rows")
         )
-        write_once(part, partials_path, f"batch={batch_id:012d}")
+        write_once(part, partials_path, batch_name(batch_id))
 
     _run(submission_stream(spark, source), handle, checkpoint)
     partials = read_once_written(spark, partials_path, SUBMISSION_DAY_SCHEMA)
