@@ -122,7 +122,7 @@ def ingest_exam_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_centre_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert all teacher-grade submissions into the assessment table; latest row per key."""
+    """Merge all teacher-grade submissions into the assessment table; latest row per key."""
     table = AssessmentTable(spark, table_path(spark, folder, "assessments"))
     table.merge(_t(spark, folder, "centre_grades"))
     return table.read()
@@ -601,7 +601,7 @@ def _stream_source(spark: SparkSession, folder: str) -> str | tuple[str, str]:
 
 
 def stream_latest_assessment(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest teacher grade per entry, upserted batch by batch from a stream."""
+    """Latest teacher grade per entry, kept batch by batch from a stream."""
     return ST.stream_latest_assessments(
         spark, _stream_source(spark, folder), table_path(spark, folder, "stream/latest"), table_path(spark, folder, "stream/latest_progress")
     )

@@ -1,7 +1,7 @@
 """Where the library keeps its tables, and how it cuts long lineages.
 
 Tables written by jobs (ingested feeds, prepared history, predictions,
-upserted assessments) live under one shared folder:
+merged submissions) live under one shared folder:
 
 1. the ``gradecast.table.dir`` setting when given, else
 2. a ``gradecast`` folder inside ``spark.checkpoint.dir``, else

@@ -4,7 +4,7 @@ Each job reads submissions with ``readStream`` and hands every micro-batch
 to ``foreachBatch``. Progress lives in the query's checkpoint folder, and
 every batch write is idempotent (see ``gradecast.sources.store``), so a
 restart after a stop replays at most the unfinished batch without counting
-a row twice. Late and out-of-order rows are handled by the upsert rule
+a row twice. Late and out-of-order rows are handled by the merge rule
 (latest submission time wins), not dropped by a watermark: a late
 resubmission must still replace the grade it supersedes.
 """
