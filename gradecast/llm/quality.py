@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.texts import keep_decided, map_batches, materialise, pick, slices
@@ -18,6 +18,8 @@ NOT_COUNTED = bytes([9, 10, 11, 12, 13, 32, *range(0x80, 0xC0)])  # white space,
 #: Rate, and the smallest spread it is judged by: a rate that nearly all texts share must not make small departures fail.
 RATES = {"symbol_rate": 0.01, "line_repeat_rate": 0.1, "word_repeat_rate": 0.05, "word_length": 1.0, "capital_rate": 0.05, "top_word_rate": 0.05}
 REACH = 6.0
+#: Largest spread of a group as a share of its 25 % point, where not 1: words are of similar length everywhere.
+WIDEST = {"word_length": 0.1}
 LEAST_GROUP = 200
 SKETCH = "sketch_"
 
@@ -76,24 +78,34 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
 
     One pass sketches every (language, source); merging those sketches gives
     the language's and the whole corpus's without reading rows again. A limit
-    is the 90 % point plus ``REACH`` times its distance from the median. A
-    source with under ``LEAST_GROUP`` texts goes by its language, and a
-    language under that size by the corpus.
+    is the 25 % point plus a multiple of its distance from the median, both of
+    which stay where they are while less than half of a group is junk. Where
+    junk moves the median, the distance still counts only up to the corpus's,
+    or up to the ``WIDEST`` share of the 25 % point. A source with under
+    ``LEAST_GROUP`` texts goes by its language, and a language under that size
+    by the corpus.
     """
     own = materialise(rated.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(SKETCH + r) for r in RATES)), "sketches")
-    merged = [F.kll_merge_agg_double(SKETCH + r).alias(SKETCH + r) for r in RATES]
-
-    def limits(sketches: DataFrame, name: str) -> DataFrame:
-        cut = {}
-        for rate, spread in RATES.items():
-            mid, high = (F.kll_sketch_get_quantile_double(SKETCH + rate, F.lit(q)) for q in (0.5, 0.9))
-            cut[rate] = high + REACH * F.greatest(high - mid, F.lit(spread))
-        return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), F.when(F.col("n") >= LEAST_GROUP, F.struct(*(v.alias(k) for k, v in cut.items()))).alias(name))
-
-    of_lang = limits(own.groupBy("lang").agg(F.sum("n").alias("n"), *merged), "by_lang").withColumnRenamed("lang", "of_lang")
-    of_all = limits(own.agg(F.lit(LEAST_GROUP).alias("n"), *merged), "by_all")
-    found = limits(own, "by_source").join(of_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(of_all))  # one row
-    return found.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.coalesce("by_source", "by_lang", "by_all").alias("limit"))
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(SKETCH + r).alias(SKETCH + r) for r in RATES)]
+
+    def points(sketches: DataFrame, name: str) -> DataFrame:
+        at = lambda rate, q: F.kll_sketch_get_quantile_double(SKETCH + rate, F.lit(q))
+        found = [F.struct(at(r, 0.25).alias("low"), (at(r, 0.5) - at(r, 0.25)).alias("spread")).alias(r) for r in RATES]
+        return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), F.struct("n", *found).alias(name))
+
+    def limit(rate: str) -> Column:
+        spread = lambda group, usual: F.least(F.col(group)[rate]["spread"], F.greatest(usual, F.col(group)[rate]["low"] * WIDEST.get(rate, 1.0)))
+        usual = spread("by_all", F.lit(0.0))
+        of = lambda group: F.col(group)[rate]["low"] + (1 + REACH) * F.greatest(spread(group, usual), F.lit(RATES[rate]))
+        found = of("by_all")
+        for group in ("by_lang", "by_source"):
+            found = F.when(F.col(group)["n"] >= LEAST_GROUP, of(group)).otherwise(found)
+        return found.alias(rate)
+
+    of_lang = points(own.groupBy("lang").agg(*merged), "by_lang").withColumnRenamed("lang", "of_lang")
+    of_all = points(own.agg(*merged), "by_all")
+    found = points(own, "by_source").join(of_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(of_all))  # one row
+    return found.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*map(limit, RATES)).alias("limit"))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20, most_repeated: int = 30) -> DataFrame:

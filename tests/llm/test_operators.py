@@ -126,6 +126,14 @@ def test_quality_limits_follow_the_source(spark):
     assert not verdicts.pop(1000) and all(verdicts.values())
 
 
+def test_junk_does_not_set_its_own_limit(spark):
+    # Made-up junk: symbols between the words, in a third and in 60 % of a source's texts.
+    text = lambda i, junk: " ".join(f"word{i}x{k}" + "#$%&" * junk for k in range(60))
+    rows = [(i, text(i, i % 3 == 0), "en", "spammy") for i in range(900)] + [(i, text(i, i % 5 < 3), "en", "worse") for i in range(1000, 1500)] + [(i, text(i, False), "en", "news") for i in range(2000, 3000)]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in verdicts if not r.kept} == {i for i, t, *_ in rows if "#" in t}
+
+
 def test_severity_on_held_out_texts(spark):
     # Made-up labels: a few words stand for insults.
     rng = random.Random(1)
