@@ -20,7 +20,8 @@ RATES = {"symbol_rate": 0.01, "line_repeat_rate": 0.1, "word_repeat_rate": 0.05,
 REACH = 6.0
 #: Largest spread of a group as a share of its 25 % point, where not 1: words are of similar length everywhere.
 WIDEST = {"word_length": 0.1}
-LEAST_GROUP = 200
+#: As many texts of its own weigh as much in a group's limit as all that is known of the wider group.
+EQUAL_WEIGHT = 20
 SKETCH = "sketch_"
 
 
@@ -81,9 +82,8 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
     is the 25 % point plus a multiple of its distance from the median, both of
     which stay where they are while less than half of a group is junk. Where
     junk moves the median, the distance still counts only up to the corpus's,
-    or up to the ``WIDEST`` share of the 25 % point. A source with under
-    ``LEAST_GROUP`` texts goes by its language, and a language under that size
-    by the corpus.
+    or up to the ``WIDEST`` share of the 25 % point. The fewer texts a source
+    has, the more its limit leans on its language's, and that on the corpus's.
     """
     own = materialise(rated.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(SKETCH + r) for r in RATES)), "sketches")
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(SKETCH + r).alias(SKETCH + r) for r in RATES)]
@@ -99,7 +99,8 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
         of = lambda group: F.col(group)[rate]["low"] + (1 + REACH) * F.greatest(spread(group, usual), F.lit(RATES[rate]))
         found = of("by_all")
         for group in ("by_lang", "by_source"):
-            found = F.when(F.col(group)["n"] >= LEAST_GROUP, of(group)).otherwise(found)
+            n = F.col(group)["n"]
+            found = (n * of(group) + EQUAL_WEIGHT * found) / (n + EQUAL_WEIGHT)
         return found.alias(rate)
 
     of_lang = points(own.groupBy("lang").agg(*merged), "by_lang").withColumnRenamed("lang", "of_lang")

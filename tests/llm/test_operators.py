@@ -134,6 +134,14 @@ def test_junk_does_not_set_its_own_limit(spark):
     assert {r.doc_id for r in verdicts if not r.kept} == {i for i, t, *_ in rows if "#" in t}
 
 
+def test_small_sources_keep_their_style(spark):
+    # Made-up sources: every text of the small one has a symbol after each word, as tables do.
+    text = lambda i, symbols: " ".join(f"word{i}x{k}" + "|" * symbols for k in range(60))
+    rows = [(i, text(i, 0), "en", "news") for i in range(1000)] + [(i, text(i, 1), "en", "tables") for i in range(1000, 1090)]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.kept for r in verdicts)
+
+
 def test_severity_on_held_out_texts(spark):
     # Made-up labels: a few words stand for insults.
     rng = random.Random(1)
