@@ -15,8 +15,9 @@ WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 NOT_COUNTED = bytes([9, 10, 11, 12, 13, 32, *range(0x80, 0xC0)])  # white space, and bytes that continue a code point
 
-#: Rate, and the smallest spread it is judged by: a rate that nearly all texts share must not make small departures fail.
-RATES = {"symbol_rate": 0.01, "line_repeat_rate": 0.1, "word_repeat_rate": 0.05, "word_length": 1.0, "capital_rate": 0.05, "top_word_rate": 0.05}
+#: Rate, what it is a share of, and how much of it (symbols, lines, words, code points) a text may have beyond its group's limit: a few never decide.
+RATES = {"symbol_rate": ("word_chars", 18), "line_repeat_rate": ("n_lines", 3), "word_repeat_rate": ("n_words", 6 * WINDOW), "word_length": ("n_words", 48), "capital_rate": ("word_chars", 18), "top_word_rate": ("n_words", 6)}
+SIZES = "word_chars", "n_lines", "n_words"
 REACH = 6.0
 #: Largest spread of a group as a share of its 25 % point, where not 1: words are of similar length everywhere.
 WIDEST = {"word_length": 0.1}
@@ -84,19 +85,20 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
     junk moves the median, the distance still counts only up to the corpus's,
     or up to the ``WIDEST`` share of the 25 % point. The fewer texts a source
     has, the more its limit leans on its language's, and that on the corpus's.
+    ``typical`` holds the corpus's median of each of ``SIZES``.
     """
-    own = materialise(rated.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(SKETCH + r) for r in RATES)), "sketches")
-    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(SKETCH + r).alias(SKETCH + r) for r in RATES)]
+    own = materialise(rated.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(F.col(c).cast("double")).alias(SKETCH + c) for c in (*RATES, *SIZES))), "sketches")
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(SKETCH + c).alias(SKETCH + c) for c in (*RATES, *SIZES))]
 
     def points(sketches: DataFrame, name: str) -> DataFrame:
-        at = lambda rate, q: F.kll_sketch_get_quantile_double(SKETCH + rate, F.lit(q))
+        at = lambda column, q: F.kll_sketch_get_quantile_double(SKETCH + column, F.lit(q))
         found = [F.struct(at(r, 0.25).alias("low"), (at(r, 0.5) - at(r, 0.25)).alias("spread")).alias(r) for r in RATES]
-        return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), F.struct("n", *found).alias(name))
+        return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), F.struct("n", *found, *(at(c, 0.5).alias(c) for c in SIZES)).alias(name))
 
     def limit(rate: str) -> Column:
         spread = lambda group, usual: F.least(F.col(group)[rate]["spread"], F.greatest(usual, F.col(group)[rate]["low"] * WIDEST.get(rate, 1.0)))
         usual = spread("by_all", F.lit(0.0))
-        of = lambda group: F.col(group)[rate]["low"] + (1 + REACH) * F.greatest(spread(group, usual), F.lit(RATES[rate]))
+        of = lambda group: F.col(group)[rate]["low"] + (1 + REACH) * spread(group, usual)
         found = of("by_all")
         for group in ("by_lang", "by_source"):
             n = F.col(group)["n"]
@@ -106,7 +108,7 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
     of_lang = points(own.groupBy("lang").agg(*merged), "by_lang").withColumnRenamed("lang", "of_lang")
     of_all = points(own.agg(*merged), "by_all")
     found = points(own, "by_source").join(of_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(of_all))  # one row
-    return found.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*map(limit, RATES)).alias("limit"))
+    return found.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*map(limit, RATES)).alias("limit"), F.struct(*(F.col("by_all")[c].alias(c) for c in SIZES)).alias("typical"))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20, most_repeated: int = 30) -> DataFrame:
@@ -115,7 +117,9 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``base_failed``: under ``least_words`` words, or over ``most_repeated``
     percent of them inside windows of 8 words that the text repeats. Other
     texts are kept unless a rate (symbols, repeated lines, repeated words,
-    word length, capitals, commonest word) is beyond its group's limit.
+    word length, capitals, commonest word) is beyond its group's limit by more
+    than a few occurrences in a text of the corpus's usual size, or in the text
+    itself where that is shorter.
 
     A null text has no words and fails. Null languages and sources form
     groups of their own. Repeated rows are judged alike and count each time.
@@ -129,7 +133,8 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "measures",
     )
     limits = adaptive_limits(rated.where("not base_failed"))
-    beyond = [F.when(F.col(r) > F.col("limit")[r], F.lit(r)) for r in RATES]
+    leeway = lambda whole, few: few / F.greatest(F.least(F.col(whole), F.col("typical")[whole]), F.lit(1.0))
+    beyond = [F.when(F.col(r) > F.col("limit")[r] + leeway(*RATES[r]), F.lit(r)) for r in RATES]
     judged = rated.join(limits, rated["lang"].eqNullSafe(limits["of_lang"]) & rated["source"].eqNullSafe(limits["of_source"]), "left").withColumn("beyond", F.array_compact(F.array(*beyond)))
     kept = ~F.col("base_failed") & (F.size("beyond") == 0)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "beyond")

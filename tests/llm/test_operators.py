@@ -142,6 +142,28 @@ def test_small_sources_keep_their_style(spark):
     assert all(r.kept for r in verdicts)
 
 
+def test_each_rate_can_reject(spark):
+    # Made-up texts of 400 words in 20 lines; each odd one passes the base rules and departs in one rate.
+    def text(i, word=lambda k, w: w):
+        words = [word(k, f"{'N' * (k % 40 == 0)}w{i:04}x{k:03}") for k in range(400)]
+        return "\n".join(" ".join(words[k : k + 20]) for k in range(0, 400, 20))
+
+    odd = {
+        "symbol_rate": text(1, lambda k, w: w + "#" * (k % 4 == 0)),
+        "line_repeat_rate": text(2) + "\nmore" + "\nmore\n".join(f"{k} a{k} b{k} c{k}" for k in range(25)),
+        "word_repeat_rate": text(3, lambda k, w: f"again{k % 50}" if k < 100 else w),
+        "word_length": text(4, lambda k, w: w + "abc"),
+        "capital_rate": text(5, lambda k, w: w.upper() if k % 2 else w),
+        "top_word_rate": text(6, lambda k, w: "w0006same" if k % 5 == 0 else w),
+    }
+    rows = [(i, t, "en", "news") for i, t in enumerate([*odd.values(), *(text(i) for i in range(10, 400))])]
+    got = {r.doc_id: r for r in quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    for i, rate in enumerate(odd):
+        row = got.pop(i)
+        assert not row.base_failed and rate in row.beyond
+    assert all(r.kept for r in got.values())
+
+
 def test_severity_on_held_out_texts(spark):
     # Made-up labels: a few words stand for insults.
     rng = random.Random(1)
