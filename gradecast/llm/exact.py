@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.texts import ascii_lower, keep_decided, map_batches, materialise, pick
+from gradecast.llm.texts import ROW, ascii_lower, keep_one_of_each, map_batches, materialise, numbered, pick
 
 COUNTERS = 2048
 
@@ -68,5 +68,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    return keep_decided(docs, exact_duplicates(docs, id_col, text_col).where("kept").select("doc_id"), id_col)
+    """``docs`` with one row of each group of equal texts, also where ids are null or repeated."""
+    rows = numbered(docs)
+    return keep_one_of_each(rows, exact_duplicates(rows, ROW, text_col).select("doc_id", "text_sha256"), id_col, largest=True)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.texts import keep_decided, map_batches, materialise, pick, slices
+from gradecast.llm.texts import ROW, keep_rows, map_batches, materialise, numbered, pick, slices
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -141,5 +141,6 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts that the quality rules reject."""
-    return keep_decided(docs, quality_verdicts(docs, id_col, text_col).where("kept").select("doc_id"), id_col)
+    """``docs`` without the texts that the quality rules reject; each row is judged by its own text, whatever its id."""
+    rows = numbered(docs)
+    return keep_rows(rows, quality_verdicts(rows, ROW, text_col).where("kept").select("doc_id"))

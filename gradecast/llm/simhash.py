@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.components import components
-from gradecast.llm.texts import keep_decided, map_batches, materialise, pick, slices
+from gradecast.llm.texts import ROW, keep_one_of_each, map_batches, materialise, numbered, pick, slices
 
 FAN_OUT = 8
 LARGE_NODE = 4096
@@ -185,6 +185,6 @@ def near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3, id_col: st
 
 
 def drop_near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component."""
-    found = near_duplicates(docs, bits, shingle, id_col, text_col)
-    return keep_decided(docs, found.where("doc_id <=> component_id").select("doc_id"), id_col)
+    """``docs`` with one row of each component, also where ids are null or repeated."""
+    rows = numbered(docs)
+    return keep_one_of_each(rows, near_duplicates(rows, bits, shingle, ROW, text_col).select("doc_id", "component_id"), id_col)

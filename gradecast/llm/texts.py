@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from gradecast.session import materialise
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ROW = "_row"
 BATCH_BYTES = 16 << 20
 BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-__all__ = ["ascii_lower", "keep_decided", "map_batches", "materialise", "pick", "slices"]
+__all__ = ["ROW", "ascii_lower", "keep_one_of_each", "keep_rows", "map_batches", "materialise", "numbered", "pick", "slices"]
 
 
 def ascii_lower(text: Column) -> Column:
@@ -51,7 +52,26 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start)
 
 
-def keep_decided(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in ``kept``; a null id matches a null id."""
-    ids = kept.select(F.col(kept.columns[0]).alias("_kept_id")).distinct()
-    return docs.join(ids, docs[id_col].eqNullSafe(ids["_kept_id"]), "left_semi")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``ROW``, written so that every later read finds the same."""
+    return materialise(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of a ``numbered`` table whose number is in the one column of ``kept``, without the numbers."""
+    numbers = kept.select(F.col(kept.columns[0]).alias("_kept_row"))
+    return rows.join(numbers, rows[ROW] == numbers["_kept_row"], "left_semi").drop(ROW)
+
+
+def keep_one_of_each(rows: DataFrame, groups: DataFrame, id_col: str, largest: bool = False) -> DataFrame:
+    """One row of each group of a ``numbered`` table: that with the least or the largest id, null only where no member has one.
+
+    ``groups`` has two columns, the number of each row and the name of its
+    group. Rows that share the id too are told apart by their numbers.
+    """
+    number, name = groups.columns
+    ids = rows.select(F.col(ROW).alias("_row_number"), F.col(id_col).cast("long").alias("_id"))
+    members = groups.select(F.col(number).alias("_member"), F.col(name).alias("_group")).join(ids, F.col("_member") == F.col("_row_number"))
+    place = F.struct(F.col("_id").isNull() != F.lit(largest), "_id", "_row_number")
+    chosen = members.groupBy("_group").agg((F.max if largest else F.min)(place).alias("chosen"))
+    return keep_rows(rows, chosen.select("chosen._row_number"))

@@ -231,6 +231,17 @@ def test_near_duplicates(docs, rows):
     assert Counter(map(tuple, simhash.near_duplicates(docs).collect())) == want
 
 
+def test_dropping_with_repeated_and_null_ids(spark):
+    # Made-up texts; "good" ones pass the quality rules, the short one does not.
+    good = [" ".join(f"t{t}w{k}" for k in range(40)) for t in range(4)]
+    rows = [(1, good[0]), (1, good[0]), (2, good[0]), (3, good[1]), (3, good[2]), (None, good[2]), (None, good[3]), (None, good[3]), (None, "short"), (3, "short")]
+    docs = spark.createDataFrame([(*r, "en", "src") for r in rows], "doc_id long, text string, lang string, source string").repartition(3)
+    left = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    assert left(quality.keep_good(docs)) == Counter(r for r in rows if r[1] != "short")
+    assert left(exact.drop_exact_duplicates(docs)) == Counter([(2, good[0]), (3, good[1]), (3, good[2]), (None, good[3]), (3, "short")])
+    assert left(simhash.drop_near_duplicates(docs)) == Counter([(1, good[0]), (3, good[1]), (3, good[2]), (None, good[3]), (3, "short")])
+
+
 def test_crowded_nodes_lose_no_link(spark):
     rng = random.Random(4)
     codes = {rng.getrandbits(64) & 0xFFF | 7 << 60 for _ in range(150)} | {1 << 63 | rng.getrandbits(20) for _ in range(150)}
