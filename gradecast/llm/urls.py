@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.texts import ascii_lower, materialise
 
-BUCKETS = 1024
+BUCKETS = 4096
 GRAM = 4
 
 
