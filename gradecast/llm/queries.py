@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradecast.llm import bpe, exact, packing, phrases, quality, simhash, suffixes, toxicity
+from gradecast.llm import bpe, exact, licences, packing, phrases, quality, simhash, suffixes, toxicity
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +58,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without byte strings that occur elsewhere."""
     return suffixes.repeated_strings(read_documents(spark, folder)).drop("kept")
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names, and where its licence phrases stand."""
+    return licences.licence_scan(read_documents(spark, folder))
