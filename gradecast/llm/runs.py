@@ -5,6 +5,7 @@ octave of periods a text is cut into overlapping tiles some periods long. In a
 tile, every period is tried at a few boundaries only: how far the words ahead
 of a boundary equal those one period later (the Z-function there), and how far
 those behind it do. Pieces of one text and period then meet and are joined.
+Only texts with such pieces are shuffled.
 """
 
 from __future__ import annotations
@@ -119,19 +120,37 @@ def octave_pieces(blocks: Blocks, begins: np.ndarray, ends: np.ndarray, octave:
     return found
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pieces_of(split: list[list[bytes]]) -> np.ndarray:
+    """Pieces of the runs in some texts, given as words: rows (text, period, begin, until), ordered by text."""
+    counts = np.fromiter(map(len, split), np.int64, len(split))
+    octaves = range(int(counts.max(initial=0) // TIMES).bit_length())
+    if not octaves:
+        return np.zeros((0, 4), np.int64)
+    blocks = Blocks(pa.array([w for own in split for w in own], pa.binary()).dictionary_encode().indices.to_numpy())
+    ends = np.cumsum(counts)
+    found = np.concatenate([octave_pieces(blocks, ends - counts, ends, octave) for octave in octaves])
+    return found[np.argsort(found[:, 0], kind="stable")]
+
+
+def repeating_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that hold pieces of runs, with these pieces."""
     for batch in slices(batches, size=2 << 20):
-        split = [t.split() for t in batch.column("text").to_pylist()]  # bytes split at space and \x09-\x0D only
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        if not counts.max(initial=0):
-            continue
-        blocks = Blocks(pa.array([w for own in split for w in own], pa.binary()).dictionary_encode().indices.to_numpy())
-        ends = np.cumsum(counts)
-        octaves = range(int(counts.max() // TIMES).bit_length())
-        found = np.concatenate([octave_pieces(blocks, ends - counts, ends, octave) for octave in octaves] or [np.zeros((0, 4), np.int64)])
+        found = pieces_of([t.split() for t in batch.column("text").to_pylist()])  # bytes split at space and \x09-\x0D only
         if len(found):
-            keys = [pa.array(batch.column(c).to_numpy()[found[:, 0]]) for c in ("place", "mark")]
-            yield pa.RecordBatch.from_arrays([*keys, *(pa.array(found[:, i]) for i in (1, 2, 3))], ["place", "mark", "period", "begin", "until"])
+            texts, counts = np.unique(found[:, 0], return_counts=True)
+            parts = pa.StructArray.from_arrays([pa.array(found[:, i]) for i in (1, 2, 3)], ["period", "begin", "until"])
+            pieces = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), parts)
+            own = batch.take(pa.array(texts))
+            yield pa.RecordBatch.from_arrays([*own.columns, pieces], [*own.schema.names, "pieces"])
+
+
+def other_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words, joined by one space, of the texts without such pieces."""
+    for batch in slices(batches, size=2 << 20):
+        split = [t.split() for t in batch.column("text").to_pylist()]
+        alone = np.setdiff1d(np.arange(len(split)), pieces_of(split)[:, 0])
+        words = pa.array([b" ".join(split[i]) for i in alone], pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("place").take(pa.array(alone)), words], ["place", "collapsed"])
 
 
 def stitched(pieces: DataFrame) -> DataFrame:
@@ -156,8 +175,11 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     judged each by their own text. An empty table gives an empty result.
     """
     texts = marked(docs, id_col, text_col)
-    runs = materialise(stitched(map_batches(texts, _pieces, "place long, mark long, period long, begin long, until long")), "runs")
-    joined = texts.join(runs, ["place", "mark"], "left").select(id_of(F.col("place")), "text", "runs")
+    kinds = "place long, mark long, text binary, pieces array<struct<period:long,begin:long,until:long>>"
+    repeating = materialise(map_batches(texts, repeating_texts, kinds), "repeating")
+    runs = stitched(repeating.select("place", "mark", F.inline("pieces")))
+    # Both sides grow with the corpus, so neither is broadcast.
+    joined = repeating.join(runs.hint("merge"), ["place", "mark"], "left").select(id_of(F.col("place")), "text", "runs")
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -171,7 +193,9 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("runs"), pa.array(out, pa.binary()).cast(pa.string())], ["doc_id", "runs", "collapsed"])
 
     found = map_batches(joined, collapse, "doc_id long, runs array<struct<start:long,period:long,length:long>>, collapsed string")
-    return found.withColumn("runs", F.coalesce("runs", F.array().cast(found.schema["runs"].dataType)))
+    none = F.array().cast(found.schema["runs"].dataType)
+    others = map_batches(texts, other_texts, "place long, collapsed string").select(id_of(F.col("place")), none.alias("runs"), "collapsed")
+    return found.withColumn("runs", F.coalesce("runs", none)).unionByName(others)
 
 
 def run_digests(found: DataFrame) -> DataFrame:
