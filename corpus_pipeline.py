@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradecast.llm import exact, packing, phrases, quality, simhash
 from gradecast.llm.queries import read_documents, tokenizer_definition
+from gradecast.llm.texts import file_row
 from gradecast.session import materialise
 
 
@@ -21,12 +22,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact.drop_exact_duplicates(docs)
+    return exact.drop_exact_duplicates(docs, row=file_row(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of similar texts: three-word shingles, fingerprints at most two bits apart."""
-    return simhash.drop_near_duplicates(docs, bits=2, shingle=3)
+    return simhash.drop_near_duplicates(docs, bits=2, shingle=3, row=file_row(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

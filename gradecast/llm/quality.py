@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gradecast.llm.texts import ROW, keep_rows, map_batches, materialise, numbered, pick, slices
+from gradecast.llm.texts import free_name, map_batches, materialise, pick, slices
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -45,34 +46,48 @@ def repeated_words(codes: np.ndarray, texts: np.ndarray, window: int = WINDOW) -
     return np.cumsum(covered[:-1]) > 0
 
 
-def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "top_word"]
-    for batch in slices(batches):
-        rows, words = [], []
-        for text in batch.column("text").to_pylist():
-            text = text or b""
-            own = text.split()  # bytes split at space and \x09-\x0D only
-            lines = [line for line in text.split(b"\n") if line.strip()]
-            chars = text.translate(None, NOT_COUNTED)
-            rows.append([len(own), len(chars), len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), len(lines), len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))])
-            words += own
-        n_words, chars, symbols, dup_lines, lines, capitals = np.array(rows, np.int64).T
-        texts = np.repeat(np.arange(len(rows)), n_words)
-        encoded = pa.array(words, pa.binary()).dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        repeats = np.bincount(texts[repeated_words(codes, texts)], minlength=len(rows))
-        pairs, counts = np.unique(texts * np.int64(len(encoded.dictionary) + 1) + codes, return_counts=True)
-        top = np.zeros(len(rows), np.int64)
-        np.maximum.at(top, pairs // (len(encoded.dictionary) + 1), counts)
-        measured = [n_words, chars, symbols, dup_lines, repeats, lines, capitals, top]
-        yield pa.RecordBatch.from_arrays([batch.column(c) for c in names[:3]] + [pa.array(np.asarray(x, np.int64)) for x in measured], names)
-
-
-def quality_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Counts per text: words, their code points, symbols, repeated lines, words in repeated windows, capitals, the commonest word."""
-    plain = pick(docs, id_col, text_col, "lang", "source").withColumn("text", F.col("text").cast("binary"))
-    kinds = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "top_word"))
-    return map_batches(plain.select("doc_id", "text", F.col("lang").cast("string"), F.col("source").cast("string")), _measures, kinds)
+COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "top_word"
+
+
+def counts_of(texts: list[bytes | None]) -> list[np.ndarray]:
+    """``COUNTS`` of some texts."""
+    rows, words = [], []
+    for text in texts:
+        text = text or b""
+        own = text.split()  # bytes split at space and \x09-\x0D only
+        lines = [line for line in text.split(b"\n") if line.strip()]
+        chars = text.translate(None, NOT_COUNTED)
+        rows.append([len(own), len(chars), len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), len(lines), len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))])
+        words += own
+    n_words, chars, symbols, dup_lines, lines, capitals = np.array(rows, np.int64).T
+    of = np.repeat(np.arange(len(rows)), n_words)
+    encoded = pa.array(words, pa.binary()).dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    repeats = np.bincount(of[repeated_words(codes, of)], minlength=len(rows))
+    pairs, counts = np.unique(of * np.int64(len(encoded.dictionary) + 1) + codes, return_counts=True)
+    top = np.zeros(len(rows), np.int64)
+    np.maximum.at(top, pairs // (len(encoded.dictionary) + 1), counts)
+    return [np.asarray(x, np.int64) for x in (n_words, chars, symbols, dup_lines, repeats, lines, capitals, top)]
+
+
+def with_counts(docs: DataFrame, text_col: str, name: str) -> DataFrame:
+    """``docs`` with the ``COUNTS`` of each text in a new column ``name``."""
+    at = docs.columns.index(text_col)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            found = pa.StructArray.from_arrays([pa.array(c) for c in counts_of(batch.column(at).cast(pa.binary()).to_pylist())], list(COUNTS))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, name])
+
+    return map_batches(docs, count, T.StructType([*docs.schema.fields, T.StructField(name, T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))]))
+
+
+def rated(counts: str) -> list[Column]:
+    """The columns that a text is judged by, from its ``COUNTS``: these, whether the base rules fail it, and its rates."""
+    of = lambda name: F.col(counts)[name]
+    per = lambda part, whole: F.coalesce(F.try_divide(of(part).cast("double"), of(whole)), F.lit(0.0))
+    parts = {"symbol_rate": "n_symbols", "line_repeat_rate": "n_dup_lines", "word_repeat_rate": "n_repeat_words", "word_length": "word_chars", "capital_rate": "n_capitals", "top_word_rate": "top_word"}
+    return [*(of(c).alias(c) for c in COUNTS), *(per(parts[r], RATES[r][0]).alias(r) for r in RATES)]
 
 
 def adaptive_limits(rated: DataFrame) -> DataFrame:
@@ -111,6 +126,16 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
     return found.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*map(limit, RATES)).alias("limit"), F.struct(*(F.col("by_all")[c].alias(c) for c in SIZES)).alias("typical"))
 
 
+def base_fails(least_words: int, most_repeated: int) -> Column:
+    return (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+
+
+def beyond(limits: DataFrame) -> Column:
+    """The rates of a text that lie beyond its group's limit."""
+    leeway = lambda whole, few: few / F.greatest(F.least(F.col(whole), limits["typical"][whole]), F.lit(1.0))
+    return F.array_compact(F.array(*(F.when(F.col(r) > limits["limit"][r] + leeway(*RATES[r]), F.lit(r)) for r in RATES)))
+
+
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20, most_repeated: int = 30) -> DataFrame:
     """Judge each text by fixed base rules and by limits that follow its language and source.
 
@@ -125,22 +150,28 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups of their own. Repeated rows are judged alike and count each time.
     An empty table gives an empty result.
     """
-    per = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
-    rated = materialise(
-        quality_measures(docs, id_col, text_col)
-        .withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
-        .withColumns({"symbol_rate": per("n_symbols", "word_chars"), "line_repeat_rate": per("n_dup_lines", "n_lines"), "word_repeat_rate": per("n_repeat_words", "n_words"), "word_length": per("word_chars", "n_words"), "capital_rate": per("n_capitals", "word_chars"), "top_word_rate": per("top_word", "n_words")}),
-        "measures",
-    )
-    limits = adaptive_limits(rated.where("not base_failed"))
-    leeway = lambda whole, few: few / F.greatest(F.least(F.col(whole), F.col("typical")[whole]), F.lit(1.0))
-    beyond = [F.when(F.col(r) > F.col("limit")[r] + leeway(*RATES[r]), F.lit(r)) for r in RATES]
-    judged = rated.join(limits, rated["lang"].eqNullSafe(limits["of_lang"]) & rated["source"].eqNullSafe(limits["of_source"]), "left").withColumn("beyond", F.array_compact(F.array(*beyond)))
+    plain = pick(docs, id_col, text_col, "lang", "source").select("doc_id", "text", F.col("lang").cast("string"), F.col("source").cast("string"))
+    counted = with_counts(plain, "text", "counts").select("doc_id", "lang", "source", *rated("counts"))
+    measured = materialise(counted.withColumn("base_failed", base_fails(least_words, most_repeated)), "measures")
+    limits = adaptive_limits(measured.where("not base_failed"))
+    same = measured["lang"].eqNullSafe(limits["of_lang"]) & measured["source"].eqNullSafe(limits["of_source"])
+    judged = measured.join(limits, same, "left").withColumn("beyond", beyond(limits))
     kept = ~F.col("base_failed") & (F.size("beyond") == 0)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "beyond")
 
 
-def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts that the quality rules reject; each row is judged by its own text, whatever its id."""
-    rows = numbered(docs)
-    return keep_rows(rows, quality_verdicts(rows, ROW, text_col).where("kept").select("doc_id"))
+def keep_good(docs: DataFrame, text_col: str = "text", least_words: int = 20, most_repeated: int = 30) -> DataFrame:
+    """``docs`` without the texts that ``quality_verdicts`` rejects.
+
+    Texts are counted twice: once for the limits, and again as they are
+    filtered by them, so that no text has to be written or shuffled.
+    """
+    counts = free_name(docs, "counts")
+    group = F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source")
+    narrow = docs.select(*group, F.col(text_col).alias("text"))
+    sample = with_counts(narrow, "text", "counts").select("lang", "source", *rated("counts"))
+    limits = materialise(adaptive_limits(sample.where(~base_fails(least_words, most_repeated))), "limits")  # a row for each language and source
+    whole = with_counts(docs, text_col, counts).select(F.struct(*docs.columns).alias("given"), *group, *rated(counts))
+    same = whole["lang"].eqNullSafe(limits["of_lang"]) & whole["source"].eqNullSafe(limits["of_source"])
+    judged = whole.where(~base_fails(least_words, most_repeated)).join(limits, same)
+    return judged.where(F.size(beyond(limits)) == 0).select("given.*")

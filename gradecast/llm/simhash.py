@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.components import components
-from gradecast.llm.texts import ROW, keep_one_of_each, map_batches, materialise, numbered, pick, slices
+from gradecast.llm.texts import drop_rows, map_batches, materialise, pick, slices, with_row_keys
 
 FAN_OUT = 8
 LARGE_NODE = 4096
@@ -34,8 +34,8 @@ def fingerprint(hashes: np.ndarray) -> int:
     return int(np.packbits(bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and 64-bit fingerprint (as a signed long) of the word shingles of each whole text; 0 without words."""
+def fingerprints(texts: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
+    """64-bit fingerprint (as a signed long) of the word shingles of each whole text, beside its doc_id of any type; 0 without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42, id_col: str
                     out.append(digest(joined, seed) if words else 0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.array(out, np.uint64).view(np.int64))], ["doc_id", "fp"])
 
-    return map_batches(pick(docs, id_col, text_col).select("doc_id", F.col("text").cast("binary")), sign, "doc_id long, fp long")
+    return map_batches(texts.select("doc_id", F.col("text").cast("binary")), sign, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, fp long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -164,6 +164,16 @@ def near_links(codes: DataFrame, bits: int = 2, large: int = LARGE_NODE) -> Data
         open_nodes = nodes.join(crowded, ["mask", "key"], "left_semi").select("mask", "fp")
 
 
+def near_groups(texts: DataFrame, bits: int, shingle: int) -> DataFrame:
+    """doc_id, fingerprint ``fp`` and the least doc_id of each text's component. ``texts`` has doc_id, of any type that can be ordered, and text."""
+    signed = materialise(fingerprints(texts, shingle), "fingerprints")
+    codes = materialise(signed.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "codes")
+    roots = components(near_links(codes.select("fp"), bits))
+    members = codes.join(roots, codes["fp"] == roots["node"], "left").select("fp", "least_id", F.coalesce("root", "fp").alias("root"))
+    named = members.join(members.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("fp", "component_id")
+    return signed.join(named, "fp")
+
+
 def near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text and join texts into components by fingerprints at most ``bits`` apart.
 
@@ -176,15 +186,16 @@ def near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3, id_col: st
     but name a component only as null, when no member has an id. An empty
     table gives an empty result.
     """
-    signed = materialise(fingerprints(docs, shingle, id_col=id_col, text_col=text_col), "fingerprints")
-    codes = materialise(signed.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "codes")
-    roots = components(near_links(codes.select("fp"), bits))
-    members = codes.join(roots, codes["fp"] == roots["node"], "left").select("fp", "least_id", F.coalesce("root", "fp").alias("root"))
-    named = members.join(members.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("fp", "component_id")
-    return signed.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    found = near_groups(pick(docs, id_col, text_col), bits, shingle)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
 
+def drop_near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text", row: Column | None = None) -> DataFrame:
+    """``docs`` with one row of each component, that with the least id, also where ids are null or repeated.
 
-def drop_near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each component, also where ids are null or repeated."""
-    rows = numbered(docs)
-    return keep_one_of_each(rows, near_duplicates(rows, bits, shingle, ROW, text_col).select("doc_id", "component_id"), id_col)
+    ``row`` is a key that tells rows apart (see ``with_row_keys``).
+    """
+    keyed, key = with_row_keys(docs, row)
+    place = F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).cast("long").alias("id"), F.col(key).alias("row"))
+    groups = near_groups(keyed.select(place.alias("doc_id"), F.col(text_col).cast("string").alias("text")), bits, shingle)
+    return drop_rows(keyed, key, groups.where("doc_id != component_id").select("doc_id.row"))

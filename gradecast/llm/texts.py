@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from gradecast.session import materialise
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-ROW = "_row"
 BATCH_BYTES = 16 << 20
 BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-__all__ = ["ROW", "ascii_lower", "keep_one_of_each", "keep_rows", "map_batches", "materialise", "numbered", "pick", "slices"]
+__all__ = ["ascii_lower", "drop_rows", "file_row", "free_name", "map_batches", "materialise", "pick", "slices", "with_row_keys"]
 
 
 def ascii_lower(text: Column) -> Column:
@@ -52,26 +51,35 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row in ``ROW``, written so that every later read finds the same."""
-    return materialise(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+def file_row(docs: DataFrame) -> Column:
+    """File and place there of each row of a table read straight from Parquet files: the same in every later read."""
+    file = docs.metadataColumn("_metadata")
+    return F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row"))
 
 
-def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of a ``numbered`` table whose number is in the one column of ``kept``, without the numbers."""
-    numbers = kept.select(F.col(kept.columns[0]).alias("_kept_row"))
-    return rows.join(numbers, rows[ROW] == numbers["_kept_row"], "left_semi").drop(ROW)
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it new to ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
 
 
-def keep_one_of_each(rows: DataFrame, groups: DataFrame, id_col: str, largest: bool = False) -> DataFrame:
-    """One row of each group of a ``numbered`` table: that with the least or the largest id, null only where no member has one.
+def with_row_keys(docs: DataFrame, row: Column | None) -> tuple[DataFrame, str]:
+    """``docs`` with a key of its own for each row, and the name of that column.
 
-    ``groups`` has two columns, the number of each row and the name of its
-    group. Rows that share the id too are told apart by their numbers.
+    ``row`` is such a key, for instance ``file_row(docs)``. Without one, rows
+    are numbered in a written copy, so that every later read finds the same.
     """
-    number, name = groups.columns
-    ids = rows.select(F.col(ROW).alias("_row_number"), F.col(id_col).cast("long").alias("_id"))
-    members = groups.select(F.col(number).alias("_member"), F.col(name).alias("_group")).join(ids, F.col("_member") == F.col("_row_number"))
-    place = F.struct(F.col("_id").isNull() != F.lit(largest), "_id", "_row_number")
-    chosen = members.groupBy("_group").agg((F.max if largest else F.min)(place).alias("chosen"))
-    return keep_rows(rows, chosen.select("chosen._row_number"))
+    key = free_name(docs, "row_key")
+    return (docs.withColumn(key, row), key) if row is not None else (materialise(docs.withColumn(key, F.monotonically_increasing_id()), "numbered"), key)
+
+
+def drop_rows(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in the one column of ``dropped``, and without the keys.
+
+    The keys are written first: the join then knows their size, and only where
+    they are many are the texts shuffled.
+    """
+    gone = materialise(dropped.select(F.col(dropped.columns[0]).alias("gone_key")), "dropped")
+    return docs.join(gone, docs[key] == gone["gone_key"], "left_anti").drop(key)

@@ -12,6 +12,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from gradecast.llm import bpe, chat, exact, packing, phrases, quality, simhash, suffixes, toxicity, urls
+from gradecast.llm.texts import file_row
 
 KINDS = "doc_id long, text string, lang string, source string, n_chars long, place string, digest string, fp int, kept string, spans int"
 WORDS = "the of and river stone light winter paper Glass été über, ok. house green".split()
@@ -231,7 +232,7 @@ def test_near_duplicates(docs, rows):
     assert Counter(map(tuple, simhash.near_duplicates(docs).collect())) == want
 
 
-def test_dropping_with_repeated_and_null_ids(spark):
+def test_dropping_with_repeated_and_null_ids(spark, tmp_path):
     # Made-up texts; "good" ones pass the quality rules, the short one does not.
     good = [" ".join(f"t{t}w{k}" for k in range(40)) for t in range(4)]
     rows = [(1, good[0]), (1, good[0]), (2, good[0]), (3, good[1]), (3, good[2]), (None, good[2]), (None, good[3]), (None, good[3]), (None, "short"), (3, "short")]
@@ -240,6 +241,10 @@ def test_dropping_with_repeated_and_null_ids(spark):
     assert left(quality.keep_good(docs)) == Counter(r for r in rows if r[1] != "short")
     assert left(exact.drop_exact_duplicates(docs)) == Counter([(2, good[0]), (3, good[1]), (3, good[2]), (None, good[3]), (3, "short")])
     assert left(simhash.drop_near_duplicates(docs)) == Counter([(1, good[0]), (3, good[1]), (3, good[2]), (None, good[3]), (3, "short")])
+    docs.write.parquet(str(tmp_path / "docs"))
+    files = spark.read.parquet(str(tmp_path / "docs"))
+    assert left(exact.drop_exact_duplicates(files, row=file_row(files))) == left(exact.drop_exact_duplicates(docs))
+    assert left(simhash.drop_near_duplicates(files, row=file_row(files))) == left(simhash.drop_near_duplicates(docs))
 
 
 def test_crowded_nodes_lose_no_link(spark):
