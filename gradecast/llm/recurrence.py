@@ -66,6 +66,16 @@ def least_of_some(values: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(sliding(np.concatenate((edge, low, edge)), width, np.maximum) == values)
 
 
+def in_parts(batch: pa.RecordBatch, anchors: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Anchors of a batch, found in a megabyte of text at a time: the words of that much are all that is held."""
+    found, first = [], 0
+    for part in slices([batch], size=1 << 20):
+        text, at, slot = anchors(part.column("text").to_pylist())
+        found.append((text + first, at, slot))
+        first += part.num_rows
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def recurring_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]], across: bool) -> DataFrame:
     """Places of anchors seen more than once (``across``: in more than one document), as an array per text.
 
@@ -75,7 +85,7 @@ def recurring_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], tuple[np
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=8 << 20):
-            text, at, slot = anchors(batch.column("text").to_pylist())
+            text, at, slot = in_parts(batch, anchors)
             if not len(text):
                 continue
             place, mark = (batch.column(c).to_numpy()[text] for c in ("place", "mark"))
