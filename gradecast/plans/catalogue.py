@@ -48,7 +48,7 @@ from gradecast.plans import reports as R
 from gradecast.plans.standardise import Feeds, Prepared, Run, final_grades, history_rows, load_feeds, prepare, regrade, standardise
 from gradecast.profiles import A_LEVEL, GCSE, PROFILES, Profile, profile_for
 from gradecast.session import table_path
-from gradecast.sources import feeds as FD
+from gradecast.sources import feeds as FD, ingest as IN
 from gradecast.sources.store import AssessmentTable, conform_submissions, is_folder, latest_per_key
 from gradecast.streaming import assessments as ST
 
@@ -109,7 +109,7 @@ def _latest_grades(spark, folder) -> DataFrame:
 
 def ingest_results_history(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed past results, written and read back."""
-    out = FD.ingest_results_history(spark, folder, table_path(spark, folder, "results_history"))
+    out = IN.ingest_results_history(spark, folder, table_path(spark, folder, "results_history"))
     return out.select(
         "entry_id", "candidate_id", "centre_no", "spec_code", "cert_code", "level", "grade", "series", "private_flag",
         "partial_absence", "age", "n_gcses", "mean_gcse_uk", "ks2_score",
@@ -118,7 +118,7 @@ def ingest_results_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_exam_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed current entries, written and read back."""
-    return FD.ingest_exam_entries(spark, folder, table_path(spark, folder, "exam_entries"))
+    return IN.ingest_exam_entries(spark, folder, table_path(spark, folder, "exam_entries"))
 
 
 def merge_centre_grades(spark: SparkSession, folder: str) -> DataFrame:

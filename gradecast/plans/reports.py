@@ -95,7 +95,7 @@ def report_marks(run: Run) -> DataFrame:
         *ENTRY_REPORT_COLUMNS, F.col("h").alias("Harmoniccands"), F.col("rank").alias("rank_noprivate"),
         F.col("mark").alias("CandidateMark"), grade_label("g", prof.scale).alias("UnadjustedGrade"),
     )
-    return m.unionByName(run.prepared.private_rows.select(*ENTRY_REPORT_COLUMNS), allowMissingColumns=True)
+    return m.unionByName(run.private.select(*ENTRY_REPORT_COLUMNS), allowMissingColumns=True)
 
 
 def report_boundaries(run: Run) -> DataFrame:
@@ -140,10 +140,14 @@ def publish(reports: dict[str, DataFrame], folder: str, profile: Profile) -> Dat
 
 
 def publish_stages(run: Run, folder: str) -> DataFrame:
-    """Write each entry's grade after every stage of a run; returns (report, path, n_rows)."""
-    prof = run.prepared.profile
-    private = run.slotted.where("is_private")
-    stages = {"initial": run.initial, "small": run.small, "independent": private, "final": run.final}
+    """Write each entry's grade after every stage of a run; returns (report, path, n_rows).
+
+    The first snapshot lists private candidates still without a grade, the
+    second only the modelled entries that it adjusts, later ones all entries.
+    """
+    prof = run.profile
+    initial = run.initial.unionByName(run.private, allowMissingColumns=True)
+    stages = {"initial": initial, "small": run.small, "independent": run.slotted, "final": run.final}
     graded = {
         name: rows.select("entry_id", "subject", "centre_no", "cag", "mark", grade_label("imputed", prof.scale).alias("grade"), "status")
         for name, rows in stages.items()

@@ -12,12 +12,13 @@ Stages, each a DataFrame transformation:
 
 Results that several stages reuse are materialised once (see
 ``gradecast.session.materialise``): prepared history, linked entries,
-predictions, marks and boundaries.
+predictions, marks and boundaries. Everything after the predictions is worked
+out on first use, so a job pays only for the stages that it reads.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -134,21 +135,6 @@ def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None =
     )
 
 
-@dataclass
-class Run:
-    """All named results of a run; every member is a lazy DataFrame."""
-
-    prepared: Prepared
-    marks: DataFrame
-    calibration: DataFrame
-    boundaries: DataFrame
-    initial: DataFrame  # grades from boundaries, before adjustments
-    small: DataFrame  # after the small-cohort adjustment
-    slotted: DataFrame  # with private candidates slotted in
-    final: DataFrame  # after private slotting and, where the profile asks, large cohorts
-    set_aside: DataFrame
-
-
 def one_row_per_entry(rows: DataFrame) -> DataFrame:
     """One row for each entry and subject, however many codes or repeated entry rows link them.
 
@@ -159,52 +145,87 @@ def one_row_per_entry(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_nth", F.row_number().over(order)).where("_nth = 1").drop("_nth")
 
 
-def standardise(feeds: Feeds, profile: Profile | str, min_subject_size: int | None = None) -> Run:
-    """Run every stage for one profile and return the named results."""
-    profile = profile_for(profile)
-    prep = prepare(feeds, profile, min_subject_size)
-    marks = materialise(impute_marks(one_row_per_entry(prep.model_rows), prep.predictions, profile), "marks")
-    calibration = calibration_population(marks, feeds.targets, profile)
-    boundaries = materialise(set_boundaries(calibration, feeds.targets, profile), "boundaries")
-    initial, small, slotted, final = grade_stages(marks, prep.private_rows, boundaries, feeds, profile)
-    aside = one_row_per_entry(set_aside(prep.current, prep.sizes))
-    return Run(prep, marks, calibration, boundaries, initial, small, slotted, final, aside)
-
-
-def grade_stages(
-    marks: DataFrame, private_rows: DataFrame, boundaries: DataFrame, feeds: Feeds, profile: Profile
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Grades by the national boundaries, then after small cohorts, private candidates and large cohorts.
+class Run:
+    """The named results of a run, each worked out when it is first asked for.
 
+    Given ``boundaries``, or ``marks`` too, take the place of the run's own.
     Each cohort's grades depend only on its own rows and the boundaries.
     """
-    cal = calibrated_subjects(feeds.targets, profile.min_target_matched, (profile.target_label,)).select(
-        "subject", F.col("calibrated").alias("_cal")
-    )
-    graded = apply_boundaries(marks, boundaries, profile.scale, points_out="_bpoints", grade_out="_bgrade")
-    graded = graded.join(F.broadcast(cal), "subject", "left").withColumn("_cal", F.coalesce(F.col("_cal"), F.lit(False)))
-    status = (
-        F.when(~F.col("_cal"), F.lit("uncalibrated subject"))
-        .when(F.col("mark").isNull(), F.lit("no prediction"))
-        .when(F.col("_bpoints").isNull(), F.lit("no boundaries"))
-        .otherwise(F.lit("calibrated"))
-    )
-    graded = graded.withColumn("status", status)
-    graded = graded.withColumn("imputed", F.when(F.col("status") == "calibrated", F.col("_bpoints")).otherwise(F.col("g")))
-    initial = graded.drop("_bpoints", "_bgrade", "_cal")
-    small = adjust_small_centres(initial, profile)
-    small = small.withColumn("status", F.when(F.col("h") <= F.lit(profile.small_no_weight), F.lit("small cohort")).otherwise(F.col("status")))
-    # Each adjustment reads its input several times: written once, the plan of the next one stays small.
-    small = materialise(small, "small")
-    private = one_row_per_entry(private_rows).join(small.select("entry_id", "subject"), ["entry_id", "subject"], "left_anti")
-    private = private.withColumn("status", F.lit("private"))
-    final = slotted = materialise(slot_private_candidates(small, private, profile), "slotted")
-    if profile.large_centre_step:
-        final = adjust_large_centres(final, feeds.large_cohorts, profile)
-    final = final.withColumn("final_grade", grade_label("imputed", profile.scale)).withColumn(
-        "unadjusted_grade", grade_label("g", profile.scale)
-    )
-    return initial, small, slotted, final
+
+    def __init__(self, prepared: Prepared, feeds: Feeds, boundaries: DataFrame | None = None, marks: DataFrame | None = None):
+        self.prepared, self.feeds, self.profile = prepared, feeds, prepared.profile
+        if boundaries is not None:
+            self.boundaries = boundaries
+        if marks is not None:
+            self.marks = marks
+
+    @cached_property
+    def marks(self) -> DataFrame:
+        """Modelled entries with rank, mark and unadjusted grade."""
+        return materialise(impute_marks(one_row_per_entry(self.prepared.model_rows), self.prepared.predictions, self.profile), "marks")
+
+    @cached_property
+    def private(self) -> DataFrame:
+        """Private entries, each once; an entry that is also modelled counts as that."""
+        rows = one_row_per_entry(self.prepared.private_rows)
+        return rows.join(self.marks.select("entry_id", "subject"), ["entry_id", "subject"], "left_anti").withColumn("status", F.lit("private"))
+
+    @cached_property
+    def calibration(self) -> DataFrame:
+        """Entries that set the boundaries."""
+        return calibration_population(self.marks, self.feeds.targets, self.profile)
+
+    @cached_property
+    def boundaries(self) -> DataFrame:
+        """National mark boundaries by subject and grade."""
+        return materialise(set_boundaries(self.calibration, self.feeds.targets, self.profile), "boundaries")
+
+    @cached_property
+    def initial(self) -> DataFrame:
+        """Grades from boundaries, before adjustments."""
+        cal = calibrated_subjects(self.feeds.targets, self.profile.min_target_matched, (self.profile.target_label,)).select(
+            "subject", F.col("calibrated").alias("_cal")
+        )
+        graded = apply_boundaries(self.marks, self.boundaries, self.profile.scale, points_out="_bpoints", grade_out="_bgrade")
+        graded = graded.join(F.broadcast(cal), "subject", "left").withColumn("_cal", F.coalesce(F.col("_cal"), F.lit(False)))
+        status = (
+            F.when(~F.col("_cal"), F.lit("uncalibrated subject"))
+            .when(F.col("mark").isNull(), F.lit("no prediction"))
+            .when(F.col("_bpoints").isNull(), F.lit("no boundaries"))
+            .otherwise(F.lit("calibrated"))
+        )
+        graded = graded.withColumn("status", status)
+        graded = graded.withColumn("imputed", F.when(F.col("status") == "calibrated", F.col("_bpoints")).otherwise(F.col("g")))
+        return graded.drop("_bpoints", "_bgrade", "_cal")
+
+    @cached_property
+    def small(self) -> DataFrame:
+        """Grades after the small-cohort adjustment."""
+        small = adjust_small_centres(self.initial, self.profile)
+        small = small.withColumn("status", F.when(F.col("h") <= F.lit(self.profile.small_no_weight), F.lit("small cohort")).otherwise(F.col("status")))
+        # Each adjustment reads its input several times: written once, the plan of the next one stays small.
+        return materialise(small, "small")
+
+    @cached_property
+    def slotted(self) -> DataFrame:
+        """These grades, and private candidates slotted in."""
+        return materialise(slot_private_candidates(self.small, self.private, self.profile), "slotted")
+
+    @cached_property
+    def final(self) -> DataFrame:
+        """Grades after private slotting and, where the profile asks, large cohorts."""
+        final = adjust_large_centres(self.slotted, self.feeds.large_cohorts, self.profile) if self.profile.large_centre_step else self.slotted
+        return final.withColumn("final_grade", grade_label("imputed", self.profile.scale)).withColumn("unadjusted_grade", grade_label("g", self.profile.scale))
+
+    @cached_property
+    def set_aside(self) -> DataFrame:
+        """Entries of subjects without history or below the minimum size."""
+        return one_row_per_entry(set_aside(self.prepared.current, self.prepared.sizes))
+
+
+def standardise(feeds: Feeds, profile: Profile | str, min_subject_size: int | None = None) -> Run:
+    """A run of all stages for one profile."""
+    return Run(prepare(feeds, profile, min_subject_size), feeds)
 
 
 COHORT = ["subject", "centre_no"]
@@ -219,15 +240,15 @@ def regrade(run: Run, feeds: Feeds, corrected: DataFrame) -> DataFrame:
     the run's history; subjects set aside then stay aside. Returns the run's
     final grades with those of touched cohorts replaced, and ``regraded``.
     """
-    prep, profile = run.prepared, run.prepared.profile
+    prep, profile = run.prepared, run.profile
     current = materialise(current_rows(feeds.grades, feeds.entries, feeds.subject_codes, feeds.dlp, profile), "corrected")
     rows = current.select("entry_id", *COHORT).unionByName(prep.current.select("entry_id", *COHORT))
     touched = materialise(rows.join(corrected.select("entry_id"), "entry_id", "left_semi").select(*COHORT).distinct(), "touched")
     kept = kept_current(current, prep.sizes).join(touched, COHORT, "left_semi")
     model_rows = kept.where(F.col("role") == "modelled")
     pred = M.predict_cohorts(model_rows, prep.inner, prep.matrix, prep.centre_history, prep.history_expected, profile)
-    marks = materialise(impute_marks(one_row_per_entry(model_rows), materialise(pred, "predictions"), profile), "marks")
-    final = grade_stages(marks, kept.where(F.col("role") == "private"), run.boundaries, feeds, profile)[-1]
+    again = replace(prep, current=current, model_rows=model_rows, private_rows=kept.where(F.col("role") == "private"), predictions=materialise(pred, "predictions"))
+    final = Run(again, feeds, run.boundaries).final
     unchanged = run.final.join(touched, COHORT, "left_anti")
     return final.select(*FINAL_COLUMNS, F.lit(True).alias("regraded")).unionByName(
         unchanged.select(*FINAL_COLUMNS, F.lit(False).alias("regraded"))

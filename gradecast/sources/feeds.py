@@ -1,4 +1,4 @@
-"""Feed schemas, readers and the two ingest jobs.
+"""Feed schemas and readers.
 
 Feeds are read with declared schemas and bound by column name, so yearly
 files whose columns come in another order stack correctly. Parquet binds
@@ -8,7 +8,6 @@ selecting by name.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Iterable
 
@@ -18,9 +17,6 @@ from pyspark.sql import types as T
 
 from gradecast.functions.columns import normalise_centre_no
 
-log = logging.getLogger(__name__)
-REPORTED_CELLS = 1000
-
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 
 
@@ -177,27 +173,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     target = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
-
-
-def ingest_results_history(spark: SparkSession, source_folder: str, target_path: str) -> DataFrame:
-    """Read the past-results feed and write the conformed history."""
-    conformed = conform_history(read_table(spark, source_folder, "results_history"))
-    return write_table(conformed, target_path)
-
-
-def ingest_exam_entries(spark: SparkSession, source_folder: str, target_path: str) -> DataFrame:
-    """Read this year's entry feed and write the conformed entries table."""
-    conformed = conform_entries(read_table(spark, source_folder, "exam_entries"))
-    return write_table(conformed, target_path)
-
-
-def ingest_history_files(spark: SparkSession, paths: Iterable[str], target_path: str) -> DataFrame:
-    """Stack past results from headed CSV files into the conformed history table.
-
-    Columns are bound by name, so files may order them differently. Number
-    cells that cannot be read are logged with their column and text.
-    """
-    paths = list(paths)
-    for cell in unreadable_numbers(spark, paths, "results_history").orderBy(F.desc("n"), "column_name", "text").limit(REPORTED_CELLS).collect():
-        log.warning("%s: %r is not a number (%s cells)", cell["column_name"], cell["text"], cell["n"])
-    return write_table(conform_history(read_csv_feed(spark, paths, "results_history")), target_path)

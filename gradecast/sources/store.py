@@ -140,7 +140,14 @@ def finished_writes(spark: SparkSession, folder: str) -> dict[str, str]:
     return chosen
 
 
-def write_once(df: DataFrame, folder: str, name: str) -> None:
+def input_state(spark: SparkSession, path: str) -> str:
+    """Text that changes when the files at ``path`` do: place, size, number of files and time of the last change."""
+    fs, p, _ = _fs(spark, path)
+    held = fs.getContentSummary(p)
+    return f"{path} {held.getLength()} {held.getFileCount()} {fs.getFileStatus(p).getModificationTime()}"
+
+
+def write_once(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as ``<folder>/<name>-<attempt>`` unless a finished attempt exists.
 
     Replaying the same step after a stop finds the finished attempt and
@@ -148,7 +155,7 @@ def write_once(df: DataFrame, folder: str, name: str) -> None:
     """
     spark = df.sparkSession
     if not any(c.rsplit("-", 1)[0] == name and committed(spark, f"{folder}/{c}") for c in _children(spark, folder)):
-        df.write.parquet(f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
+        df.write.partitionBy(*partition_by).parquet(f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
 
 
 def read_once_written(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
