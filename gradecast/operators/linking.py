@@ -177,3 +177,41 @@ def duplicate_entry_audit(entries_raw: DataFrame) -> DataFrame:
         .agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
         .where(F.col("n_rows") > 1)
     )
+
+
+def with_one_deleted(text: F.Column) -> F.Column:
+    """A text and all texts that it becomes by losing one character: two texts one edit apart have one of these in common."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+    return F.array_distinct(F.concat(F.array(text), F.when(F.length(text) > 0, shorter).otherwise(F.array().cast("array<string>"))))
+
+
+def suggest_links(latest: DataFrame, entries_raw: DataFrame, conformed: DataFrame, subject_codes: DataFrame, levels: tuple[str, ...]) -> DataFrame:
+    """Likely entries of teacher grades that link to none by their codes.
+
+    A grade and an entry that nothing links to are a likely pair at one level
+    and centre, where the entry's subject is one of the grade's codes and the
+    candidate ids are at most one edit apart. A grade keeps its closest pairs.
+
+    Ids are compared through ``with_one_deleted``: pairs meet in an equi-join
+    on level, centre, subject and a shortened id, so even in a very large
+    centre only near ids ever meet.
+    """
+    linked = link_assessments(latest, conformed).select("entry_id", "candidate_id", "centre_no", "entry_code", "link_tier")
+    tidy = lambda c: F.lower(F.trim(c))
+    codes = subject_codes.select(F.col("level").alias("qualification_level"), tidy("subject").alias("_subject"), F.explode(F.array("spec_code", "cert_code")).alias("_code"))
+    open_grades = latest.where(F.col("qualification_level").isin(*levels)).join(linked.where("link_tier is null").select("entry_id"), "entry_id", "left_semi")
+    grades = open_grades.select("entry_id", "qualification_level", "centre_no", "candidate_id", F.explode(F.array("spec_code", "cert_code")).alias("_code"))
+    grades = grades.join(F.broadcast(codes.distinct()), ["qualification_level", "_code"]).drop("_code").distinct()  # the code map is a lookup of fixed size
+    key = ["candidate_id", "centre_no", "entry_code"]
+    entries = entries_raw.select("qualification_level", normalise_centre_no("centre_no").alias("centre_no"), "candidate_id", "entry_code", tidy("subject_group").alias("_subject"))
+    entries = entries.distinct().join(linked.where("link_tier is not null").select(*key).distinct(), key, "left_anti").withColumnRenamed("candidate_id", "entry_candidate_id")
+    block = ["qualification_level", "centre_no", "_subject", "_near"]
+    pairs = grades.withColumn("_near", F.explode(with_one_deleted(F.col("candidate_id")))).join(
+        entries.withColumn("_near", F.explode(with_one_deleted(F.col("entry_candidate_id")))), block
+    )
+    found = pairs.withColumn("edits", F.levenshtein("candidate_id", "entry_candidate_id")).where("edits <= 1")
+    columns = ["entry_id", "qualification_level", "centre_no", "candidate_id", "entry_candidate_id", "entry_code", "edits"]
+    found = found.select(*columns).distinct()
+    per_grade = Window.partitionBy("entry_id")
+    closest = found.withColumn("_least", F.min("edits").over(per_grade)).where("edits = _least")
+    return closest.select(*columns, F.count(F.lit(1)).over(per_grade).alias("n_options"))

@@ -331,6 +331,33 @@ def backtest(history: DataFrame, cut_rows: DataFrame, series: str, profile: Prof
     return long.select("level", *COHORT, "grade", "n_test", "n_past", "actual", "pred")
 
 
+def year_effects(history: DataFrame, model_rows: DataFrame, cuts, matrix: DataFrame, predictions: DataFrame, profile: Profile) -> DataFrame:
+    """Predict each cohort again without each series of its own past, beside its full prediction.
+
+    A cohort without one series is treated as a cohort of its own, named by
+    centre and series left out, so all are predicted in one pass from counts.
+    One row per cohort, series and grade: n_series and n_left (rows in the
+    series and in the others), pred, and pred_without (null without others).
+    """
+    named = lambda series: F.struct("centre_no", F.col(series).alias("series"))
+    by_series = materialise(cohort_decile_counts(history.withColumn("centre_no", named("series")), cuts, profile), "series_counts")
+    parts = by_series.select("*", "centre_no.series").withColumn("centre_no", F.col("centre_no.centre_no"))
+    kept = predictions.select(*COHORT)
+    left_out = parts.groupBy(*COHORT, F.col("series").alias("left_out")).agg(F.sum("n").alias("n_series")).join(kept, COHORT, "left_semi")
+    others = parts.join(left_out, COHORT).where("series != left_out").withColumn("centre_no", named("left_out")).drop("left_out", "n_series", "series")
+    current = current_from_counts(cohort_decile_counts(model_rows, cuts, profile, grade_col=None), matrix, profile)
+    current = current.join(left_out, COHORT).withColumn("centre_no", named("left_out"))
+    past = history_from_counts(others, profile)
+    again = predict_centres(weights_from_counts(current, past, profile), past, expected_from_counts(others, matrix, profile, "p"), current, profile)
+    pts = profile.scale.points_best_first()
+    again = again.select("subject", "centre_no.*", F.col("n_history").alias("n_left"), *(F.col(f"pred{p}").alias(f"without{p}") for p in pts))
+    both = again.join(left_out.withColumnRenamed("left_out", "series"), [*COHORT, "series"]).join(predictions.select(*COHORT, *cdf_names("pred", profile.scale)), COHORT)
+    grades = F.inline(F.array(*(F.struct(F.lit(profile.scale.label(p)).alias("grade"), F.col(f"pred{p}").alias("pred"), F.col(f"without{p}").alias("pred_without")) for p in pts)))
+    return both.select(F.lit(profile.level).alias("level"), *COHORT, "series", "n_series", "n_left", grades).select(
+        "level", *COHORT, "series", "grade", "n_series", "n_left", "pred", "pred_without"
+    )
+
+
 def predictions_long(pred: DataFrame, profile: Profile) -> DataFrame:
     """One row per cohort and grade: r, raw, pred and h."""
     pts = profile.scale.points_best_first()

@@ -33,7 +33,14 @@ from gradecast.operators.centres import (
     renumber_closure,
     split_private as role_split,
 )
-from gradecast.operators.linking import assessment_link as link_table, duplicate_entry_audit as duplicates, entry_link_audit as link_audit, map_subjects as attach_subjects
+from gradecast.operators.linking import (
+    assessment_link as link_table,
+    attach_subject_by_spec,
+    duplicate_entry_audit as duplicates,
+    entry_link_audit as link_audit,
+    map_subjects as attach_subjects,
+    suggest_links,
+)
 from gradecast.operators.prepare import (
     PREPARED_HISTORY_COLUMNS,
     current_rows,
@@ -42,9 +49,9 @@ from gradecast.operators.prepare import (
     subject_sizes,
     subjects_without_history as history_presence,
 )
-from gradecast.operators import reviews as RV
+from gradecast.operators import evidence as EV, newcomers, reviews as RV
 from gradecast.operators.ranking import rank_rows
-from gradecast.plans import reports as R
+from gradecast.plans import reports as R, targets as TG
 from gradecast.plans.standardise import Feeds, Prepared, Run, final_grades, history_rows, load_feeds, prepare, regrade, standardise
 from gradecast.profiles import A_LEVEL, GCSE, PROFILES, Profile, profile_for
 from gradecast.session import table_path
@@ -376,8 +383,6 @@ def impute_marks(spark: SparkSession, folder: str, level: str = DEFAULT_LEVEL) -
     """Marks and unadjusted grades with each cohort's own history standing in for its prediction."""
     prof = profile_for(level)
     ranked = rank_order(_t(spark, folder, "centre_grades")).where(F.col("qualification_level") == F.lit(prof.level))
-    from gradecast.operators.linking import attach_subject_by_spec
-
     ranked = attach_subject_by_spec(ranked, _t(spark, folder, "subject_codes"), prof.level)
     h = M.centre_history(_prepared(spark, folder, prof), prof)
     marked = standin_marks(ranked, h, prof)
@@ -698,3 +703,82 @@ def backtest_centre_predictions(spark: SparkSession, folder: str) -> DataFrame:
         part = M.backtest(*history_rows(load_feeds(spark, folder), prof), prof.history_series[-1], prof)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _all_levels(job) -> DataFrame:
+    """The results of a job for every qualification level, stacked."""
+    out = None
+    for prof in PROFILES.values():
+        out = job(prof) if out is None else out.unionByName(job(prof))
+    return out
+
+
+def meet_final_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundaries of every level moved until the adjusted grades meet the national targets."""
+    return _all_levels(lambda prof: TG.meet_final_targets(_run(spark, folder, prof)[1]))
+
+
+def suggest_entry_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely entries for teacher grades that link to none by their codes."""
+    entries = _t(spark, folder, "exam_entries")
+    return suggest_links(_latest_grades(spark, folder), entries, FD.conform_entries(entries), _t(spark, folder, "subject_codes"), tuple(PROFILES))
+
+
+def predict_new_cohorts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Predicted grades of cohorts without history, from past cohorts with a similar intake."""
+    def job(prof: Profile) -> DataFrame:
+        prep = prepare(load_feeds(spark, folder), prof)
+        current = M.cohort_decile_counts(prep.model_rows, prep.inner, prof, grade_col=None)
+        return newcomers.predict_new_cohorts(current, prep.history_counts, prep.centre_history, prof, k)
+
+    return _all_levels(job)
+
+
+def boundary_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in boundaries with the interval that each would stay in if the marks were drawn again."""
+    return EV.boundary_intervals(_standin_boundaries(spark, folder), _standin_national_marks(spark, folder).select("subject", "mark"))
+
+
+def flag_unusual_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohorts whose teacher grades depart from their past results by more than chance."""
+    latest, codes = _latest_grades(spark, folder), _t(spark, folder, "subject_codes")
+
+    def job(prof: Profile) -> DataFrame:
+        current = attach_subject_by_spec(latest.where(F.col("qualification_level") == prof.level), codes, prof.level).withColumnRenamed("cag", "grade")
+        return EV.unusual_cohorts(current, _prepared(spark, folder, prof), prof)
+
+    return _all_levels(job)
+
+
+def fit_history_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subject, how far a cohort's past should lean towards the national results to predict the newest series best."""
+    return _all_levels(lambda prof: EV.fit_shrinkage(_prepared(spark, folder, prof), prof.history_series[-1], prof))
+
+
+def assessment_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every submitted teacher grade with the time it held."""
+    table = AssessmentTable(spark, table_path(spark, folder, "assessments"))
+    table.merge(_t(spark, folder, "centre_grades"))
+    return table.versions()
+
+
+def stream_submission_sittings(spark: SparkSession, folder: str, gap_minutes: int = 60) -> DataFrame:
+    """Each centre's submission sittings, from a stream."""
+    return ST.stream_sittings(
+        spark, _stream_source(spark, folder), table_path(spark, folder, "stream/sitting_rows"), table_path(spark, folder, "stream/sitting_progress"), gap_minutes
+    )
+
+
+def award_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The better of teacher grade and calculated grade for every latest teacher grade."""
+    ledger = entry_status_ledger(spark, folder)
+    return _all_levels(lambda prof: RV.awards(ledger, _run(spark, folder, prof)[1].final, prof))
+
+
+def prediction_year_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cohort's prediction with and without each past series."""
+    def job(prof: Profile) -> DataFrame:
+        prep = prepare(load_feeds(spark, folder), prof)
+        return M.year_effects(prep.history, prep.model_rows, prep.inner, prep.matrix, prep.predictions, prof)
+
+    return _all_levels(job)

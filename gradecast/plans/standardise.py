@@ -94,6 +94,7 @@ class Prepared:
     cuts: DataFrame
     inner: list
     matrix: DataFrame
+    history_counts: DataFrame  # rows per historical cohort and prior-attainment decile
     centre_history: DataFrame
     history_expected: DataFrame
     current: DataFrame  # linked, graded current rows with subjects and roles
@@ -131,7 +132,7 @@ def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None =
     private_rows = kept.where(F.col("role") == "private")
     pred = materialise(M.predict_cohorts(model_rows, inner, matrix, hist, hist_exp, profile), "predictions")
     return Prepared(
-        profile, graded, cut_rows, scores, cuts, inner, matrix, hist, hist_exp, current, sizes, model_rows, private_rows, pred
+        profile, graded, cut_rows, scores, cuts, inner, matrix, hist_counts, hist, hist_exp, current, sizes, model_rows, private_rows, pred
     )
 
 

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from gradecast.functions.columns import normalise_centre_no
 from gradecast.sources.feeds import SCHEMAS
@@ -73,6 +74,21 @@ def conform_submissions(batch: DataFrame) -> DataFrame:
     return batch.select(*SCHEMAS["centre_grades"].names).withColumn("centre_no", normalise_centre_no("centre_no"))
 
 
+def versions(rows: DataFrame) -> DataFrame:
+    """Every conformed submission with the time it held: from its own time up to, but not at, that of the next one of its key.
+
+    Of submissions with equal key and time the largest entry id counts. The
+    last version of a key has no end; it is the row of ``latest_per_key``.
+    """
+    newest = F.max(F.struct("entry_id", "cag", "centre_rank"))
+    kept = rows.groupBy(*SUBMISSION_KEY, "submitted_at").agg(newest.alias("_r")).select("_r.*", *SUBMISSION_KEY, "submitted_at")
+    own = Window.partitionBy(*SUBMISSION_KEY).orderBy("submitted_at")  # a key is one entry: few submissions
+    return kept.select(
+        "entry_id", *SUBMISSION_KEY, "cag", "centre_rank", F.row_number().over(own).alias("version"),
+        F.col("submitted_at").alias("valid_from"), F.lead("submitted_at").over(own).alias("valid_to"),
+    )
+
+
 class AssessmentTable:
     """The latest teacher grade per submission key, kept by appending batches of submissions."""
 
@@ -104,6 +120,10 @@ class AssessmentTable:
         """The latest submission of each key."""
         return latest_per_key(self.submissions())
 
+    def versions(self) -> DataFrame:
+        """Every submission with the time it held, for reading grades as they stood at any moment."""
+        return versions(self.submissions())
+
     def merge(self, batch: DataFrame, name: str | None = None) -> None:
         """Append a batch of raw teacher-grade rows.
 

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
+from gradecast.functions.columns import normalise_centre_no
 from gradecast.operators.allocate import points_by_level
 from gradecast.operators.linking import grades_for_link, link_assessments
 from gradecast.sources.feeds import SCHEMAS
@@ -135,3 +137,34 @@ def submission_day_counts(partials: DataFrame) -> DataFrame:
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count_distinct("candidate_id").cast("bigint").alias("n_candidates"),
     )
+
+
+def sittings(submissions: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Group each centre's submissions into sittings: a row less than the gap after the one before belongs to the same one.
+
+    Rows are reduced to one per centre and time before they are ordered.
+    """
+    times = submissions.groupBy("centre_no", "submitted_at").agg(F.sum("n_rows").alias("n_rows"))
+    own = Window.partitionBy("centre_no").orderBy("submitted_at")
+    apart = F.unix_micros("submitted_at") - F.unix_micros(F.lag("submitted_at").over(own)) >= gap_minutes * 60_000_000
+    begins = times.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_sitting", F.sum("_new").over(own))
+    per_sitting = begins.groupBy("centre_no", "_sitting").agg(F.min("submitted_at").alias("started_at"), F.max("submitted_at").alias("ended_at"), F.sum("n_rows").alias("n_rows"))
+    placed = submissions.select("centre_no", "submitted_at", "candidate_id").join(begins.select("centre_no", "submitted_at", "_sitting"), ["centre_no", "submitted_at"])
+    candidates = placed.groupBy("centre_no", "_sitting").agg(F.count_distinct("candidate_id").alias("n_candidates"))
+    return per_sitting.join(candidates, ["centre_no", "_sitting"]).drop("_sitting")
+
+
+def stream_sittings(spark: SparkSession, source: str | tuple[str, str], partials_path: str, checkpoint: str, gap_minutes: int = 60) -> DataFrame:
+    """Each centre's sittings, while submissions arrive.
+
+    A batch leaves its rows per centre, time and candidate, once under its
+    batch id. Sittings are cut when they are read, so a late row may lengthen
+    one, join two, or form its own.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(normalise_centre_no("centre_no").alias("centre_no"), "submitted_at", "candidate_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        write_once(rows, partials_path, batch_name(batch_id))
+
+    _run(submission_stream(spark, source), handle, checkpoint)
+    rows = read_once_written(spark, partials_path, "centre_no string, submitted_at timestamp, candidate_id string, n_rows long")
+    return sittings(rows, gap_minutes)
