@@ -10,24 +10,27 @@ every symbol. Each merge (u, v) adds a gadget, in rank order:
 A path is then exactly what applying all merges in order would produce, and a
 word has one path. States are stored as versions (token, rank at which it was
 entered): ``closed`` holds the arc each gadget took away and ``right`` the
-part through which a merged token was left, so the table grows by one entry a
-merge instead of a row of arcs a state.
+part through which a merged token was left, so they grow by one entry a merge
+instead of a row of arcs a state. Words step through a table that reads the
+longest token from a position and names each token's next shorter one; whether
+a state has that arc is worked out on its first use and kept.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from gradecast.llm.texts import map_batches, pick, slices
 
 CACHED_WORDS = 250_000
+KEPT_ARCS = 2_000_000
 NOT_SPACE = regex.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
@@ -48,12 +51,29 @@ class MergeAutomaton:
             self._add_gadget(rank, u, v)
             made.add(u + v)
         self.arcs.clear()
-        self.spelled: dict = {}
-        for token in made:
-            node = self.spelled
-            for symbol in self._symbols(token):
-                node = node.setdefault(symbol, {})
-            node[""] = token
+        self._compile(made)
+
+    def _compile(self, tokens: set[str]) -> None:
+        """Table that reads the longest token from a position, and each token's next shorter one."""
+        self.table: dict = {"": None}
+        self.shorter: dict[str, str | None] = {}
+        self.width: dict[str, int] = {}
+        for token in tokens:
+            node, symbols = self.table, self._symbols(token)
+            for symbol in symbols:
+                node = node.setdefault(symbol, {"": None})
+            node[""], self.width[token] = token, len(symbols)
+        self.longest = max(self.width.values(), default=1)
+        nodes = [self.table]
+        while nodes:
+            node = nodes.pop()
+            for symbol, below in node.items():
+                if symbol:
+                    if below[""] is None:
+                        below[""] = node[""]
+                    else:
+                        self.shorter[below[""]] = node[""]
+                    nodes.append(below)
 
     def _symbols(self, token: str) -> list[str]:
         if token in self.left:
@@ -89,37 +109,49 @@ class MergeAutomaton:
             needed, token = self.rank.get(token, -1), self.left.get(token)
         return True
 
+    def _takes(self, state: str | None, token: str) -> bool:
+        """Work out whether the state after ``state`` has the arc ``token``, and note it in the table of arcs."""
+        is_open = self._open(state, token)
+        if len(self.arcs) < KEPT_ARCS:
+            self.arcs[state, token] = is_open
+        return is_open
+
     def encode(self, symbols: list[str]) -> list[str]:
-        """Tokens of the one path that spells ``symbols``."""
-        n = len(symbols)
-        if n == 1:
-            return symbols
-        last: list[str | None] = [None] * (n + 1)
-        begins = [0] * (n + 1)
-        reached = [True] + [False] * n
-        arcs = self.arcs
-        for i in range(n):
-            if not reached[i]:
-                continue
-            state, node = last[i], self.spelled
-            for j in range(i, n):
-                node = node.get(symbols[j])
-                if node is None:
+        """Tokens of the one path that spells ``symbols``.
+
+        Longer arcs are tried first. Only one path leads to each position, so
+        a position from which none leads on is given up for good.
+        """
+        n, i, state = len(symbols), 0, None
+        table, shorter, width, arcs = self.table, self.shorter, self.width, self.arcs
+        path: list[str] = []
+        given_up = set()
+        while i < n:
+            node = table
+            for symbol in symbols[i : i + self.longest] if i else symbols:
+                if symbol not in node:
                     break
-                token = node.get("")
-                if token is not None and not reached[j + 1]:
+                node = node[symbol]
+            token = node[""]
+            while True:
+                while token is not None:
                     is_open = arcs.get((state, token))
                     if is_open is None:
-                        is_open = self._open(state, token)
-                        if len(arcs) < 2_000_000:
-                            arcs[state, token] = is_open
-                    if is_open:
-                        last[j + 1], begins[j + 1], reached[j + 1] = token, i, True
-        path = []
-        while n:
-            path.append(last[n])
-            n = begins[n]
-        return path[::-1]
+                        is_open = self._takes(state, token)
+                    if is_open and not (given_up and i + width[token] in given_up):
+                        break
+                    token = shorter[token]
+                if token is not None:
+                    break
+                given_up.add(i)
+                token = path.pop()
+                state = path[-1] if path else None
+                i -= width[token]
+                token = shorter[token]
+            path.append(token)
+            state = token
+            i += width[token]
+        return path
 
 
 def byte_symbols() -> dict[int, str]:
@@ -136,30 +168,41 @@ class WordEncoder:
         spec = json.loads(definition)
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = {str(i): token for token, i in self.ids.items()}
+        self.numbers = {token: str(i) for token, i in self.ids.items()}
+        self.labels = {number: token for token, number in self.numbers.items()}
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.end = model["end_of_word_suffix"] or ""
         self.automaton = MergeAutomaton(model["vocab"], merges)
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("(" + "|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) + ")")
-        self.symbol = byte_symbols()
+        self.prepare = Tokenizer.from_str(definition)  # for its character classes only
         self.words: dict[str, str] = {}
+        self.known: dict[str, str] = {}
 
     def _word(self, word: str) -> str:
         """Ids of a run without white space, as text."""
-        word = unicodedata.normalize("NFC", word)
-        word = "".join(c.lower() for c in word) if "Σ" in word else word.lower()  # the library has no final sigma
-        out = []
-        for piece in self.pieces.findall(word):
-            symbols = [self.symbol[b] for b in piece.encode()]
-            symbols[-1] += self.end
-            out += self.automaton.encode(symbols)
-        return " ".join(str(self.ids[t]) for t in out)
+        if word.isascii() and word.isprintable():
+            pieces = self.pieces.findall(word.lower())
+        else:
+            pieces = [p for p, _ in self.prepare.pre_tokenizer.pre_tokenize_str(self.prepare.normalizer.normalize_str(word))]
+        known, out = self.known, []
+        for piece in pieces:
+            ids = known.get(piece)
+            if ids is None:
+                symbols = list(piece)
+                symbols[-1] += self.end
+                ids = " ".join(map(self.numbers.__getitem__, self.automaton.encode(symbols)))
+                if len(known) >= CACHED_WORDS:
+                    known.clear()
+                if len(piece) < 64:
+                    known[piece] = ids
+            out.append(ids)
+        return " ".join(out)
 
     def encode(self, text: str) -> str:
         """Ids of a text in decimals, joined by one space."""
         if "<" in text and len(parts := self.special.split(text)) > 1:
-            return " ".join(x for i, p in enumerate(parts) if (x := str(self.ids[p]) if i % 2 else self.encode(p)))
+            return " ".join(x for i, p in enumerate(parts) if (x := self.numbers[p] if i % 2 else self.encode(p)))
         words = NOT_SPACE.findall(text) if SEPARATORS.search(text) else text.split()
         known, out = self.words, []
         for word in words:

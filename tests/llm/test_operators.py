@@ -81,6 +81,17 @@ def test_token_digests_match_the_library(docs, rows, vocabulary):
     assert Counter(map(tuple, bpe.token_digests(docs, vocabulary("word_bpe_49k.json")).collect())) == want
 
 
+def test_ids_of_any_character_match_the_library(vocabulary):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder, rng = bpe.WordEncoder(vocabulary("word_bpe_49k.json")), random.Random(7)
+    plain = [*range(1, 0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(map(chr, rng.choices(plain, k=12))) for _ in range(5000)]
+    texts += ["".join(map(chr, rng.choices(range(1, 0x250), k=12))) for _ in range(5000)]
+    texts += [f"a{chr(c)}b{chr(c)}{chr(c)}" for c in plain[::17]] + ["-" * 100_000, "ab" * 50_000]
+    for text in texts:
+        assert encoder.encode(text) == " ".join(map(str, library.encode(text, add_special_tokens=False).ids)), ascii(text[:50])
+
+
 def test_automaton_equals_merging_in_rank_order():
     rng = random.Random(5)
     for _ in range(60):
