@@ -44,23 +44,23 @@ def teacher_order(*tiebreak: str) -> list[F.Column]:
 
 # Teacher ranks per bucket when ranking a cohort: a bucket holds one CAG and this many ranks.
 RANK_BUCKET = 64
-# Rows without a teacher rank are bucketed by entry id in ranges of this width.
-UNRANKED_BUCKET = 1 << 12
+# Crowded buckets are cut by rank, and equal or missing ranks by entry id in ranges of this width.
+ID_RANGE = 1 << 12
 
 
 def teacher_buckets() -> list[F.Column]:
-    """Coarse, non-null keys that order like ``teacher_order``: CAG, rank range, then entry-id range for unranked rows."""
-    unranked = F.col("centre_rank").isNull()
-    return [
-        (-F.col("points")).cast("int"),
-        F.when(unranked, F.lit(1 << 30)).otherwise(F.floor(F.col("centre_rank") / F.lit(RANK_BUCKET))).cast("bigint"),
-        F.when(unranked, F.floor(F.col("entry_id") / F.lit(UNRANKED_BUCKET))).otherwise(F.lit(0)).cast("bigint"),
-    ]
+    """Coarse, non-null keys that order like ``teacher_order``: CAG, then rank range with missing ranks last."""
+    rank_range = F.floor(F.col("centre_rank") / F.lit(RANK_BUCKET)).cast("bigint")
+    return [(-F.col("points")).cast("int"), F.coalesce(rank_range, F.lit(1 << 30).cast("bigint"))]
 
 
 def rank_cohorts(df: DataFrame, cohort: list[str], tiebreak: tuple[str, ...], rank_col: str, size_col: str | None) -> DataFrame:
-    """Teacher rank order within each cohort, ranked bucket by bucket (see ``rank_in_groups``)."""
-    return rank_in_groups(df, cohort, teacher_order(*tiebreak), teacher_buckets(), rank_col=rank_col, size_col=size_col)
+    """Teacher rank order within each cohort, ranked bucket by bucket (see ``rank_in_groups``).
+
+    ``tiebreak`` begins with the entry id.
+    """
+    finer = [F.col("centre_rank"), F.floor(F.col("entry_id") / F.lit(ID_RANGE))]
+    return rank_in_groups(df, cohort, teacher_order(*tiebreak), teacher_buckets(), rank_col=rank_col, size_col=size_col, split_exprs=finer)
 
 
 def centre_rank_order(grades_raw: DataFrame) -> DataFrame:

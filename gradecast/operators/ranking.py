@@ -130,7 +130,7 @@ def values_at_ranks(
     return hit.select(*keep, F.col(value).cast("double").alias(out_col))
 
 
-def join_back(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_back(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-key table derived from ``rows`` back onto ``rows``; keys compare nulls as equal."""
     keys = list(keys)
     renamed = table.select(*[F.col(c).alias(f"_k_{c}") for c in keys], *[c for c in table.columns if c not in keys])
@@ -138,7 +138,7 @@ def join_back(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     for c in keys:
         term = rows[c].eqNullSafe(renamed[f"_k_{c}"])
         cond = term if cond is None else cond & term
-    return rows.join(renamed, cond).drop(*[f"_k_{c}" for c in keys])
+    return rows.join(renamed, cond, how).drop(*[f"_k_{c}" for c in keys])
 
 
 def rank_in_groups(
@@ -148,6 +148,8 @@ def rank_in_groups(
     bucket_exprs: Sequence[Column],
     rank_col: str = "rank",
     size_col: str | None = None,
+    split_exprs: Sequence[Column] = (),
+    crowded: int = 1 << 12,
 ) -> DataFrame:
     """Number rows 1..n within each group in ``order_cols`` order.
 
@@ -156,10 +158,19 @@ def rank_in_groups(
     group's bucket counts gives every bucket its offset, and only inside a
     bucket are rows sorted. A group holding a third of all rows is thus
     ranked by many tasks, one per bucket, instead of one.
+
+    A bucket of more than ``crowded`` rows, such as one of equal ranks, is cut
+    further by ``split_exprs``, which order like the order inside a bucket.
     """
     group = list(group_cols)
     names = [f"_rb{i}" for i in range(len(bucket_exprs))]
     x = df.withColumns(dict(zip(names, bucket_exprs)))
+    if split_exprs:
+        full = x.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("_bc")).where(F.col("_bc") > F.lit(crowded))
+        x = join_back(x, full.select(*group, *names, F.lit(True).alias("_full")), [*group, *names], "left")
+        parts = {f"_rs{i}": F.when(F.col("_full"), e) for i, e in enumerate(split_exprs)}
+        x = x.withColumns(parts).drop("_full")
+        names += parts
     counts = x.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("_bc"))
     upto = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sel = [*group, *names, (F.sum("_bc").over(upto) - F.col("_bc")).alias("_bstart")]
