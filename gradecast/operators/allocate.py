@@ -96,9 +96,8 @@ def impute_marks(model_rows: DataFrame, predictions: DataFrame, profile: Profile
     """
     pts = profile.scale.points_best_first()
     pred = predictions.select("subject", "centre_no", "h", *[F.col(f"pred{p}") for p in pts])
-    j = model_rows.join(pred, ["subject", "centre_no"], "left")
-    j = rank_cohorts(j, ["subject", "centre_no"], ("entry_id", "matched_on", "link_no"), "rank", "cohort_size")
-    j = j.withColumn("rho", (F.col("rank") - F.lit(0.5)) / F.col("cohort_size"))
+    j = rank_cohorts(model_rows, ["subject", "centre_no"], ("entry_id", "matched_on", "link_no"), "rank", "cohort_size")
+    j = j.join(pred, ["subject", "centre_no"], "left").withColumn("rho", (F.col("rank") - F.lit(0.5)) / F.col("cohort_size"))
     return place_in_cdf(j, "rho", "pred", profile.scale, profile.mark_digits)
 
 
