@@ -26,6 +26,7 @@ from gradecast.llm.texts import map_batches, slices
 
 WINDOW = 200
 ANCHOR = 16
+BUCKET_BYTES = 8 << 20  # of input for each bucket of suffixes: what a task merges at once stays the same as tables grow
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 
 
@@ -213,9 +214,17 @@ KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
 def _surroundings(window: int, buckets: int):
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=8 << 20):
-            rows, seen, runs = [], {}, {}
+            seen, runs, settled = {}, {}, {}
+
+            def settle(place: int, mark: int, begin: int, until: int) -> None:
+                spans = settled.setdefault((place, mark), [])
+                if spans and spans[-1][0] <= begin <= spans[-1][1]:  # periodic text settles at every step: its spans travel as one
+                    spans[-1][1] = max(until, spans[-1][1])
+                else:
+                    spans.append([begin, until])
+
             for place, mark, text, anchors in zip(*(batch.column(c).to_pylist() for c in ("place", "mark", "text", "anchors"))):
-                for at in anchors:
+                for at in sorted(anchors):
                     begin, until = max(0, at - window + ANCHOR), min(len(text), at + window)
                     if until - begin < window:
                         continue
@@ -226,10 +235,11 @@ def _surroundings(window: int, buckets: int):
                         bucket = xxhash.xxh64_intdigest(text[at : at + ANCHOR]) % buckets
                         runs.setdefault(bucket, []).append(Suffix(text[at:until], text[begin:at][::-1], place, mark, at))
                     else:  # the whole surroundings repeat within this slice
-                        rows.append((mark, place, mark, begin, until, None))
+                        settle(place, mark, begin, until)
                         if other:
-                            rows.append((other[1], *other, None))
+                            settle(*other)
                             seen[key] = ()
+            rows = [(mark, place, mark, *span, None) for (place, mark), spans in settled.items() for span in spans]
             rows += [(bucket, 0, 0, 0, 0, front_coded(run)) for bucket, run in runs.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), KINDS)], ["slot", "place", "mark", "begin", "until", "body"])
@@ -282,7 +292,8 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_i
     the window stay whole. An empty table gives an empty result.
     """
     texts = marked(docs, id_col, text_col)
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // BUCKET_BYTES, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spans = repeated_spans(texts, lambda t: byte_anchors(t, window), False, _surroundings(window, buckets), _matcher(window))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

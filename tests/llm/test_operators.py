@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -310,6 +311,16 @@ def test_repeated_strings(docs, rows):
     assert Counter(map(tuple, suffixes.repeated_strings(docs).drop("kept").collect())) == want
 
 
+def test_periodic_text_settles_in_few_spans():
+    text = b"-" * 50_000
+    _, anchors, _ = suffixes.byte_anchors([text])
+    batch = pa.RecordBatch.from_pydict({"place": [1], "mark": [2], "text": [text], "anchors": [anchors.tolist()[::-1]]})
+    sent = [row for out in suffixes._surroundings(200, 4)(iter([batch])) for row in out.to_pylist()]
+    settled = [(row["begin"], row["until"]) for row in sent if row["body"] is None]
+    assert len(anchors) > 40_000 and len(sent) < 1000
+    assert min(settled)[0] <= 200 and max(until for _, until in settled) == len(text)
+
+
 def test_merged_runs_are_sorted():
     rng = random.Random(6)
     made = [suffixes.Suffix(bytes(rng.choices(b"ab", k=rng.randint(0, 9))), b"", i, 0, 0) for i in range(200)]
