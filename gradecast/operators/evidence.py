@@ -14,6 +14,7 @@ from gradecast.operators.allocate import UNREACHABLE_BOUNDARY
 from gradecast.operators.model import COHORT
 from gradecast.operators.ranking import join_back, rank_in_groups, values_at_ranks
 from gradecast.profiles import Profile
+from gradecast.session import materialise
 
 MIDDLE_95 = 1.96  # standard deviations on either side
 
@@ -91,8 +92,9 @@ def unusual_cohorts(current: DataFrame, past: DataFrame, profile: Profile, most_
     return found.select("level", *COHORT, "n_current", "n_hist", "win_share", "z", "p", "q", (F.col("q") <= most_false).alias("flagged"))
 
 
-#: Strengths that are tried: 0, then 0.01 to 10,000 in steps of two percent.
-STRENGTHS = [0.0, *(min(0.01 * 1.02**i, 10_000.0) for i in range(699))]
+STEP = 1.02
+#: Strengths that are tried first: 0, then 0.01 to 10,000 in steps of two percent.
+STRENGTHS = [0.0, *(min(0.01 * STEP**i, 10_000.0) for i in range(699))]
 
 
 def fit_shrinkage(history: DataFrame, series: str, profile: Profile) -> DataFrame:
@@ -114,13 +116,20 @@ def fit_shrinkage(history: DataFrame, series: str, profile: Profile) -> DataFram
     sums = x.groupBy("subject", F.coalesce("on", F.lit(0)).alias("n")).agg(
         F.count(F.lit(1)).alias("cohorts"), F.sum("an").alias("rows"), total(lambda p: gap(p) * gap(p)).alias("pp"), total(lambda p: gap(p) * lean(p)).alias("pq"), total(lambda p: lean(p) * lean(p)).alias("qq")
     )
-    tried = sums.withColumn("k", F.explode(F.array(*map(F.lit, STRENGTHS))))
+    sums = materialise(sums, "errors_by_size")
     weight = F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.col("n") / (F.col("n") + F.col("k")))
     mean = lambda part: F.sum(part) / (F.sum("rows") * len(pts))
-    errors = tried.groupBy("subject", "k").agg(
+    errors = lambda tried: tried.groupBy("subject", "k").agg(
         F.sum("cohorts").alias("n_cohorts"), F.greatest(mean(F.col("pp") - 2 * weight * F.col("pq") + weight * weight * F.col("qq")), F.lit(0.0)).alias("error"), mean(F.col("pp")).alias("error_national")
     )
-    best = errors.groupBy("subject").agg(
-        F.first("n_cohorts").alias("n_cohorts"), F.min(F.struct("error", "k")).alias("_b"), F.max(F.when(F.col("k") == 0, F.col("error"))).alias("error_own"), F.max("error_national").alias("error_national")
+    least = F.min(F.struct("error", "k")).alias("_b")
+    coarse = errors(sums.withColumn("k", F.explode(F.array(*map(F.lit, STRENGTHS))))).groupBy("subject").agg(
+        F.first("n_cohorts").alias("n_cohorts"), least, F.max(F.when(F.col("k") == 0, F.col("error"))).alias("error_own"), F.max("error_national").alias("error_national")
     )
+    # A second look between the neighbours of the best: where one strength fits exactly, its neighbours still miss.
+    k = F.col("_b.k")
+    low, high = F.when(k > STRENGTHS[1], k / STEP).otherwise(0.0), F.least(F.greatest(k * STEP, F.lit(STRENGTHS[1])), F.lit(STRENGTHS[-1]))
+    between = coarse.select("subject", F.explode(F.transform(F.sequence(F.lit(0), F.lit(400)), lambda i: low + (high - low) * i / 400)).alias("k"))
+    fine = errors(sums.join(F.broadcast(between), "subject")).groupBy("subject").agg(least.alias("_f"))  # 401 strengths a subject
+    best = coarse.join(fine, "subject").withColumn("_b", F.least("_b", "_f"))
     return best.select(F.lit(profile.level).alias("level"), "subject", "n_cohorts", "_b.k", "_b.error", "error_own", "error_national")

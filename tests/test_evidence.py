@@ -106,6 +106,14 @@ def test_fitted_strength_is_the_best(spark):
     assert got["follows its past"].k < got["is noise"].k
 
 
+def test_an_exact_fit_is_found(spark):
+    cohort = lambda centre, series, better, n: [("x", centre, series, "A")] * better + [("x", centre, series, "U")] * (n - better)
+    # Past shares 3/4 and, nationally, 1/2: a strength of 4 gives the 5/8 that was reached.
+    rows = cohort("1", "June 2018", 3, 4) + cohort("2", "June 2018", 1, 4) + cohort("1", "June 2019", 5, 8)
+    found = fit_shrinkage(spark.createDataFrame(rows, "subject string, centre_no string, series string, grade string"), "June 2019", AS_LEVEL).first()
+    assert found.k == pytest.approx(4, rel=1e-3) and found.error <= 1e-9 < found.error_own
+
+
 def test_new_cohorts_take_after_similar_ones(spark):
     rng = random.Random(4)
     pts = A_LEVEL.scale.points_best_first()
