@@ -297,7 +297,9 @@ def test_cut_documents_keep_columns_and_layout(spark):
     assert sorted(map(tuple, got.collect())) == [(1, rows[0][1], "a", len(rows[0][1])), (2, "two \nthree  four", "b", 16), (4, None, "d", None)]
 
 
-def test_repeated_strings(docs, rows):
+@pytest.mark.parametrize("bucket_bytes", [suffixes.BUCKET_BYTES, 500])
+def test_repeated_strings(docs, rows, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", bucket_bytes)
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
     want = Counter()
