@@ -41,6 +41,38 @@ def blocks(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, list[
     yield first, texts[first:]
 
 
+def gram_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of runs of ``ANCHOR`` bytes, given as two numbers each."""
+    grams = first * MIX
+    grams = (grams ^ (grams >> np.uint64(31)) ^ second) * MIX
+    return grams ^ (grams >> np.uint64(32))
+
+
+def surroundings(text: bytes, anchors: list[int], window: int) -> Iterator[tuple[int, int, int]]:
+    """Each anchor with the text around it (begin, anchor, until) that only it has to settle.
+
+    Equal windows have the same least anchor, so an anchor answers for the
+    windows in which no other is less: its text ends where a lesser one comes in.
+    """
+    at = np.sort(np.array(anchors, np.int64))
+    eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+    values, places = gram_hashes(eight[at], eight[at + 8]).tolist(), at.tolist()
+    for i, (value, place) in enumerate(zip(values, places)):
+        begin, until = max(0, place - window + ANCHOR), min(len(text), place + window)
+        k = i - 1
+        while k >= 0 and places[k] >= begin:
+            if values[k] < value:
+                begin = places[k] + 1
+            k -= 1
+        k = i + 1
+        while k < len(places) and places[k] + ANCHOR <= until:
+            if values[k] < value:
+                until = places[k] + ANCHOR - 1
+            k += 1
+        if until - begin >= window:
+            yield begin, place, until
+
+
 def byte_anchors(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of ``ANCHOR`` bytes, at least one in every ``window`` bytes of a text."""
     found = []
@@ -50,9 +82,7 @@ def byte_anchors(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray,
             continue
         ends = np.cumsum(np.fromiter(map(len, block), np.int64, len(block)))
         eight = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
-        grams = eight[:-8] * MIX
-        grams = (grams ^ (grams >> np.uint64(31)) ^ eight[8:]) * MIX
-        grams ^= grams >> np.uint64(32)
+        grams = gram_hashes(eight[:-8], eight[8:])
         at = least_of_some(grams, window - ANCHOR + 1)
         text = np.searchsorted(ends, at, "right")
         inside = at + ANCHOR <= ends[text]
@@ -84,18 +114,19 @@ class Suffix:
 
 
 def front_coded(suffixes: list[Suffix]) -> bytes:
-    """A sorted run: what each suffix shares with the one before, and the rest."""
+    """A sorted run, compressed: what each suffix shares with the one before, and the rest."""
     out, before = [], b""
     for s in sorted(suffixes, key=lambda s: s.right):
         same = shared_length(before, s.right)
         out.append((same, s.right[same:], s.left, s.place, s.mark, s.at))
         before = s.right
-    return pickle.dumps(out)
+    run = pickle.dumps(out)
+    return len(run).to_bytes(8, "little") + pa.compress(run, "zstd", asbytes=True)
 
 
 def read_run(run: bytes) -> Iterator[tuple[int, Suffix]]:
     before = b""
-    for same, rest, *others in pickle.loads(run):
+    for same, rest, *others in pickle.loads(pa.decompress(run[8:], int.from_bytes(run[:8], "little"), "zstd")):
         before = before[:same] + rest
         yield same, Suffix(before, *others)
 
@@ -224,10 +255,7 @@ def _surroundings(window: int, buckets: int):
                     spans.append([begin, until])
 
             for place, mark, text, anchors in zip(*(batch.column(c).to_pylist() for c in ("place", "mark", "text", "anchors"))):
-                for at in sorted(anchors):
-                    begin, until = max(0, at - window + ANCHOR), min(len(text), at + window)
-                    if until - begin < window:
-                        continue
+                for begin, at, until in surroundings(text, anchors, window):
                     key = at - begin, text[begin:until]
                     other = seen.get(key)
                     if other is None:

@@ -368,3 +368,12 @@ def test_empty_tables(spark, docs, vocabulary):
     none = docs.limit(0)
     for result in (exact.exact_duplicates(none), bpe.token_digests(none, vocabulary("word_bpe_49k.json")), quality.quality_verdicts(none), packing.pack_documents(none, vocabulary("byte_bpe_50k.json")), simhash.near_duplicates(none), phrases.repeated_passages(none), suffixes.repeated_strings(none), exact.drop_exact_duplicates(none), simhash.drop_near_duplicates(none), quality.keep_good(none), phrases.drop_repeated_passages(none)):
         assert result.count() == 0
+
+
+def test_surroundings_hold_every_window_once_and_little_more():
+    text = bytes(random.Random(3).choices(b"abcdefgh ", k=20_000))
+    _, anchors, _ = suffixes.byte_anchors([text])
+    sent = list(suffixes.surroundings(text, anchors.tolist(), 200))
+    held = Counter(start for begin, _, until in sent for start in range(begin, until - 199))
+    assert set(held) == set(range(len(text) - 199)) and max(held.values()) == 1
+    assert sum(until - begin for begin, _, until in sent) < 0.85 * 384 * len(anchors)
