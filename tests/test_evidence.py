@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from gradecast.operators.allocate import nearest_rank_boundaries
 from gradecast.operators.evidence import boundary_intervals, fit_shrinkage, unusual_cohorts
+from gradecast.operators import newcomers
 from gradecast.operators.newcomers import DECILES, predict_new_cohorts
 from gradecast.profiles import A_LEVEL, AS_LEVEL
 
@@ -114,7 +116,10 @@ def test_an_exact_fit_is_found(spark):
     assert found.k == pytest.approx(4, rel=1e-3) and found.error <= 1e-9 < found.error_own
 
 
-def test_new_cohorts_take_after_similar_ones(spark):
+@pytest.mark.parametrize("at_once", [(1 << 12, 1 << 16), (1, 7)])
+def test_new_cohorts_take_after_similar_ones(spark, monkeypatch, at_once):
+    monkeypatch.setattr(newcomers, "NEW_AT_ONCE", at_once[0])
+    monkeypatch.setattr(newcomers, "PAST_AT_ONCE", at_once[1])
     rng = random.Random(4)
     pts = A_LEVEL.scale.points_best_first()
     counts = lambda names: [(s, c, d, rng.randint(1, 9)) for s in ("x", "y") for c in names for d in rng.sample([*DECILES, None], 4)]
@@ -139,3 +144,10 @@ def test_new_cohorts_take_after_similar_ones(spark):
         near = sorted(near)[:3]
         assert r.n_neighbours == len(near) and r.n_current == sum(n for s, c, _, n in new if (s, c) == (r.subject, r.centre_no))
         assert r.pred == (pytest.approx(sum(x[3] * x[4] for x in near) / sum(x[3] for x in near)) if near else None)
+
+
+def test_only_the_nearest_cohorts_leave_a_task():
+    profiles = {f"d{d}": [0.1] * 3000 for d in DECILES}
+    new = pa.table({"subject": ["x"] * 2, "centre_no": ["n1", "n2"], **{c: v[:2] for c, v in profiles.items()}})
+    found = newcomers.nearest_of(new, pa.table({"_no": range(3000, 0, -1), **profiles}), 3).to_pydict()
+    assert found["centre_no"] == ["n1"] * 3 + ["n2"] * 3 and sorted(found["_key"][:3]) == [1, 2, 3]
