@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gradecast.plans.standardise import load_feeds, standardise
+from gradecast.plans.standardise import first_rows, load_feeds, one_row_per_entry, standardise
 from gradecast.profiles import A_LEVEL, AS_LEVEL, GCSE
 
 
@@ -116,3 +116,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_numbered_rows_are_one_row_per_entry(run):
+    prof, _, r = run
+    key = ["entry_id", "subject", "matched_on", "link_no"]
+    for rows in (r.prepared.model_rows, r.prepared.private_rows):
+        once = first_rows(rows, prof)
+        assert sorted(map(tuple, once.select(*key).collect())) == sorted(map(tuple, one_row_per_entry(rows).select(*key).collect()))
+        assert prof.calibration_score in once.columns and "role" not in once.columns
