@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gradecast.operators.model import hazen_cuts
-from gradecast.operators.ranking import rank_rows, values_at_ranks
+from gradecast.operators.ranking import nearest_graded_neighbours, rank_in_groups, rank_rows, values_at_ranks
 
 
 def _rows(seed=7, n=600):
@@ -108,3 +108,20 @@ def test_neighbours_across_chunks(spark):
             above = next((v for _, v in reversed(seq[:i]) if v is not None), None)
             below = next((v for _, v in seq[i + 1:] if v is not None), None)
             assert got[(g, r)] == (above, below)
+
+
+def test_ranking_and_neighbours_shuffle_whole_rows_once(spark):
+    rows = spark.createDataFrame([(c, i, i % 3, "text") for c in ("a", None) for i in range(1, 9)], "c string, i int, g int, wide string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = rank_in_groups(rows, ["c"], [F.col("i")], [F.floor(F.col("i") / 4)], rank_col="r", size_col="n")
+        near = nearest_graded_neighbours(rows, ["c"], "i", "g", chunk=4)
+        for found in (ranked, near):
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            nodes = [line.split("Exchange hashpartitioning")[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+            assert sum(node.startswith("(_key") for node in nodes) == 1
+        assert sorted((r.c or "", r.i, r.r, r.n) for r in ranked.collect()) == [(c, i, i, 8) for c in ("", "a") for i in range(1, 9)]
+        assert {(r.i, r.above, r.below) for r in near.collect()} == {(i, (i - 1) % 3 if i > 1 else None, (i + 1) % 3 if i < 8 else None) for i in range(1, 9)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
