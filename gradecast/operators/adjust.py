@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.columns import blend, clamp_between_neighbours, grade_from_cdf, grade_label, normalise_centre_no, taper_weight
 from gradecast.operators.allocate import rank_cohorts
-from gradecast.operators.ranking import cohort_totals, nearest_graded_neighbours
+from gradecast.operators.ranking import cohort_totals, join_back, nearest_graded_neighbours
 from gradecast.profiles import Profile
 
 COHORT = ["subject", "centre_no"]
@@ -19,7 +19,8 @@ def small_cohort_cdfs(graded: DataFrame, profile: Profile, grade_col: str = "imp
 
     ``grade_col`` holds model grade points; a null grade counts only in the
     denominator. Cohort totals are aggregated and joined back, so a very
-    large cohort is combined map-side rather than in one task.
+    large cohort is combined map-side rather than in one task. Only rows of
+    small cohorts are shuffled; others get nulls.
     """
     pts = profile.scale.points_best_first()
     n = F.count(F.lit(1))
@@ -28,9 +29,9 @@ def small_cohort_cdfs(graded: DataFrame, profile: Profile, grade_col: str = "imp
         aggs.append((F.count_if(F.col("points") >= F.lit(p)) / n).alias(f"cag{p}"))
         aggs.append((F.count_if(F.col(grade_col) >= F.lit(p)) / n).alias(f"mod{p}"))
     small = F.col("h") <= F.lit(profile.small_no_weight)
-    out = cohort_totals(graded, COHORT, aggs)
-    out = out.withColumns({c: F.when(small, F.col(c)) for c in ["_n", *[f"{k}{p}" for k in ("cag", "mod") for p in pts]]})
-    return out.withColumn("w", F.when(small, taper_weight("h", profile.small_full_weight, profile.small_no_weight)))
+    out = cohort_totals(graded.where(small), COHORT, aggs)
+    out = out.withColumn("w", taper_weight("h", profile.small_full_weight, profile.small_no_weight))
+    return out.unionByName(graded.where(~F.coalesce(small, F.lit(False))), allowMissingColumns=True)
 
 
 def adjust_small_centres(graded: DataFrame, profile: Profile, grade_col: str = "imputed") -> DataFrame:
@@ -56,8 +57,20 @@ def slot_private_candidates(graded: DataFrame, private_rows: DataFrame, profile:
     Private rows join their cohort's graded rows; ranks are redone with them.
     A private entry takes its CAG limited to the range between the nearest
     graded entries above and below, found chunk by chunk with running
-    windows (see ``nearest_graded_neighbours``).
+    windows (see ``nearest_graded_neighbours``). Where ``graded`` has ranks,
+    cohorts without a private entry keep them as ``full_rank`` and are not
+    ranked again; their rows have no neighbours.
     """
+    if "rank" in graded.columns:
+        # Private entries are few, and so are their cohorts: small enough to broadcast.
+        joined = private_rows.select(*COHORT).distinct().withColumn("_joined", F.lit(True))
+        flagged = join_back(graded, F.broadcast(joined), COHORT, "left")
+        rest = flagged.where("_joined is null").drop("_joined").withColumns({"is_private": F.lit(False), "full_rank": F.col("rank")})
+        return _slotted(flagged.where("_joined").drop("_joined"), private_rows, grade_col).unionByName(rest, allowMissingColumns=True)
+    return _slotted(graded, private_rows, grade_col)
+
+
+def _slotted(graded: DataFrame, private_rows: DataFrame, grade_col: str) -> DataFrame:
     allrows = graded.unionByName(private_rows.withColumn("is_private", F.lit(True)), allowMissingColumns=True)
     allrows = allrows.withColumn("is_private", F.coalesce(F.col("is_private"), F.lit(False)))
     allrows = rank_cohorts(allrows, COHORT, ("entry_id", "matched_on", "link_no"), "full_rank", None)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from gradecast.operators.adjust import adjust_small_centres, tie_block_best
+from gradecast.operators.adjust import adjust_small_centres, slot_private_candidates, tie_block_best
 from gradecast.operators.allocate import apply_boundaries, nearest_rank_boundaries, place_in_cdf
 from gradecast.profiles import A_LEVEL, GCSE
 
@@ -74,3 +74,15 @@ def test_tie_blocks(spark):
     with_null = df.withColumn("m", F.when(F.col("centre_rank") == 2, F.lit(None)).otherwise(F.col("m")))
     got = [r["best"] for r in tie_block_best(with_null, "m", 10).orderBy("centre_rank").collect()]
     assert got == [None] * 10 + [4, 4]
+
+
+def test_only_cohorts_with_private_candidates_are_ranked_again(spark):
+    kinds = "entry_id long, matched_on string, link_no int, subject string, centre_no string, points int, centre_rank int"
+    graded = [(i, "spec", 1, "x", centre, 6 - i % 4, i % 4, i % 4 + 1, 5 - i % 4) for centre, first in (("a", 0), (None, 4), ("b", 8)) for i in range(first, first + 4)]
+    private = [(50, "spec", 1, "x", "a", 6, 2), (51, "spec", 1, "x", None, 1, 9)]
+    got = slot_private_candidates(spark.createDataFrame(graded, kinds + ", rank long, imputed int"), spark.createDataFrame(private, kinds), A_LEVEL)
+    rows = {r.entry_id: r for r in got.collect()}
+    assert len(rows) == 14 and sum(r.is_private for r in rows.values()) == 2
+    assert (rows[50].full_rank, rows[50].imputed) == (2, 5) and (rows[51].full_rank, rows[51].imputed) == (5, 1)
+    assert [rows[i].full_rank for i in (0, 1, 8, 9)] == [1, 3, 1, 2]
+    assert rows[9].above is None and rows[1].above is not None
