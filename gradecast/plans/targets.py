@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.columns import clamp_unit, grade_points
-from gradecast.operators.adjust import adjust_small_centres
+from gradecast.operators.adjust import COHORT, adjust_large_centres, adjust_small_centres, large_cohort_list, slot_private_candidates
 from gradecast.operators.allocate import nearest_rank_boundaries
 from gradecast.plans.standardise import Run
 from gradecast.session import materialise
@@ -17,10 +17,19 @@ SUBJECT_GRADE = ["subject", "grade"]
 
 
 def reached_shares(run: Run, calibration: DataFrame) -> DataFrame:
-    """Share of each subject's calibration entries at or above each grade, once small and large cohorts are adjusted."""
-    scale = run.profile.scale
-    graded = run.final if run.profile.large_centre_step else adjust_small_centres(run.initial, run.profile)
-    rows = calibration.select("entry_id", "subject").join(graded.select("entry_id", "subject", "imputed"), ["entry_id", "subject"])
+    """Share of each subject's calibration entries at or above each grade, once small and large cohorts are adjusted.
+
+    Private candidates can change other grades only in listed large cohorts, so only there are they slotted in.
+    """
+    profile, scale, kept = run.profile, run.profile.scale, ["entry_id", "subject", "imputed"]
+    if profile.large_centre_step:
+        listed = large_cohort_list(run.feeds.large_cohorts, profile.large_centre_subjects)
+        inside = lambda rows: rows.join(listed, COHORT, "left_semi")
+        large = adjust_large_centres(slot_private_candidates(inside(run.small), inside(run.private), profile), run.feeds.large_cohorts, profile)
+        graded = large.select(*kept).unionByName(run.small.join(listed, COHORT, "left_anti").select(*kept))
+    else:
+        graded = adjust_small_centres(run.initial, profile).select(*kept)
+    rows = calibration.select("entry_id", "subject").join(graded, ["entry_id", "subject"])
     pts = [p for p in scale.points_best_first() if p > 0]
     shares = rows.groupBy("subject").agg(*((F.count_if(F.col("imputed") >= p) / F.count(F.lit(1))).alias(f"_s{p}") for p in pts))
     return shares.select("subject", F.inline(F.array(*(F.struct(F.lit(scale.label(p)).alias("grade"), F.col(f"_s{p}").alias("reached")) for p in pts))))

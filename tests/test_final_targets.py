@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from gradecast.plans.standardise import load_feeds, standardise
-from gradecast.plans.targets import meet_final_targets
+from gradecast.plans.targets import meet_final_targets, reached_shares
 
 
 def test_no_subject_misses_by_more_than_before(spark, data_dir):
@@ -21,3 +21,15 @@ def test_no_subject_misses_by_more_than_before(spark, data_dir):
     for own in by_subject.values():
         cuts = [b for _, b in sorted(own) if b is not None]
         assert cuts == sorted(cuts)
+
+
+def test_shares_are_those_of_the_whole_run(spark, data_dir):
+    run = standardise(load_feeds(spark, f"{data_dir}/sf0.01"), "GCSE", min_subject_size=20)
+    calibration = run.calibration.select("entry_id", "subject", "mark")
+    got = {(r.subject, r.grade): r.reached for r in reached_shares(run, calibration).collect()}
+    assert "slotted" not in vars(run)
+    graded = defaultdict(list)
+    for r in calibration.join(run.final.select("entry_id", "subject", "imputed"), ["entry_id", "subject"]).collect():
+        graded[r.subject].append(r.imputed)
+    scale = run.profile.scale
+    assert got and got == {(s, scale.label(p)): sum(x is not None and x >= p for x in own) / len(own) for s, own in graded.items() for p in scale.points_best_first() if p > 0}
