@@ -8,6 +8,7 @@ import pytest
 from gradecast.plans.reports import publish_stages, report_marks
 from gradecast.plans.standardise import load_feeds, standardise
 from gradecast.sources.ingest import ingest_history_files, ingest_results_history
+from gradecast.sources.store import open_writers
 
 KEY = ["entry_id", "subject"]
 
@@ -52,6 +53,15 @@ def test_history_is_kept_by_series_and_written_once(spark, tmp_path):
     assert (9, "June 2018") in read() and len([p for p in target.iterdir() if (p / "_SUCCESS").exists()]) == 2
 
 
+def test_partition_folders_are_written_without_sorting(spark):
+    spark.sql("create table if not exists by_series (entry_id long, series string) using parquet partitioned by (series)")
+    plan = lambda: spark.sql("explain insert into by_series select id, cast(id % 3 as string) from range(9)").first()[0]
+    before = plan()
+    with open_writers(spark):
+        inside = plan()
+    assert "Sort [" in before and "Sort [" not in inside and plan().count("Sort [") == before.count("Sort [")
+
+
 def test_all_unreadable_cells_are_kept(spark, tmp_path, caplog):
     path = tmp_path / "history.csv"
     path.write_text("entry_id,age,grade\n" + "".join(f"{i},age {i},A\n" for i in range(1500)))
