@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.columns import blend, clamp_between_neighbours, grade_from_cdf, grade_label, normalise_centre_no, taper_weight
-from gradecast.operators.allocate import rank_cohorts
-from gradecast.operators.ranking import cohort_totals, join_back, nearest_graded_neighbours
+from gradecast.operators.allocate import LARGE_COHORT, rank_cohorts, teacher_order
+from gradecast.operators.ranking import cohort_totals, join_back, nearest_graded_neighbours, split_by_size
 from gradecast.profiles import Profile
 
 COHORT = ["subject", "centre_no"]
@@ -63,20 +63,41 @@ def slot_private_candidates(graded: DataFrame, private_rows: DataFrame, profile:
     """
     if "rank" in graded.columns:
         # Private entries are few, and so are their cohorts: small enough to broadcast.
-        joined = private_rows.select(*COHORT).distinct().withColumn("_joined", F.lit(True))
+        joined = private_rows.groupBy(*COHORT).agg(F.count(F.lit(1)).alias("_joined"))
         flagged = join_back(graded, F.broadcast(joined), COHORT, "left")
         rest = flagged.where("_joined is null").drop("_joined").withColumns({"is_private": F.lit(False), "full_rank": F.col("rank")})
-        return _slotted(flagged.where("_joined").drop("_joined"), private_rows, grade_col).unionByName(rest, allowMissingColumns=True)
-    return _slotted(graded, private_rows, grade_col)
+        inside = flagged.where("_joined is not null")
+        large = inside.where(F.col("rank") > F.lit(LARGE_COHORT)).select(*COHORT).unionByName(joined.where(F.col("_joined") > F.lit(LARGE_COHORT)).select(*COHORT))
+        few, many = split_by_size(_together(inside.drop("_joined"), private_rows), COHORT, large)
+        return _slotted_small(few, grade_col).unionByName(_slotted(many, grade_col)).unionByName(rest, allowMissingColumns=True)
+    return _slotted(_together(graded, private_rows), grade_col)
 
 
-def _slotted(graded: DataFrame, private_rows: DataFrame, grade_col: str) -> DataFrame:
+def _together(graded: DataFrame, private_rows: DataFrame) -> DataFrame:
     allrows = graded.unionByName(private_rows.withColumn("is_private", F.lit(True)), allowMissingColumns=True)
-    allrows = allrows.withColumn("is_private", F.coalesce(F.col("is_private"), F.lit(False)))
-    allrows = rank_cohorts(allrows, COHORT, ("entry_id", "matched_on", "link_no"), "full_rank", None)
-    allrows = nearest_graded_neighbours(allrows, COHORT, "full_rank", grade_col)
+    return allrows.withColumn("is_private", F.coalesce(F.col("is_private"), F.lit(False)))
+
+
+RANK_IDS = ("entry_id", "matched_on", "link_no")
+
+
+def _slotted_small(rows: DataFrame, grade_col: str) -> DataFrame:
+    """``_slotted`` for cohorts that one task can hold: one shuffle serves ranks and neighbours."""
+    own = Window.partitionBy(*COHORT)
+    nearest = lambda order: F.last(grade_col, ignorenulls=True).over(own.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    ranked = rows.withColumn("full_rank", F.row_number().over(own.orderBy(*teacher_order(*RANK_IDS))).cast("bigint"))
+    ranked = ranked.withColumn("above", nearest(F.col("full_rank").asc())).withColumn("below", nearest(F.col("full_rank").desc()))
+    return _clamped(ranked, grade_col)
+
+
+def _slotted(rows: DataFrame, grade_col: str) -> DataFrame:
+    ranked = rank_cohorts(rows, COHORT, RANK_IDS, "full_rank", None)
+    return _clamped(nearest_graded_neighbours(ranked, COHORT, "full_rank", grade_col), grade_col)
+
+
+def _clamped(rows: DataFrame, grade_col: str) -> DataFrame:
     slotted = clamp_between_neighbours("points", "above", "below")
-    return allrows.withColumn(grade_col, F.when(F.col("is_private"), slotted).otherwise(F.col(grade_col)))
+    return rows.withColumn(grade_col, F.when(F.col("is_private"), slotted).otherwise(F.col(grade_col)))
 
 
 def large_cohort_list(large_cohorts: DataFrame, subjects: tuple[str, ...]) -> DataFrame:

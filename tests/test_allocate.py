@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from gradecast.operators.adjust import adjust_small_centres, slot_private_candidates, tie_block_best
-from gradecast.operators.allocate import apply_boundaries, nearest_rank_boundaries, place_in_cdf
+from gradecast.operators.allocate import apply_boundaries, impute_marks, nearest_rank_boundaries, place_in_cdf
 from gradecast.profiles import A_LEVEL, GCSE
 
 CDF = [0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 1.0]  # A* down to U
@@ -86,3 +86,21 @@ def test_only_cohorts_with_private_candidates_are_ranked_again(spark):
     assert (rows[50].full_rank, rows[50].imputed) == (2, 5) and (rows[51].full_rank, rows[51].imputed) == (5, 1)
     assert [rows[i].full_rank for i in (0, 1, 8, 9)] == [1, 3, 1, 2]
     assert rows[9].above is None and rows[1].above is not None
+
+
+def test_large_cohorts_get_the_marks_and_slots_of_small_ones(spark, monkeypatch):
+    # Made-up cohorts of seven entries with tied and missing ranks, and one private entry in each.
+    rows = [(i, "cert", 1, f"S{i % 3}", "C", i % 5 + 1, None if i % 4 == 0 else i % 3) for i in range(21)]
+    schema = "entry_id long, matched_on string, link_no int, subject string, centre_no string, points int, centre_rank int"
+    entries, private = spark.createDataFrame(rows, schema), spark.createDataFrame([(90 + i, "cert", 1, f"S{i}", "C", 3, 1) for i in range(3)], schema)
+    predictions = entries.groupBy("subject", "centre_no").agg(F.count("*").alias("n_current"), F.lit(20.0).alias("h"), *(F.lit((7 - p) / 7).alias(f"pred{p}") for p in range(7)))
+
+    def graded():
+        marks = impute_marks(entries, predictions, A_LEVEL)
+        out = slot_private_candidates(marks.withColumn("imputed", F.col("g")), private, A_LEVEL)
+        return sorted(tuple(r) for r in out.select("entry_id", F.coalesce("mark", F.lit(-1.0)), "full_rank", "imputed").collect())
+
+    small = graded()
+    for module in ("allocate", "adjust"):
+        monkeypatch.setattr(f"gradecast.operators.{module}.LARGE_COHORT", 2)
+    assert len(small) == 24 and graded() == small
