@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from gradecast.operators.adjust import adjust_small_centres, slot_private_candidates, tie_block_best
 from gradecast.operators.allocate import apply_boundaries, impute_marks, nearest_rank_boundaries, place_in_cdf
+from gradecast.operators.model import expected_from_counts
 from gradecast.profiles import A_LEVEL, GCSE
 
 CDF = [0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 1.0]  # A* down to U
@@ -104,3 +105,14 @@ def test_large_cohorts_get_the_marks_and_slots_of_small_ones(spark, monkeypatch)
     for module in ("allocate", "adjust"):
         monkeypatch.setattr(f"gradecast.operators.{module}.LARGE_COHORT", 2)
     assert len(small) == 24 and graded() == small
+
+
+def test_expected_shares_take_one_shuffle(spark, capsys):
+    pts = A_LEVEL.scale.points_best_first()
+    counts = spark.createDataFrame([("S", "C", 1, 3), ("S", "C", 2, 1), ("S", "D", None, 2)], "subject string, centre_no string, _d int, n long")
+    matrix = spark.createDataFrame([("S", 1, 9, *[1.0] * 7), ("S", 2, 9, *[0.5] * 7)], "subject string, decile int, n long, " + ", ".join(f"m{p} double" for p in pts))
+    found = expected_from_counts(counts, matrix, A_LEVEL, "p")
+    found.explain()
+    by_cohort = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "centre_no#" in line]
+    assert len(by_cohort) == 1
+    assert {(r.centre_no, r.n_with_cell, r.p6) for r in found.collect()} == {("C", 4, 0.875), ("D", 0, None)}
