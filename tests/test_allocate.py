@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from gradecast.operators.adjust import adjust_small_centres, slot_private_candidates, tie_block_best
 from gradecast.operators.allocate import apply_boundaries, impute_marks, nearest_rank_boundaries, place_in_cdf
 from gradecast.operators.model import expected_from_counts
-from gradecast.profiles import A_LEVEL, GCSE
+from gradecast.operators.prepare import current_rows, current_rows_by_level
+from gradecast.profiles import A_LEVEL, GCSE, PROFILES
+from gradecast.sources.feeds import SCHEMAS, conform_entries
 
 CDF = [0.1, 0.3, 0.5, 0.7, 0.9, 0.95, 1.0]  # A* down to U
 
@@ -116,3 +118,20 @@ def test_expected_shares_take_one_shuffle(spark, capsys):
     by_cohort = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "centre_no#" in line]
     assert len(by_cohort) == 1
     assert {(r.centre_no, r.n_with_cell, r.p6) for r in found.collect()} == {("C", 4, 0.875), ("D", 0, None)}
+
+
+def test_several_levels_are_linked_in_one_pass(spark):
+    grades = spark.createDataFrame(
+        [(1, "a", "7", "C1", "S1", "A level", "B", 1), (2, "a", "7", "C2", "S2", "GCSE", "9", 1), (3, "b", "7", "C1", "S1", "AS", "A", 1)],
+        "entry_id long, candidate_id string, centre_no string, cert_code string, spec_code string, qualification_level string, cag string, centre_rank int",
+    )
+    codes = spark.createDataFrame(
+        [("Art", "A level", "t", "C1", "S1"), ("Art", "AS", "t", "C1", "S1"), ("Art", "GCSE", "t", "C2", "S2")], "subject string, level string, qual_type string, cert_code string, spec_code string"
+    )
+    entries = conform_entries(spark.createDataFrame([], SCHEMAS["exam_entries"]))
+    dlp = spark.createDataFrame([], "centre_no string")
+    both = current_rows_by_level(grades, entries, codes, dlp, tuple(PROFILES.values()))
+    for profile in PROFILES.values():
+        one = current_rows(grades, entries, codes, dlp, profile)
+        same = both.where(F.col("level") == profile.level).select(*one.columns)
+        assert one.count() == same.count() == 2 and one.exceptAll(same).isEmpty()
