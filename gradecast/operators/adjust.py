@@ -9,6 +9,7 @@ from gradecast.functions.columns import blend, clamp_between_neighbours, grade_f
 from gradecast.operators.allocate import LARGE_COHORT, rank_cohorts, teacher_order
 from gradecast.operators.ranking import cohort_totals, join_back, nearest_graded_neighbours, split_by_size
 from gradecast.profiles import Profile
+from gradecast.session import materialise
 
 COHORT = ["subject", "centre_no"]
 
@@ -69,7 +70,7 @@ def slot_private_candidates(graded: DataFrame, private_rows: DataFrame, profile:
         inside = flagged.where("_joined is not null")
         large = inside.where(F.col("rank") > F.lit(LARGE_COHORT)).select(*COHORT).unionByName(joined.where(F.col("_joined") > F.lit(LARGE_COHORT)).select(*COHORT))
         few, many = split_by_size(_together(inside.drop("_joined"), private_rows), COHORT, large)
-        return _slotted_small(few, grade_col).unionByName(_slotted(many, grade_col)).unionByName(rest, allowMissingColumns=True)
+        return _slotted_small(few, grade_col).unionByName(_slotted(materialise(many, "large"), grade_col)).unionByName(rest, allowMissingColumns=True)
     return _slotted(_together(graded, private_rows), grade_col)
 
 

@@ -23,6 +23,7 @@ from gradecast.functions.columns import (
 )
 from gradecast.operators.ranking import group_sizes, rank_in_groups, split_by_size, values_at_ranks
 from gradecast.profiles import PROFILES, GradeScale, Profile
+from gradecast.session import materialise
 
 # A boundary that no mark reaches: used when a grade's target share is 0.
 UNREACHABLE_BOUNDARY = 1001.0
@@ -106,7 +107,8 @@ def impute_marks(model_rows: DataFrame, predictions: DataFrame, profile: Profile
     few = few.join(pred, cohort, "left").withColumns({
         "rank": F.row_number().over(own.orderBy(*teacher_order(*tiebreak))).cast("bigint"), "cohort_size": F.count(F.lit(1)).over(own),
     })
-    many = rank_cohorts(many, cohort, tiebreak, "rank", "cohort_size")
+    # The ranking reads its rows several times.
+    many = rank_cohorts(materialise(many, "large"), cohort, tiebreak, "rank", "cohort_size")
     many = many.join(F.broadcast(pred.join(predictions.where(F.col("n_current") > F.lit(LARGE_COHORT)).select(*cohort), cohort, "left_semi")), cohort, "left")
     j = few.unionByName(many).withColumn("rho", (F.col("rank") - F.lit(0.5)) / F.col("cohort_size"))
     return place_in_cdf(j, "rho", "pred", profile.scale, profile.mark_digits).drop(*cdf_names("pred", profile.scale))
@@ -257,4 +259,4 @@ def set_boundaries(calibration: DataFrame, targets: DataFrame, profile: Profile)
     """
     shares = target_shares(targets, (profile.target_label,)).select("subject", "grade", "share")
     shares = shares.where(grade_points("grade", profile.scale) > 0)
-    return nearest_rank_boundaries(calibration.select("subject", "mark"), shares)
+    return nearest_rank_boundaries(materialise(calibration.select("subject", "mark"), "calibration"), shares)
