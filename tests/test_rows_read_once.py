@@ -1,13 +1,24 @@
 """Rows that several steps of a run need are worked out once."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from gradecast.operators.allocate import impute_marks
+from gradecast.plans.standardise import Run
 from gradecast.profiles import A_LEVEL
 
 ENTRY = "entry_id long, matched_on string, link_no int, subject string, centre_no string, points int, centre_rank int"
 
 
+def test_private_entries_are_written_once(spark, capsys):
+    rows = spark.createDataFrame([(i, "cert", 1, "S", "C", 3, i) for i in range(4)], ENTRY)
+    run = Run(SimpleNamespace(profile=A_LEVEL, private_rows=rows.withColumn("role_row", F.lit(1))), None, marks=rows.where("entry_id = 2"))
+    run.private.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(r.entry_id for r in run.private.collect()) == [0, 1, 3]
+
+
 def test_ranking_large_cohorts_reads_all_entries_once(spark, capsys):
     rows = spark.createDataFrame([(i, "cert", 1, "S", "C", 3, i) for i in range(4)], ENTRY)
     shares = ", ".join(f"pred{p} double" for p in range(7))
