award_results: read feeds once for all levels

Symptom: award_results prepared past results six times, worked out the latest grades four times, and each level read the linked rows of every level.
Evidence: On 0.01 GB it read 9,617,601 rows and planned 275 exchanges on 0.10 GB; scans by table, from Spark's event log, showed results_history six times and centre_grades five times.
Fix: Past results of all levels are prepared in one pass, latest grades are written once, and tables shared by levels are written in a folder for each level, so that a level opens only its own files. entry_status_ledger and other jobs over all levels gain too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4383 -> 3808 s, shuffle 9.23 -> 8.68 GB, spill 0.03 -> 0.13 GB, read 9.33 -> 5.33 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 1242 -> 1242 MB; at 6 GB of input CPU 17078 -> 15695 s, shuffle 57.68 -> 54.41 GB, spill 0.01 -> 0.37 GB, read 58.05 -> 32.72 GB, longest task 23 -> 36 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 4384 -> 4267 s, shuffle 9.21 -> 8.66 GB, spill 0.43 -> 0.51 GB, read 9.46 -> 5.54 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 1476 -> 1476 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
 from operator import or_
@@ -27,11 +28,14 @@ def prepare_history(
     renumbers: DataFrame,
     subject_codes: DataFrame,
     dlp: DataFrame,
-    profile: Profile,
+    profile: Profile | tuple[Profile, ...],
     apply_grade_rules: bool = True,
 ) -> DataFrame:
     """One level's usable history from the conformed results.
 
+    Given several profiles, the results are read once for all of them, and
+    ``level`` tells their rows apart.
+
     Centres are renumbered one step, subjects attached by both codes (each
     match a row), and rows kept when the map level is the profile's, the
     series and reform phase are in scope, the candidate sat every paper, and
@@ -40,24 +44,31 @@ def prepare_history(
     subjects go; the decile cuts are trained before those two rules.
     All filters are conjunctive and sit above two broadcast joins.
     """
+    several = isinstance(profile, tuple)
+    profiles = profile if several else (profile,)
     remapped = remap_centres(history, renumbers)
     mapped = map_subjects(
-        remapped.drop("level"), subject_codes, level=profile.level,
-        map_cols=("subject", "qual_type", "reform_phase"),
+        remapped.drop("level"), subject_codes.where(F.col("level").isin(*(p.level for p in profiles))),
+        map_cols=("subject", "level", "qual_type", "reform_phase"),
     )
     flagged = with_dlp_flag(mapped, dlp)
+
+    def by_level(rule: Callable[[Profile], F.Column]) -> F.Column:
+        """``rule`` of each row's own level."""
+        return reduce(or_, ((F.col("level") == F.lit(p.level)) & rule(p) for p in profiles)) if several else rule(profile)
+
     # Separate conjuncts (a filter treats null as false) let Catalyst push the
     # history-only ones below the joins into the Parquet scan.
     kept = (
-        flagged.where(F.col("series").isin(*profile.history_series))
+        flagged.where(F.col("series").isin(*dict.fromkeys(s for p in profiles for s in p.history_series)))
         .where(F.col("partial_absence") == F.lit(0))
-        .where(F.col("reform_phase").isin(*profile.reform_phases))
+        .where(by_level(lambda p: F.col("series").isin(*p.history_series) & F.col("reform_phase").isin(*p.reform_phases)))
         .where((F.col("private_flag") == F.lit(0)) | F.col("is_dlp"))
     )
     if apply_grade_rules:
-        kept = kept.where(grade_points("grade", profile.scale).isNotNull())
-        kept = kept.where(~F.coalesce(F.col("subject").isin(*profile.excluded_subjects), F.lit(False)))
-    return kept.select(*PREPARED_HISTORY_COLUMNS)
+        kept = kept.where(by_level(lambda p: grade_points("grade", p.scale).isNotNull()))
+        kept = kept.where(by_level(lambda p: ~F.coalesce(F.col("subject").isin(*p.excluded_subjects), F.lit(False))))
+    return kept.select(*PREPARED_HISTORY_COLUMNS, *["level"] * several)
 
 
 def one_score_per_candidate(history_for_cuts: DataFrame, profile: Profile) -> DataFrame:
@@ -130,10 +141,11 @@ def current_rows_by_level(
 
 
 def history_subject_counts(prepared_history: DataFrame) -> DataFrame:
-    """Rows of usable history per subject; small (one row per subject). Counts made before are taken as they are."""
+    """Rows of usable history per subject, and per level if there are several; small. Counts made before are taken as they are."""
     if "n_history" in prepared_history.columns:
         return prepared_history
-    return prepared_history.groupBy("subject").agg(F.count(F.lit(1)).alias("n_history"))
+    keys = [c for c in ("level", "subject") if c in prepared_history.columns]
+    return prepared_history.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_history"))
 
 
 def subjects_without_history(
@@ -144,14 +156,8 @@ def subjects_without_history(
     A grade belongs to every subject of a map row of the level whose spec
     code or certification code equals its own.
     """
-    m = F.broadcast(
-        subject_codes.where(F.col("level") == F.lit(level)).select(
-            F.col("spec_code").alias("_s"), F.col("cert_code").alias("_c"), "subject"
-        )
-    )
-    by_spec = linked.join(m, linked["spec_code"] == m["_s"], "inner").select("entry_id", "subject")
-    by_cert = linked.join(m, linked["cert_code"] == m["_c"], "inner").select("entry_id", "subject")
-    cur = by_spec.unionByName(by_cert).groupBy("subject").agg(F.count_distinct("entry_id").alias("n_current"))
+    mapped = map_subjects(linked.select("entry_id", "spec_code", "cert_code"), subject_codes, level=level, map_cols=("subject",))
+    cur = mapped.groupBy("subject").agg(F.count_distinct("entry_id").alias("n_current"))
     hist = history_subject_counts(prepared_history)
     out = cur.join(hist, "subject", "left")
     return out.select(

@@ -106,9 +106,9 @@ def _run(spark, folder, level) -> tuple[Feeds, Run]:
     return feeds, standardise(feeds, level)
 
 
-def _all_feeds(spark, folder) -> Feeds:
+def _all_feeds(spark, folder, latest: DataFrame | None = None) -> Feeds:
     """Feeds for full runs of every level on the latest submission of each grade."""
-    return load_feeds(spark, folder, _latest_grades(spark, folder), tuple(PROFILES.values()))
+    return load_feeds(spark, folder, latest if latest is not None else _latest_grades(spark, folder), tuple(PROFILES.values()))
 
 
 def _prepare(spark, folder, level) -> tuple[Feeds, Prepared]:
@@ -665,15 +665,28 @@ def rank_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     return RV.rank_order_audit(_latest_grades(spark, folder))
 
 
-def _statuses(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Per level: every latest teacher grade once, and how it is treated. Submissions are linked once for all levels."""
-    latest, codes, dlp = _latest_grades(spark, folder), _t(spark, folder, "subject_codes"), _t(spark, folder, "dlp_centres")
+def _written_by_level(grades: DataFrame, name: str) -> DataFrame:
+    """Teacher grades written once, with ``level`` for the files of each known level; other rows have null there."""
+    known = F.when(F.col("qualification_level").isin(*PROFILES), F.col("qualification_level"))
+    return materialise(grades.withColumn("level", known), name, by="level")
+
+
+def _written_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest submissions, without their number of submissions: counting those takes a second shuffle."""
+    return _written_by_level(_latest_grades(spark, folder).drop("n_submissions"), "latest")
+
+
+def _statuses(spark: SparkSession, folder: str, written_latest: DataFrame) -> dict[str, DataFrame]:
+    """Per level: every latest teacher grade once, and how it is treated. Submissions and past results are read once for all levels."""
+    codes, dlp = _t(spark, folder, "subject_codes"), _t(spark, folder, "dlp_centres")
     linked = link_assessments(grades_for_link(_t(spark, folder, "centre_grades"), None), _entries(spark, folder))
-    linked = materialise(linked.select("entry_id", "qualification_level", "centre_no", "cert_code", "spec_code", "cag", "private_flag"), "linked")
+    linked = _written_by_level(linked.select("entry_id", "qualification_level", "centre_no", "cert_code", "spec_code", "cag", "private_flag"), "linked")
+    subjects = materialise(history_subject_counts(_prepared(spark, folder, tuple(PROFILES.values()))), "subjects")
     out = {}
     for prof in PROFILES.values():
-        own = linked.where(F.col("qualification_level") == F.lit(prof.level)) if prof.filter_grades_by_level else linked
-        past = materialise(history_subject_counts(_prepared(spark, folder, prof)), "subjects")
+        of_level = F.col("level") == F.lit(prof.level)
+        latest, past = written_latest.where(of_level).drop("level"), subjects.where(of_level).drop("level")
+        own = (linked.where(of_level) if prof.filter_grades_by_level else linked).drop("level")
         counted = attach_subjects(own.where(grade_points("cag", prof.scale).isNotNull()), codes, level=prof.level, map_cols=("subject",))
         counted = counted.where(~F.coalesce(F.col("subject").isin(*prof.excluded_subjects), F.lit(False)))
         out[prof.level] = RV.entry_statuses(latest, own, codes, history_presence(own, codes, past, prof.level), subject_sizes(counted, past, prof), dlp, prof)
@@ -682,7 +695,7 @@ def _statuses(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def entry_status_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every latest teacher grade once: modelled, private, dropped or set aside, and why."""
-    statuses = _statuses(spark, folder)
+    statuses = _statuses(spark, folder, _written_latest(spark, folder))
     return _all_levels(lambda prof: statuses[prof.level])
 
 
@@ -787,7 +800,8 @@ def stream_submission_sittings(spark: SparkSession, folder: str, gap_minutes: in
 
 def award_results(spark: SparkSession, folder: str) -> DataFrame:
     """The better of teacher grade and calculated grade for every latest teacher grade."""
-    ledger, feeds = _statuses(spark, folder), _all_feeds(spark, folder)
+    latest = _written_latest(spark, folder)
+    ledger, feeds = _statuses(spark, folder, latest), _all_feeds(spark, folder, latest.drop("level"))
     return _all_levels(lambda prof: RV.awards(ledger[prof.level], standardise(feeds, prof).final, prof))
 
 

@@ -39,8 +39,8 @@ class Feeds:
 
     A job needs only the tables that it uses to be there. ``grades`` replaces
     the raw teacher-grade feed, for instance with the latest submissions.
-    A job that runs several levels names them in ``profiles``: their grades
-    are then linked to entries in one pass.
+    A job that runs several levels names them in ``profiles``: their past
+    results are then prepared in one pass, and so are their linked grades.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grades: DataFrame | None = None, profiles: tuple[Profile, ...] = ()):
@@ -80,6 +80,21 @@ class Feeds:
     def large_cohorts(self) -> DataFrame:
         return self._read("large_cohorts")
 
+    def past(self, profile: Profile) -> DataFrame:
+        """Written usable history of a level before grade rules (see ``prepare_history``)."""
+        if profile in self._profiles:
+            return self._past.where(F.col("level") == F.lit(profile.level)).drop("level")
+        return materialise(self._usable(profile), "history")
+
+    @cached_property
+    def _past(self) -> DataFrame:
+        return materialise(self._usable(self._profiles), "history", by="level")
+
+    def _usable(self, profile: Profile | tuple[Profile, ...]) -> DataFrame:
+        base = prepare_history(self.history, self.renumbers, self.subject_codes, self.dlp, profile, apply_grade_rules=False)
+        # Written without what neither the cuts nor the predictions read.
+        return base.drop("matched_on", "qual_type", "reform_phase", "private_flag")
+
     def current(self, profile: Profile) -> DataFrame:
         """Written current rows of a level (see ``current_rows``)."""
         if profile in self._profiles:
@@ -88,7 +103,7 @@ class Feeds:
 
     @cached_property
     def _current(self) -> DataFrame:
-        return materialise(current_rows_by_level(self.grades, self.entries, self.subject_codes, self.dlp, self._profiles), "current")
+        return materialise(current_rows_by_level(self.grades, self.entries, self.subject_codes, self.dlp, self._profiles), "current", by="level")
 
 
 def load_feeds(spark: SparkSession, folder: str, grades: DataFrame | None = None, profiles: tuple[Profile, ...] = ()) -> Feeds:
@@ -119,9 +134,7 @@ class Prepared:
 
 def history_rows(feeds: Feeds, profile: Profile) -> tuple[DataFrame, DataFrame]:
     """A level's usable history, and the rows that train its decile cuts; both read one written table."""
-    base = prepare_history(feeds.history, feeds.renumbers, feeds.subject_codes, feeds.dlp, profile, apply_grade_rules=False)
-    # Written without what neither the cuts nor the predictions read.
-    base = materialise(base.drop("matched_on", "qual_type", "reform_phase", "private_flag"), "history")
+    base = feeds.past(profile)
     graded = base.where(grade_points("grade", profile.scale).isNotNull()).where(
         ~F.coalesce(F.col("subject").isin(*profile.excluded_subjects), F.lit(False))
     )

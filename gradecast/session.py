@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -68,15 +70,36 @@ def scratch_root(spark: SparkSession) -> str:
     return (ck.rstrip("/") + "/gradecast-scratch") if ck else table_root(spark) + "/scratch"
 
 
-def materialise(df: DataFrame, name: str = "step") -> DataFrame:
+@contextmanager
+def open_writers(spark: SparkSession, files: int = 64) -> Iterator[None]:
+    """Let writes into partition folders keep up to ``files`` files open in a task.
+
+    Without this, a task holds and sorts all its rows to write one folder
+    after another. The session's own setting is put back afterwards.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def materialise(df: DataFrame, name: str = "step", by: str | None = None) -> DataFrame:
     """Write a result that later steps reuse and read it back.
 
     The table goes to a fresh folder under the shared scratch root, so the
     downstream plan starts from a plain scan: planning stays small, and an
-    executor lost later never forces the upstream work to run again.
+    executor lost later never forces the upstream work to run again. Steps
+    that need one value of the column ``by`` read only the files of that value.
     """
     spark = df.sparkSession
     path = f"{scratch_root(spark)}/{uuid.uuid4().hex}/{name}"
+    if by is not None:
+        with open_writers(spark):
+            df.write.option("compression", "zstd").partitionBy(by).parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 

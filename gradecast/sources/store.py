@@ -12,8 +12,6 @@ folder that readers use in their place.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from gradecast.functions.columns import normalise_centre_no
+from gradecast.session import open_writers
 from gradecast.sources.feeds import SCHEMAS
 
 SUBMISSION_KEY = ("candidate_id", "centre_no", "cert_code", "spec_code", "qualification_level")
@@ -169,22 +168,6 @@ def input_state(spark: SparkSession, path: str) -> str:
     return f"{path} {held.getLength()} {held.getFileCount()} {fs.getFileStatus(p).getModificationTime()}"
 
 
-@contextmanager
-def open_writers(spark: SparkSession, files: int = 64) -> Iterator[None]:
-    """Let writes into partition folders keep up to ``files`` files open in a task.
-
-    Without this, a task holds and sorts all its rows to write one folder
-    after another. The session's own setting is put back afterwards.
-    """
-    key = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(files))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def write_once(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as ``<folder>/<name>-<attempt>`` unless a finished attempt exists.
 
