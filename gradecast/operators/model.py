prediction_year_effects: reuse the counts behind the predictions

Symptom: prediction_year_effects counted each level's past results and current entries once for the predictions and again to leave out a series.
Evidence: On 0.01 GB it read 5,953,398 rows and shuffled 51 MB; the plan had 129 exchanges, 202 aggregates and 15 sort-merge joins.
Fix: Past results are counted once, per series, and current entries once; both predictions start from these counts. Left-out series are spread over a short fixed list instead of joining the counts with themselves. Past results of all levels are read in one pass since the change before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3478 -> 2960 s, shuffle 7.38 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.37 GB, longest task 21 -> 34 s, peak JVM execution memory of a task 1174 -> 1174 MB; at 6 GB of input CPU 13943 -> 11452 s, shuffle 46.76 -> 42.98 GB, spill 0.64 -> 0.00 GB, read 26.18 -> 14.67 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 3758 -> 2580 s, shuffle 7.16 -> 6.51 GB, spill 0.44 -> 0.52 GB, read 4.24 -> 2.44 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 1476 -> 1476 MB.

@@ -166,14 +166,16 @@ def expected_shares(rows: DataFrame, matrix: DataFrame, cuts: list[float | None]
     return joined.groupBy(*COHORT).agg(*aggs)
 
 
-def cohort_decile_counts(rows: DataFrame, cuts: list[float | None], profile: Profile, grade_col: str | None = "grade") -> DataFrame:
+def cohort_decile_counts(rows: DataFrame, cuts: list[float | None], profile: Profile, grade_col: str | None = "grade", parts: tuple[str, ...] = ()) -> DataFrame:
     """One pass over entry rows: counts per (cohort, decile of the masked score).
 
     Holds rows ``n``, matched rows ``n_matched`` and, when ``grade_col`` is
     given, rows at or above each grade ``a<points>``. The decile is null for
     rows without a usable score. Cohort CDFs and expected shares are both
     derived from this table, which has at most eleven rows per cohort, so
-    the entries are scanned and shuffled once.
+    the entries are scanned and shuffled once. ``parts`` names columns, such
+    as the series, by which a cohort's counts are also told apart; what is
+    derived from them stays the same.
     """
     ms = masked_score(profile, profile.model_score)
     x = rows.withColumn("_ms", ms).withColumn("_d", prior_decile("_ms", cuts))
@@ -181,7 +183,7 @@ def cohort_decile_counts(rows: DataFrame, cuts: list[float | None], profile: Pro
     if grade_col is not None:
         pts = grade_points(grade_col, profile.scale)
         aggs += [F.count_if(pts >= F.lit(p)).alias(f"a{p}") for p in profile.scale.points_best_first()]
-    return x.groupBy(*COHORT, "_d").agg(*aggs)
+    return x.groupBy(*COHORT, *parts, "_d").agg(*aggs)
 
 
 def history_from_counts(counts: DataFrame, profile: Profile) -> DataFrame:
@@ -310,9 +312,9 @@ def shifted_history(j: DataFrame, profile: Profile) -> DataFrame:
 
 
 def predict_cohorts(rows: DataFrame, cuts, matrix: DataFrame, history: DataFrame, hist_expected: DataFrame, profile: Profile) -> DataFrame:
-    """``predict_centres`` for the cohorts of ``rows``, from national and centre history."""
-    current = current_from_counts(cohort_decile_counts(rows, cuts, profile, grade_col=None), matrix, profile)
-    return predict_from_counts(current, history, hist_expected, profile)
+    """``predict_centres`` for the cohorts of ``rows``, from national and centre history. Counts made before are taken as they are."""
+    counts = rows if "_d" in rows.columns else cohort_decile_counts(rows, cuts, profile, grade_col=None)
+    return predict_from_counts(current_from_counts(counts, matrix, profile), history, hist_expected, profile)
 
 
 def predict_from_counts(current: DataFrame, history: DataFrame, hist_expected: DataFrame, profile: Profile) -> DataFrame:
@@ -348,29 +350,29 @@ def backtest(history: DataFrame, cut_rows: DataFrame, series: str, profile: Prof
     return long.select("level", *COHORT, "grade", "n_test", "n_past", "actual", "pred")
 
 
-def year_effects(history: DataFrame, model_rows: DataFrame, cuts, matrix: DataFrame, predictions: DataFrame, profile: Profile) -> DataFrame:
+def year_effects(series_counts: DataFrame, current_counts: DataFrame, matrix: DataFrame, predictions: DataFrame, profile: Profile) -> DataFrame:
     """Predict each cohort again without each series of its own past, beside its full prediction.
 
-    A cohort without one series is treated as a cohort of its own, named by
-    centre and series left out, so all are predicted in one pass from counts.
-    One row per cohort, series and grade: n_series and n_left (rows in the
-    series and in the others), pred, and pred_without (null without others).
+    ``series_counts`` and ``current_counts`` are ``cohort_decile_counts`` of
+    the usable history, per series, and of this year's modelled rows; the
+    predictions were made from them. A cohort without one series is treated
+    as a cohort of its own, named by centre and series left out, so all are
+    predicted in one pass from counts. One row per cohort, series and grade:
+    n_series and n_left (rows in the series and in the others), pred, and
+    pred_without (null without others).
     """
-    named = lambda series: F.struct("centre_no", F.col(series).alias("series"))
-    by_series = materialise(cohort_decile_counts(history.withColumn("centre_no", named("series")), cuts, profile), "series_counts")
-    parts = by_series.select("*", "centre_no.series").withColumn("centre_no", F.col("centre_no.centre_no"))
-    kept = predictions.select(*COHORT)
-    left_out = parts.groupBy(*COHORT, F.col("series").alias("left_out")).agg(F.sum("n").alias("n_series")).join(kept, COHORT, "left_semi")
-    others = parts.join(left_out, COHORT).where("series != left_out").withColumn("centre_no", named("left_out")).drop("left_out", "n_series", "series")
-    current = current_from_counts(cohort_decile_counts(model_rows, cuts, profile, grade_col=None), matrix, profile)
-    current = current.join(left_out, COHORT).withColumn("centre_no", named("left_out"))
-    past = history_from_counts(others, profile)
-    again = predict_from_counts(current, past, expected_from_counts(others, matrix, profile, "p"), profile)
+    named = F.struct("centre_no", F.col("left_out").alias("series"))
+    own = series_counts.select(*COHORT, F.col("series").alias("left_out")).distinct()
+    current = current_from_counts(current_counts, matrix, profile).join(own, COHORT).withColumn("centre_no", named)
+    # A series counts wherever another one is left out: a short fixed list, so no join is needed.
+    every = F.explode(F.array(*map(F.lit, profile.history_series)))
+    others = series_counts.withColumn("left_out", every).where("series != left_out").withColumn("centre_no", named)
+    again = predict_from_counts(current, history_from_counts(others, profile), expected_from_counts(others, matrix, profile, "p"), profile)
     pts = profile.scale.points_best_first()
     again = again.select("subject", "centre_no.*", F.col("n_history").alias("n_left"), *(F.col(f"pred{p}").alias(f"without{p}") for p in pts))
-    both = again.join(left_out.withColumnRenamed("left_out", "series"), [*COHORT, "series"]).join(predictions.select(*COHORT, *cdf_names("pred", profile.scale)), COHORT)
+    both = again.join(predictions.select(*COHORT, "n_history", *cdf_names("pred", profile.scale)), COHORT)
     grades = F.inline(F.array(*(F.struct(F.lit(profile.scale.label(p)).alias("grade"), F.col(f"pred{p}").alias("pred"), F.col(f"without{p}").alias("pred_without")) for p in pts)))
-    return both.select(F.lit(profile.level).alias("level"), *COHORT, "series", "n_series", "n_left", grades).select(
+    return both.select(F.lit(profile.level).alias("level"), *COHORT, "series", (F.col("n_history") - F.col("n_left")).alias("n_series"), "n_left", grades).select(
         "level", *COHORT, "series", "grade", "n_series", "n_left", "pred", "pred_without"
     )
 

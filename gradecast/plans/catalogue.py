@@ -810,7 +810,7 @@ def prediction_year_effects(spark: SparkSession, folder: str) -> DataFrame:
     feeds = load_feeds(spark, folder, profiles=tuple(PROFILES.values()))
 
     def job(prof: Profile) -> DataFrame:
-        prep = prepare(feeds, prof)
-        return M.year_effects(prep.history, prep.model_rows, prep.inner, prep.matrix, prep.predictions, prof)
+        prep = prepare(feeds, prof, by_series=True)
+        return M.year_effects(prep.history_counts, prep.current_counts, prep.matrix, prep.predictions, prof)
 
     return _all_levels(job)

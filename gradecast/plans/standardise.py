@@ -130,6 +130,7 @@ class Prepared:
     model_rows: DataFrame
     private_rows: DataFrame
     predictions: DataFrame
+    current_counts: DataFrame | None = None  # rows per modelled cohort and decile, where the job asks for them
 
 
 def history_rows(feeds: Feeds, profile: Profile) -> tuple[DataFrame, DataFrame]:
@@ -141,15 +142,20 @@ def history_rows(feeds: Feeds, profile: Profile) -> tuple[DataFrame, DataFrame]:
     return graded, base if profile.cuts_before_grade_rules else graded
 
 
-def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None = None) -> Prepared:
-    """Prepare feeds and predict every current cohort's CDF."""
+def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None = None, by_series: bool = False) -> Prepared:
+    """Prepare feeds and predict every current cohort's CDF.
+
+    With ``by_series`` the counts behind the predictions are kept for a job
+    that predicts again without a series: past ones are told apart by series,
+    and current ones are written too.
+    """
     profile = profile_for(profile)
     graded, cut_rows = history_rows(feeds, profile)
     scores = one_score_per_candidate(cut_rows, profile)
     cuts = M.hazen_cuts(scores, profile.level)
     inner = M.inner_cuts(cuts)
     matrix = materialise(M.matrix_wide(graded, inner, profile), "matrix")
-    hist_counts = materialise(M.cohort_decile_counts(graded, inner, profile), "history_counts")
+    hist_counts = materialise(M.cohort_decile_counts(graded, inner, profile, parts=("series",) * by_series), "history_counts")
     hist = M.history_from_counts(hist_counts, profile)
     hist_exp = M.expected_from_counts(hist_counts, matrix, profile, "p")
     current = feeds.current(profile)
@@ -158,9 +164,10 @@ def prepare(feeds: Feeds, profile: Profile | str, min_subject_size: int | None =
     kept = kept_current(current, sizes)
     model_rows = kept.where(F.col("role") == "modelled")
     private_rows = kept.where(F.col("role") == "private")
-    pred = materialise(M.predict_cohorts(model_rows, inner, matrix, hist, hist_exp, profile), "predictions")
+    counts = materialise(M.cohort_decile_counts(model_rows, inner, profile, grade_col=None), "current_counts") if by_series else None
+    pred = materialise(M.predict_cohorts(counts if by_series else model_rows, inner, matrix, hist, hist_exp, profile), "predictions")
     return Prepared(
-        profile, graded, cut_rows, scores, cuts, inner, matrix, hist_counts, hist, hist_exp, current, sizes, model_rows, private_rows, pred
+        profile, graded, cut_rows, scores, cuts, inner, matrix, hist_counts, hist, hist_exp, current, sizes, model_rows, private_rows, pred, counts
     )
 
 
