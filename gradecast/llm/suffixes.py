op9: compare the surroundings of many anchors at once

Symptom: op9_suffix_array_dedup spent most of its time in Python, on very small arrays.
Evidence: On 0.10 GB tasks took 740 seconds a GB, 508 of them Python; the longest stage, which merges suffixes, took 29 task seconds. A profile of its functions showed one array call chain for each suffix that its neighbours leave open.
Fix: Suffixes left open are gathered over several groups and their windows hashed together, 256 surroundings at a time. The limits of an anchor's surroundings are found for all anchors of a text at once. Sorting and merging of suffixes are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1066 -> 852 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 14663 -> 9035 s, shuffle 33.29 -> 25.13 GB, spill 0.00 -> 0.00 GB, read 22.14 -> 18.11 GB, longest task 112 -> 94 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 379 -> 354 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -27,6 +27,7 @@ from gradecast.llm.texts import map_batches, slices
 WINDOW = 200
 ANCHOR = 16
 BUCKET_BYTES = 8 << 20  # of input for each bucket of suffixes: what a task merges at once stays the same as tables grow
+HASHED_AT_ONCE = 256  # surroundings
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 
 
@@ -56,21 +57,17 @@ def surroundings(text: bytes, anchors: list[int], window: int) -> Iterator[tuple
     """
     at = np.sort(np.array(anchors, np.int64))
     eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-    values, places = gram_hashes(eight[at], eight[at + 8]).tolist(), at.tolist()
-    for i, (value, place) in enumerate(zip(values, places)):
-        begin, until = max(0, place - window + ANCHOR), min(len(text), place + window)
-        k = i - 1
-        while k >= 0 and places[k] >= begin:
-            if values[k] < value:
-                begin = places[k] + 1
-            k -= 1
-        k = i + 1
-        while k < len(places) and places[k] + ANCHOR <= until:
-            if values[k] < value:
-                until = places[k] + ANCHOR - 1
-            k += 1
-        if until - begin >= window:
-            yield begin, place, until
+    values = gram_hashes(eight[at], eight[at + 8])
+    begin, until = np.maximum(at - window + ANCHOR, 0), np.minimum(at + window, len(text))
+    for apart in range(1, len(at)):  # each anchor and the next, then the next but one, and so on
+        (a, b), (x, y) = (at[:-apart], at[apart:]), (values[:-apart], values[apart:])
+        before, after = a >= begin[apart:], b + ANCHOR <= until[:-apart]
+        if not (before.any() or after.any()):
+            break
+        begin[apart:] = np.where(before & (x < y), a + 1, begin[apart:])
+        until[:-apart] = np.where(after & (y < x), b + ANCHOR - 1, until[:-apart])
+    wide = until - begin >= window
+    yield from zip(begin[wide].tolist(), at[wide].tolist(), until[wide].tolist())
 
 
 def byte_anchors(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,19 +176,23 @@ def powers(count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def window_hashes(text: bytes, window: int) -> np.ndarray:
-    """Hash of each run of ``window`` bytes; ``text`` is at most two windows long."""
-    codes, power = BYTE_CODES[np.frombuffer(text, np.uint8)], powers(2 * window)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power[: len(codes)])))
-    hashes = (sums[window:] - sums[:-window]) * power[::-1][: len(codes) - window + 1]
+def window_hashes(texts: list[bytes], window: int) -> np.ndarray:
+    """Hash of each run of ``window`` bytes, text after text; texts are one to two windows long."""
+    power = powers(2 * window)
+    codes = BYTE_CODES[np.frombuffer(b"".join(t.ljust(2 * window) for t in texts), np.uint8)].reshape(-1, 2 * window)
+    sums = np.zeros((len(texts), 2 * window + 1), np.uint64)
+    np.cumsum(codes * power, axis=1, out=sums[:, 1:])
+    hashes = (sums[:, window:] - sums[:, :-window]) * power[::-1][: window + 1]
+    inside = np.arange(window, 2 * window + 1) <= np.array([len(t) for t in texts])[:, None]
+    hashes = hashes[inside]
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def spans_of(group: list[tuple[int, Suffix]], window: int) -> Iterator[tuple[int, int, int, int]]:
-    """Spans that repeat within a sorted group of suffixes that begin alike.
+def settled_spans(group: list[tuple[int, Suffix]], window: int, unsettled: list[Suffix]) -> Iterator[tuple[int, int, int, int]]:
+    """Spans that neighbours settle within a sorted group of suffixes that begin alike.
 
-    Neighbours settle suffixes whose whole surroundings they share. If others
-    are left, all windows of the group around its anchor are compared by hash.
+    These are suffixes whose whole surroundings a neighbour shares. If others
+    are left, the group's different surroundings go to ``unsettled``.
     """
     if len(group) < 2:
         return
@@ -209,22 +210,25 @@ def spans_of(group: list[tuple[int, Suffix]], window: int) -> Iterator[tuple[int
             yield s.place, s.mark, s.at - len(s.left), s.at + len(s.right)
     if all(settled):
         return
-    numbers: dict[tuple[int, int], int] = {}
-    members, hashes, starts = [], [], []
     for i, (_, s) in enumerate(group):
-        text = s.left[::-1] + s.right
         same_as_last = i and settled[i] and group[i - 1][1].right == s.right and group[i - 1][1].left == s.left
-        if len(text) >= window and not same_as_last:
-            members.append(s)
-            hashes.append(window_hashes(text, window))
-            starts.append((numbers.setdefault((s.place, s.mark), len(numbers)) << 40) + s.at - len(s.left))
+        if len(s.left) + len(s.right) >= window and not same_as_last:
+            unsettled.append(s)
+
+
+def compared_spans(members: list[Suffix], window: int) -> Iterator[tuple[int, int, int, int]]:
+    """Spans of windows that occur more than once in the surroundings of ``members``, compared by hash."""
     if not members:
         return
+    numbers: dict[tuple[int, int], int] = {}
+    starts = np.array([(numbers.setdefault((s.place, s.mark), len(numbers)) << 40) + s.at - len(s.left) for s in members])
+    parts = (members[i : i + HASHED_AT_ONCE] for i in range(0, len(members), HASHED_AT_ONCE))
+    key = np.concatenate([window_hashes([s.left[::-1] + s.right for s in part], window) for part in parts])
     # surroundings of one text overlap: a window repeats only if it starts at two places
-    sizes = np.array([len(h) for h in hashes])
+    sizes = np.array([len(s.left) + len(s.right) - window + 1 for s in members])
     owner = np.repeat(np.arange(len(members), dtype=np.int32), sizes)
     offset = np.arange(len(owner), dtype=np.int64) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    key, start = np.concatenate(hashes), np.array(starts)[owner] + offset
+    start = starts[owner] + offset
     order = np.argsort(key)
     first = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
     differs = np.minimum.reduceat(start[order], first) != np.maximum.reduceat(start[order], first)
@@ -279,12 +283,17 @@ def _matcher(window: int):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def merged(runs: list[bytes]) -> Iterator[tuple]:
             group: list[tuple[int, Suffix]] = []
+            unsettled: list[Suffix] = []
             for same, suffix in merge_runs([read_run(r) for r in runs]):
                 if same < ANCHOR:
-                    yield from spans_of(group, window)
+                    yield from settled_spans(group, window, unsettled)
                     group = []
+                    if len(unsettled) >= HASHED_AT_ONCE:  # most groups are small: many are compared together
+                        yield from compared_spans(unsettled, window)
+                        unsettled = []
                 group.append((same, suffix))
-            yield from spans_of(group, window)
+            yield from settled_spans(group, window, unsettled)
+            yield from compared_spans(unsettled, window)
 
         def table(spans: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*spans), KINDS[1:5])], ["place", "mark", "begin", "until"])
